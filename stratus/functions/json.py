@@ -128,17 +128,14 @@ def entries(*pairs: tuple[str, Column]) -> Column:
     return F.create_map(*args)
 
 
-def _absent_from(acc: Column):
-    return lambda k, _v: ~F.map_contains_key(acc, k)
-
-
 def merge_first_wins(*maps: Column) -> Column:
-    """Concatenate maps; a key already present is never overwritten."""
-    acc = F.coalesce(maps[0], F.create_map().cast("map<string,variant>"))
-    for m in maps[1:]:
-        m = F.coalesce(m, F.create_map().cast("map<string,variant>"))
-        acc = F.map_concat(acc, F.map_filter(m, _absent_from(acc)))
-    return acc
+    """Concatenate maps; a key already present is never overwritten.
+
+    All entries go into one array that a single fold reads, so no lambda refers to another
+    costly expression (which would re-evaluate it for every element).
+    """
+    empty = F.create_map().cast("map<string,variant>")
+    return unique_keys(F.concat(*[F.map_entries(F.coalesce(m, empty)) for m in maps]))
 
 
 def unique_keys(m_entries: Column) -> Column:

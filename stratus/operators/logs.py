@@ -341,10 +341,16 @@ def log_columns() -> list[Column]:
 # ---------------------------------------------------------------------------------------
 # Row-level jobs.
 
-def distinct_landings(raw: DataFrame, key: str = "ingest_id") -> DataFrame:
-    """One row per landing id. Rows equal in the id are whole copies, so a hash distinct on
-    the projected columns collapses them map-side before the shuffle."""
-    return raw.distinct()
+def spread(raw: DataFrame, key: str) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Landed inputs at scale span many files and splits, so this changes nothing there; a
+    small input stored as one row group would otherwise be parsed by a single task.
+    """
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < parallelism:
+        return raw.repartition(parallelism, key)
+    return raw
 
 
 def split_objects(raw: DataFrame, key: str = "ingest_id") -> tuple[DataFrame, DataFrame]:
@@ -364,34 +370,43 @@ def dedupe_key_columns() -> list[Column]:
     ]
 
 
-def dedupe(entries: DataFrame, carry: list[str], key: str = "ingest_id") -> DataFrame:
-    """Collapse repeats: equal log name, equal non-NULL event time and equal non-NULL insert
-    id are one entry, kept from the smallest landing id. Entries missing a time or an insert
-    id are all kept. Adds ``copies``, the number of distinct landing ids in the group.
+def dedupe(entries: DataFrame, carry: list[str], key: str = "ingest_id",
+           with_copies: bool = False) -> DataFrame:
+    """Collapse repeats in one aggregation.
 
-    The keyed rows aggregate with partial (map-side) aggregation, so even a group holding a
-    large share of all rows is reduced within each task before the exchange.
+    Equal log name, equal non-NULL event time and equal non-NULL insert id are one entry,
+    kept from the smallest landing id; entries missing a time or an insert id group by their
+    landing id alone, which also folds whole copies of a landing. ``copies`` (when asked for)
+    is the number of distinct landing ids in the group.
+
+    The aggregation is partial (map-side) first, so even a group holding a large share of
+    all rows is reduced within each task before the exchange, and the input is scanned once.
     """
-    keyed_cond = F.col("time_unix_nano").isNotNull() & F.col("insert_id").isNotNull()
-    keyed = entries.where(keyed_cond)
-    loose = entries.where(~keyed_cond)
+    keyed = F.col("time_unix_nano").isNotNull() & F.col("insert_id").isNotNull()
     others = [n for n in carry if n not in ("log_name", "time_unix_nano", "insert_id", key)]
-    agg = keyed.groupBy("log_name", "time_unix_nano", "insert_id").agg(
-        F.min_by(F.struct(F.col(key), *[F.col(n) for n in others]), F.col(key)).alias("kept"),
-        F.count(F.lit(1)).alias("copies"),
+    grouped = entries.withColumn("_loose", F.when(~keyed, F.col(key))).groupBy(
+        F.when(keyed, F.col("log_name")).alias("_g_name"),
+        F.when(keyed, F.col("time_unix_nano")).alias("_g_time"),
+        F.when(keyed, F.col("insert_id")).alias("_g_uid"),
+        "_loose",
     )
-    kept = agg.select(
-        "log_name", "time_unix_nano", "insert_id",
-        *[F.col("kept")[n].alias(n) for n in [key] + others], "copies",
+    aggs = [F.min_by(F.struct(F.col(key), F.col("log_name"), F.col("time_unix_nano"),
+                              F.col("insert_id"), *[F.col(n) for n in others]),
+                     F.col(key)).alias("kept")]
+    if with_copies:
+        aggs.append(F.count_distinct(F.col(key)).alias("copies"))
+    out = grouped.agg(*aggs).select(
+        *[F.col("kept")[n].alias(n) for n in [key, "log_name", "time_unix_nano", "insert_id"] + others],
+        *(["copies"] if with_copies else []),
     )
-    return kept.unionByName(loose.select(*kept.columns[:-1]).withColumn("copies", F.lit(1).cast("long")))
+    return out
 
 
 def normalize(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed rows ``(ingest_id, value)`` to (18-column log rows with ``ingest_id`` and
     ``log_name``, quarantine). Whole copies count once and repeats are dropped."""
-    distinct = distinct_landings(raw.select("ingest_id", "value"))
-    good, bad = split_objects(distinct)
+    good, bad = split_objects(spread(raw.select("ingest_id", "value"), "ingest_id"))
+    bad = bad.distinct()
     wide = extract_fields(good).select(
         "ingest_id",
         c("_log_name").alias("log_name"),

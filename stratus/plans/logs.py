@@ -20,7 +20,8 @@ def landed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct landings whose value is a JSON object, with their top-level fields extracted."""
-    good, _ = L.split_objects(L.distinct_landings(landed_entries(spark, data_dir)))
+    raw = L.spread(landed_entries(spark, data_dir), "ingest_id")
+    good, _ = L.split_objects(raw)
     return L.extract_fields(good)
 
 
@@ -69,7 +70,9 @@ def read_logs(spark: SparkSession, data_dir: str, project: str = PROJECT, start_
 
 
 def _per_entry(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
-    return parsed_entries(spark, data_dir).select("ingest_id", *cols)
+    """One row per distinct landing id. Rows equal in the id are whole copies, so the
+    mapping runs first and a distinct on the (small) result folds the copies map-side."""
+    return parsed_entries(spark, data_dir).select("ingest_id", *cols).distinct()
 
 
 def log_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def log_http_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
              "cache_validated"]
     return (parsed_entries(spark, data_dir)
             .where(F.col("_http").isNotNull())
-            .select("ingest_id", *[fields[n].alias(n) for n in order]))
+            .select("ingest_id", *[fields[n].alias(n) for n in order]).distinct())
 
 
 def log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per group of repeats (kept from the smallest landing id) with its copy count;
     entries without an insert id or a parsable time pass through with one copy."""
     keys = parsed_entries(spark, data_dir).select("ingest_id", *L.dedupe_key_columns())
-    return L.dedupe(keys, carry=keys.columns).select(
+    return L.dedupe(keys, carry=keys.columns, with_copies=True).select(
         "ingest_id", "log_name", "time_unix_nano", "insert_id", "copies")
 
 
