@@ -228,14 +228,21 @@ def estimated_bytes(project: str) -> Column:
 
 
 def prepare(df: DataFrame, project: str, now: str, default_log_id: str = DEFAULT_LOG_ID,
-            id_col: str = "record_id") -> DataFrame:
+            id_col: str = "record_id", prior: DataFrame | None = None) -> DataFrame:
     """Every input row (copies numbered by ``copy_no``) with its id column, conformed fields
     (``x_*``), severity, validation error, route, insert id, encoded entry and size estimate.
-    Other input columns are dropped once bound, so their names never clash."""
+    Other input columns are dropped once bound, so their names never clash.
+
+    ``prior`` (``_row_hash``, ``copies``) counts copies of each row already exported earlier,
+    for example in earlier micro-batches; numbering continues after them."""
     numbered = number_copies(df)
     base = numbered.withColumn("_row_json", F.to_json(F.struct(*[c(f"`{x}`") for x in df.columns])))
+    base = base.withColumn("_row_hash", F.sha2(c("_row_json"), 256))
+    if prior is not None:
+        base = base.join(prior, "_row_hash", "left").withColumn(
+            "copy_no", c("copy_no") + F.coalesce(c("copies"), F.lit(0))).drop("copies")
     conf = conform(base, now)
-    keep = [id_col, "copy_no", "_row_json"] + [x for x in conf.columns if x.startswith("x_")]
+    keep = [id_col, "copy_no", "_row_json", "_row_hash"] + [x for x in conf.columns if x.startswith("x_")]
     conf = with_bags(conf.select(*keep))
     conf = conf.withColumn("severity", export_severity(c("x_severity_text"), c("x_severity_number")))
     conf = conf.withColumn("error", validation_error(project, default_log_id))
