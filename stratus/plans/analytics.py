@@ -184,3 +184,34 @@ def frequent_messages(spark: SparkSession, data_dir: str, support: float = 0.005
     joined = counts.join(F.broadcast(total), F.lit(True))
     return joined.where(c("n") > n_total * F.lit(support)).select(
         "body", c("n").cast("double").alias("approx_count"))
+
+
+def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int = 20,
+                            max_distinct: int = 5, mask: str = "<*>") -> DataFrame:
+    """Message templates learned from the bodies.
+
+    Bodies split on whitespace; tokens holding a digit are variables from the start. Then,
+    per family of bodies with the same token count and first token, each position whose
+    tokens take more than ``max_distinct`` distinct values (in a family of at least
+    ``min_group`` bodies) is learned to vary and is masked. Entries are counted per
+    resulting template. Distinct counts per position are HyperLogLog sketches, so the work
+    is a few partial aggregations over (family, position).
+    """
+    rows = log_rows(spark, data_dir).where(c("body").isNotNull()).select(
+        F.monotonically_increasing_id().alias("_id"), "body")
+    toks = rows.select("_id", "body", F.split(F.trim(c("body")), r"\s+").alias("tokens"))
+    toks = toks.select("_id", "body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))
+                                                   .otherwise(t)).alias("tokens"))
+    toks = toks.withColumn("_len", F.size("tokens")).withColumn("_first", c("tokens")[0])
+    fam = toks.groupBy("_len", "_first").agg(F.count(F.lit(1)).alias("_fam_n"))
+    pos = (toks.select("_len", "_first", F.posexplode("tokens").alias("_pos", "_tok"))
+           .groupBy("_len", "_first", "_pos").agg(F.approx_count_distinct("_tok").alias("_d")))
+    varying = (pos.join(fam, ["_len", "_first"])
+               .where((c("_fam_n") >= min_group) & (c("_d") > max_distinct))
+               .groupBy("_len", "_first").agg(F.collect_set("_pos").alias("_vary")))
+    masked = toks.join(varying, ["_len", "_first"], "left").select(
+        "body", F.array_join(F.transform("tokens", lambda t, i: F.when(
+            F.coalesce(F.array_contains(c("_vary"), i), F.lit(False)), F.lit(mask)).otherwise(t)), " ")
+        .alias("template"))
+    return masked.groupBy("template").agg(F.count(F.lit(1)).alias("entries"),
+                                          F.min("body").alias("example"))

@@ -176,3 +176,61 @@ def warning_logs_newest(spark: SparkSession, data_dir: str, project: str = PROJE
     tiebreak = [uid_col().asc_nulls_last(), F.col("body").asc_nulls_last()]
     return filters.top_rows(rows, "timestamp desc", max_rows, tiebreak).select(
         "time_unix_nano", "severity_text", "service_name", "body")
+
+
+# ---------------------------------------------------------------------------------------
+# Incremental merge of landed days into a stored log table.
+
+MERGE_META = ["_log_name", "_insert_id", "_ingest_id"]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _with_meta(rows: DataFrame) -> DataFrame:
+    return rows.select(*L.LOG_COLUMNS, F.col("log_name").alias("_log_name"),
+                       F.col("insert_id").alias("_insert_id"), F.col("ingest_id").alias("_ingest_id"),
+                       ns_to_date(F.col("time_unix_nano")).alias("event_date"))
+
+
+def merge_day(spark: SparkSession, raw_day: DataFrame, path: str) -> None:
+    """Merge one landing day into the stored table: an entry whose (log name, time, insert
+    id) is already stored is skipped; entries without an insert id or time are inserted.
+    The anti-join also matches on event date, so only the touched date partitions of the
+    stored table are scanned."""
+    rows = _with_meta(L.normalize(raw_day.select("ingest_id", "value"))[0])
+    keyed = F.col("time_unix_nano").isNotNull() & F.col("_insert_id").isNotNull()
+    stored = spark.read.parquet(path).select("event_date", "_log_name", "time_unix_nano", "_insert_id")
+    new_keyed = rows.where(keyed).join(
+        stored, ["event_date", "_log_name", "time_unix_nano", "_insert_id"], "left_anti")
+    new = new_keyed.unionByName(rows.where(~keyed)).checkpoint()
+    new.write.mode("append").partitionBy("event_date").parquet(path)
+
+
+def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """Build the log table from the landings before ``cutover``, then merge each later
+    landing day in order. A ledger records merged days, so re-running a day is a no-op."""
+    import hashlib
+    from stratus.functions.times import instant_ns
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    path = table_path(spark, f"merged_logs-{tag}/table")
+    ledger_path = table_path(spark, f"merged_logs-{tag}/ledger")
+    raw = read_landed(spark, data_dir, "log_entries")
+    cut = F.timestamp_micros(F.lit(instant_ns(cutover) // 1000))
+    if not _exists(spark, ledger_path):
+        first = _with_meta(L.normalize(raw.where(F.col("ingested_at") < cut).select("ingest_id", "value"))[0])
+        first.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        spark.createDataFrame([("initial",)], "day string").write.mode("overwrite").parquet(ledger_path)
+    done = {r["day"] for r in spark.read.parquet(ledger_path).collect()}
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("ingested_at")) / F.lit(86_400_000_000)).cast("int"))
+    later = raw.where(F.col("ingested_at") >= cut).withColumn("_day", utc_day.cast("string"))
+    days = sorted(r["_day"] for r in later.select("_day").distinct().collect())
+    for d in days:
+        if d in done:
+            continue
+        merge_day(spark, later.where(F.col("_day") == d), path)
+        spark.createDataFrame([(d,)], "day string").write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(path).select(*L.LOG_COLUMNS)
