@@ -2,9 +2,9 @@
 
 Every job reads its landed table as a file stream (each new file is new input), runs with a
 checkpoint in the shared folder so a restart resumes after the last committed micro-batch,
-and writes its output so that replaying a micro-batch never duplicates rows: native
-streaming de-duplication with watermarks for the log table, and per-batch output folders
-keyed by the batch id (overwritten on replay) for ``foreachBatch`` sinks.
+and writes each micro-batch's output into a folder keyed by its batch id, which a replay of
+that batch overwrites, so replays never duplicate rows. Each micro-batch runs the batch
+operators; de-duplication against earlier batches is an anti-join on the stored keys.
 """
 
 from __future__ import annotations
@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.times import ns_to_timestamp
+from stratus.functions.times import ns_to_date, ns_to_timestamp
 from stratus.operators import logs as L
 from stratus.operators import metrics as M
 from stratus.sources.landed import SCHEMAS
 
 c = F.col
 
-# Watermark delay that covers the whole landed span, so lateness never drops a row.
-WHOLE_SPAN = "36500 days"
-
-
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A landed table as a file stream. ``path`` is a folder that receives files, or a single
     file, which is then watched in its folder by name."""
@@ -37,29 +33,6 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def normalized_logs(stream: DataFrame, delay: str = WHOLE_SPAN) -> DataFrame:
-    """Landed entries to de-duplicated 18-column log rows, continuously.
-
-    Entries with a parsable time and an insert id are de-duplicated on (log name, time,
-    insert id) within the watermark; the others only fold whole copies of a landing. A
-    repeat that arrives later never yields a second row, and the delay covers the landed
-    span so no late entry is dropped.
-    """
-    good = L.parse_entries(stream.select("ingest_id", "ingested_at", "value")).where(c("doc").isNotNull())
-    rows = L.extract_fields(good).select(
-        "ingest_id", "ingested_at", c("_log_name").alias("log_name"), c("_insert_id").alias("insert_id"),
-        *L.log_columns())
-    keyed_cond = c("time_unix_nano").isNotNull() & c("insert_id").isNotNull()
-    keyed = (rows.where(keyed_cond)
-             .withColumn("_event_ts", ns_to_timestamp(c("time_unix_nano")))
-             .withWatermark("_event_ts", delay)
-             .dropDuplicatesWithinWatermark(["log_name", "time_unix_nano", "insert_id"]))
-    loose = (rows.where(~keyed_cond)
-             .withWatermark("ingested_at", delay)
-             .dropDuplicatesWithinWatermark(["ingest_id"]))
-    return keyed.select(*L.LOG_COLUMNS).unionByName(loose.select(*L.LOG_COLUMNS))
-
-
 def run_to_completion(writer) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     query = writer.trigger(availableNow=True).start()
@@ -68,43 +41,72 @@ def run_to_completion(writer) -> None:
         raise query.exception()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Rows written by micro-batches before ``batch_id`` (a replayed batch never sees its own
+    earlier attempt)."""
+    if batch_id == 0 or not _exists(spark, folder):
+        return None
+    stored = spark.read.parquet(folder)
+    return stored.where(c("batch_id") < batch_id)
+
+
+def error_windows(rows: DataFrame, min_severity_number: int = 17, window: str = "1 minute") -> DataFrame:
+    """Error-class entries per service and tumbling event-time window."""
+    errors = rows.where((c("severity_number") >= min_severity_number) & c("time_unix_nano").isNotNull())
+    return errors.groupBy(F.window(ns_to_timestamp(c("time_unix_nano")), window).start.alias("window_start"),
+                          "service_name").agg(F.count(F.lit(1)).alias("error_count"))
+
+
 def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Append normalised, de-duplicated log rows to ``output``; non-object values are
-    written per micro-batch to ``output``'s quarantine folder."""
+                max_files_per_trigger: int | None = 1, error_counts: str | None = None) -> DataFrame:
+    """Append normalised, de-duplicated log rows to ``output`` as files arrive.
+
+    Each micro-batch runs the batch normalisation, then drops entries whose (log name, time,
+    insert id) — or, for entries without one, whose landing id — an earlier micro-batch
+    already wrote. Rows go to ``output/batch_id=N`` by event date, so a replayed batch
+    overwrites its own attempt and rows already written are never rewritten; lateness never
+    drops a row. Non-object values go to ``output_quarantine/batch_id=N``. With
+    ``error_counts``, each batch also writes its new rows' error counts per service and
+    minute, which sum to the running totals.
+    """
     stream = read_stream(spark, source, "log_entries", max_files_per_trigger)
-    bad = L.parse_entries(stream.select("ingest_id", "value")).where(c("doc").isNull()).select(
-        "ingest_id", F.lit("value is not a JSON object").alias("reason"))
-    run_to_completion(bad.writeStream.format("parquet").option("path", output + "_quarantine")
-                      .option("checkpointLocation", checkpoint + "/quarantine").outputMode("append"))
-    rows = normalized_logs(stream)
-    run_to_completion(rows.writeStream.format("parquet").option("path", output)
-                      .option("checkpointLocation", checkpoint + "/logs").outputMode("append"))
-    return spark.read.schema(L.LOG_SCHEMA).parquet(output)
-
-
-def stream_error_counts(spark: SparkSession, log_table: str, output: str, checkpoint: str,
-                        min_severity_number: int = 17, window: str = "1 minute") -> DataFrame:
-    """Error-class entries per service in tumbling event-time windows, read continuously
-    from the streamed log table. Each micro-batch's updated counts go to a folder named by
-    its batch id; the current count of a window is the one from the latest batch."""
-    logs = spark.readStream.schema(L.LOG_SCHEMA).parquet(log_table)
-    errors = (logs.where((c("severity_number") >= min_severity_number) & c("time_unix_nano").isNotNull())
-              .withColumn("_t", ns_to_timestamp(c("time_unix_nano")))
-              .withWatermark("_t", WHOLE_SPAN))
-    counts = errors.groupBy(F.window("_t", window).alias("w"), "service_name").agg(
-        F.count(F.lit(1)).alias("error_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(c("w.start").alias("window_start"), "service_name", "error_count",
-                      F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
-
-    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(write)
-                      .option("checkpointLocation", checkpoint))
-    stored = spark.read.parquet(output)
-    return stored.groupBy("window_start", "service_name").agg(
-        F.max_by("error_count", "batch_id").alias("error_count"))
+        rows, bad = L.normalize(batch.select("ingest_id", "value"))
+        bad.write.mode("overwrite").parquet(f"{output}_quarantine/batch_id={batch_id}")
+        rows = rows.select(*L.LOG_COLUMNS, c("log_name").alias("_log_name"), c("insert_id").alias("_insert_id"),
+                           c("ingest_id").alias("_ingest_id"),
+                           ns_to_date(c("time_unix_nano")).alias("event_date"))
+        earlier = _earlier_batches(spark, output, batch_id)
+        if earlier is not None:
+            keyed = c("time_unix_nano").isNotNull() & c("_insert_id").isNotNull()
+            seen_keys = earlier.where(keyed).select("event_date", "_log_name", "time_unix_nano", "_insert_id")
+            seen_ids = earlier.where(~keyed).select("_ingest_id")
+            rows = (rows.where(keyed).join(seen_keys, ["event_date", "_log_name", "time_unix_nano", "_insert_id"],
+                                           "left_anti")
+                    .unionByName(rows.where(~keyed).join(seen_ids, "_ingest_id", "left_anti")))
+        target = f"{output}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(target)
+        if error_counts:
+            error_windows(spark.read.parquet(target)).write.mode("overwrite").parquet(
+                f"{error_counts}/batch_id={batch_id}")
+
+    run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(output).select(*L.LOG_COLUMNS)
+
+
+def stream_error_counts(spark: SparkSession, source: str, output: str, counts: str, checkpoint: str) -> DataFrame:
+    """Error-class entries per service in one-minute event-time windows, maintained by the
+    log stream: the per-batch counts of newly written rows add up to the totals."""
+    stream_logs(spark, source, output, checkpoint, error_counts=counts)
+    return (spark.read.parquet(counts).groupBy("window_start", "service_name")
+            .agg(F.sum("error_count").alias("error_count")))
 
 
 def stream_metric_points(spark: SparkSession, source: str, output: str, checkpoint: str,
