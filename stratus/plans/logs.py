@@ -234,3 +234,46 @@ def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-0
         merge_day(spark, later.where(F.col("_day") == d), path)
         spark.createDataFrame([(d,)], "day string").write.mode("append").parquet(ledger_path)
     return spark.read.parquet(path).select(*L.LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) stating what two of the
+# jobs above return, used to test them against an independent JSON reader.
+LOG_SEVERITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ingest_id, value FROM log_entries
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), s AS (
+  SELECT ingest_id,
+         CASE WHEN json_type(value, '$.severity') = 'VARCHAR'
+              THEN json_extract_string(value, '$.severity') END AS severity_text
+  FROM e
+)
+SELECT ingest_id, severity_text,
+       CASE WHEN severity_text IS NULL THEN NULL
+            ELSE CASE upper(severity_text)
+                   WHEN 'DEBUG' THEN 5 WHEN 'INFO' THEN 9 WHEN 'NOTICE' THEN 10
+                   WHEN 'WARNING' THEN 13 WHEN 'ERROR' THEN 17 WHEN 'CRITICAL' THEN 21
+                   WHEN 'ALERT' THEN 22 WHEN 'EMERGENCY' THEN 24 ELSE 0 END
+       END AS severity_number
+FROM s
+"""
+
+LOG_TRACE_CONTEXT_SQL = """
+WITH e AS (
+  SELECT DISTINCT ingest_id, value FROM log_entries
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), s AS (
+  SELECT ingest_id,
+         CASE WHEN json_type(value, '$.trace') = 'VARCHAR' THEN json_extract_string(value, '$.trace') END AS tr,
+         CASE WHEN json_type(value, '$.spanId') = 'VARCHAR' THEN json_extract_string(value, '$.spanId') END AS span_id,
+         CASE WHEN json_type(value, '$.traceSampled') = 'BOOLEAN'
+              THEN CASE WHEN CAST(json_extract(value, '$.traceSampled') AS VARCHAR) = 'true' THEN 1 ELSE 0 END
+         END AS flags
+  FROM e
+)
+SELECT ingest_id,
+       NULLIF(CASE WHEN strpos(tr, '/traces/') > 0 THEN substr(tr, strpos(tr, '/traces/') + 8)
+                   WHEN strpos(tr, '/') = 0 THEN tr END, '') AS trace_id,
+       span_id, flags
+FROM s
+"""
