@@ -104,36 +104,44 @@ def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         (c("severity_number") >= 17) & c("time_unix_nano").isNotNull() & c("service_name").isNotNull())
 
 
-def asof_logs_to_metrics(spark: SparkSession, data_dir: str, prefix: str = "custom.googleapis.com/") -> DataFrame:
+def asof_logs_to_metrics(spark: SparkSession, data_dir: str, prefix: str = "custom.googleapis.com/",
+                         chunk_ns: int = 86_400 * 10**9) -> DataFrame:
     """For each error log, per metric name of its service, the latest point at or before it.
 
-    An as-of join without a cross product: logs and points are unioned into one time-ordered
-    stream per (service, metric name), and a running ``last`` carries the latest point
-    forward to each log row. Logs are first paired with the metric names their service has
-    (a small distinct set), so every row lands in exactly one ordered partition.
+    An as-of join without a cross product or a whole-series task. Logs are paired with the
+    metric names their service has (a small distinct set). Logs and points then form one
+    time-ordered stream per (service, metric name, day), where a running ``last`` carries the
+    latest point forward. A log with no point earlier on its own day takes the last point of
+    the nearest earlier day, found on a small table with one row per (service, metric, day).
     """
     logs = error_logs(spark, data_dir).select(
-        c("time_unix_nano").alias("t"), "service_name", c("body").alias("log_body"),
-        F.monotonically_increasing_id().alias("_log_id"))
+        c("time_unix_nano").alias("t"), "service_name", c("body").alias("log_body"))
     pts = (land_points(spark, data_dir)
            .where(c("name").startswith(prefix) & c("service_name").isNotNull())
            .select(c("time_unix_nano").alias("t"), "service_name", c("name").alias("metric_name"),
                    M.point_value().alias("value")))
     names = pts.select("service_name", "metric_name").distinct()
     log_side = logs.join(names, "service_name").select(
-        "t", "service_name", "metric_name", "log_body", "_log_id",
-        F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("value"))
+        "t", "service_name", "metric_name", "log_body", F.lit(1).alias("_kind"),
+        F.lit(None).cast("double").alias("value"))
     point_side = pts.select("t", "service_name", "metric_name", F.lit(None).cast("string").alias("log_body"),
-                            F.lit(None).cast("long").alias("_log_id"), F.lit(0).alias("_kind"), "value")
-    both = log_side.unionByName(point_side)
-    w = (Window.partitionBy("service_name", "metric_name")
-         .orderBy(c("t"), c("_kind"), c("value").asc_nulls_first())
+                            F.lit(0).alias("_kind"), "value")
+    day = F.floor(c("t") / F.lit(chunk_ns)).cast("long")
+    both = log_side.unionByName(point_side).withColumn("_day", day)
+    keys = ["service_name", "metric_name"]
+    w = (Window.partitionBy(*keys, "_day").orderBy(c("t"), c("_kind"), c("value").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     point = F.when(c("_kind") == 0, F.struct(c("t").alias("pt"), c("value").alias("pv")))
-    carried = both.withColumn("_last", F.last(point, ignorenulls=True).over(w))
-    return carried.where((c("_kind") == 1) & c("_last").isNotNull()).select(
+    carried = both.withColumn("_last", F.last(point, ignorenulls=True).over(w)).where(c("_kind") == 1)
+    days = both.groupBy(*keys, "_day").agg(
+        F.max_by(point, F.when(c("_kind") == 0, F.struct(c("t"), c("value")))).alias("_tail"))
+    wd = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select(*keys, "_day", F.last("_tail", ignorenulls=True).over(wd).alias("_before"))
+    filled = carried.join(earlier, keys + ["_day"], "left").withColumn(
+        "_hit", F.coalesce(c("_last"), c("_before")))
+    return filled.where(c("_hit").isNotNull()).select(
         c("t").alias("log_time_unix_nano"), "service_name", "log_body", "metric_name",
-        c("_last.pt").alias("point_time_unix_nano"), c("_last.pv").alias("point_value"))
+        c("_hit.pt").alias("point_time_unix_nano"), c("_hit.pv").alias("point_value"))
 
 
 def top_error_services(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
