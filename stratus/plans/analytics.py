@@ -132,8 +132,9 @@ def asof_logs_to_metrics(spark: SparkSession, data_dir: str, prefix: str = "cust
     w = (Window.partitionBy(*keys, "_day").orderBy(c("t"), c("_kind"), c("value").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     point = F.when(c("_kind") == 0, F.struct(c("t").alias("pt"), c("value").alias("pv")))
-    carried = both.withColumn("_last", F.last(point, ignorenulls=True).over(w)).where(c("_kind") == 1)
-    days = both.groupBy(*keys, "_day").agg(
+    windowed = both.withColumn("_last", F.last(point, ignorenulls=True).over(w))
+    carried = windowed.where(c("_kind") == 1)
+    days = windowed.groupBy(*keys, "_day").agg(
         F.max_by(point, F.when(c("_kind") == 0, F.struct(c("t"), c("value")))).alias("_tail"))
     wd = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     earlier = days.select(*keys, "_day", F.last("_tail", ignorenulls=True).over(wd).alias("_before"))
@@ -210,7 +211,7 @@ def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int =
     toks = rows.select("_id", "body", F.split(F.trim(c("body")), r"\s+").alias("tokens"))
     toks = toks.select("_id", "body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))
                                                    .otherwise(t)).alias("tokens"))
-    toks = toks.withColumn("_len", F.size("tokens")).withColumn("_first", c("tokens")[0])
+    toks = toks.withColumn("_len", F.size("tokens")).withColumn("_first", c("tokens")[0]).checkpoint()
     fam = toks.groupBy("_len", "_first").agg(F.count(F.lit(1)).alias("_fam_n"))
     pos = (toks.select("_len", "_first", F.posexplode("tokens").alias("_pos", "_tok"))
            .groupBy("_len", "_first", "_pos").agg(F.approx_count_distinct("_tok").alias("_d")))

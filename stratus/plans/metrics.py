@@ -141,7 +141,8 @@ def filter_metrics_predicate(
 def metric_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Gauge points more than ``threshold`` sample standard deviations from their series mean.
     Series statistics come from one partial aggregation and join back on the series key."""
-    pts = land_points(spark, data_dir).where(F.col("metric_kind") == "GAUGE").withColumn("value", M.point_value())
+    pts = (land_points(spark, data_dir).where(F.col("metric_kind") == "GAUGE")
+           .withColumn("value", M.point_value()).checkpoint())
     stats = pts.groupBy(*M.SERIES).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
                                        F.count("value").alias("n"))
     stats = stats.where((F.col("n") >= 2) & (F.col("sd") > 0))
@@ -196,7 +197,7 @@ def metric_forecast_baseline(spark: SparkSession, data_dir: str, slot_s: int = 3
     pts = land_points(spark, data_dir).where(F.col("metric_kind") == "GAUGE").withColumn("value", M.point_value())
     day = F.floor(F.col("time_unix_nano") / F.lit(86_400 * 10**9)).cast("long")
     slot = F.floor(F.pmod(F.col("time_unix_nano"), F.lit(86_400 * 10**9)) / F.lit(slot_s * 10**9)).cast("int")
-    pts = pts.withColumn("_day", day).withColumn("slot", slot)
+    pts = pts.withColumn("_day", day).withColumn("slot", slot).checkpoint()
     keys = M.SERIES + ["slot"]
     per_day = pts.groupBy(*keys, "_day").agg(F.sum("value").alias("day_sum"),
                                              F.sum(F.col("value") ** 2).alias("day_sq"),

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stratus.session import checkpoint_dir
+
 LANDED_DOCUMENTS = T.StructType([
     T.StructField("ingest_id", T.LongType()),
     T.StructField("ingested_at", T.TimestampType()),
@@ -88,7 +90,11 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table from ``<data_dir>/<name>.parquet`` with its fixed schema."""
+    """One landed table from ``<data_dir>/<name>.parquet`` with its fixed schema.
+
+    Also makes sure the session has its shared checkpoint folder, which jobs use to cut
+    lineage."""
+    checkpoint_dir(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
