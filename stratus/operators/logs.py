@@ -354,12 +354,15 @@ def spread(raw: DataFrame, key: str) -> DataFrame:
 
 
 def split_objects(raw: DataFrame, key: str = "ingest_id") -> tuple[DataFrame, DataFrame]:
-    """(entries parsed as ``doc``, quarantine of rows whose value is not a JSON object)."""
-    parsed = parse_entries(raw)
-    good = parsed.where(F.col("doc").isNotNull())
-    bad = parsed.where(F.col("doc").isNull()).select(
+    """(every row parsed as ``doc`` with an ``_object`` flag, quarantine of rows whose value is
+    not a JSON object).
+
+    The first frame is not filtered: callers drop non-objects only after their aggregation,
+    where the optimizer cannot push the parse below the exchange that spreads the input."""
+    parsed = parse_entries(raw).withColumn("_object", F.col("doc").isNotNull())
+    bad = parsed.where(~F.col("_object")).select(
         F.col(key), F.lit("value is not a JSON object").alias("reason"))
-    return good, bad
+    return parsed, bad
 
 
 def dedupe_key_columns() -> list[Column]:
@@ -405,13 +408,14 @@ def dedupe(entries: DataFrame, carry: list[str], key: str = "ingest_id",
 def normalize(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed rows ``(ingest_id, value)`` to (18-column log rows with ``ingest_id`` and
     ``log_name``, quarantine). Whole copies count once and repeats are dropped."""
-    good, bad = split_objects(spread(raw.select("ingest_id", "value"), "ingest_id"))
+    parsed, bad = split_objects(spread(raw.select("ingest_id", "value"), "ingest_id"))
     bad = bad.distinct()
-    wide = extract_fields(good).select(
+    wide = extract_fields(parsed).select(
         "ingest_id",
+        "_object",
         c("_log_name").alias("log_name"),
         c("_insert_id").alias("insert_id"),
         *log_columns(),
     )
     kept = dedupe(wide, carry=wide.columns)
-    return kept, bad
+    return kept.where(c("_object")).drop("_object"), bad

@@ -19,10 +19,21 @@ def landed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct landings whose value is a JSON object, with their top-level fields extracted."""
+    """Landings with their top-level fields extracted and an ``_object`` flag (False when the
+    value is not a JSON object); see :func:`per_landing` for one row per landing."""
     raw = L.spread(landed_entries(spark, data_dir), "ingest_id")
-    good, _ = L.split_objects(raw)
-    return L.extract_fields(good)
+    parsed, _ = L.split_objects(raw)
+    return L.extract_fields(parsed)
+
+
+def per_landing(parsed: DataFrame, *cols, keep=None) -> DataFrame:
+    """One row per landing id whose value is a JSON object (and, with ``keep``, passes that
+    condition). Copies of a landing are identical, so any copy serves; the conditions sit
+    inside the aggregated value so they are applied after the exchange."""
+    cond = F.col("_object") if keep is None else F.col("_object") & F.coalesce(keep, F.lit(False))
+    packed = parsed.select("ingest_id", F.struct(cond.alias("_keep"), *cols).alias("v"))
+    one = packed.groupBy("ingest_id").agg(F.min_by("v", F.lit(0)).alias("v"))
+    return one.where(F.col("v._keep")).select("ingest_id", "v.*").drop("_keep")
 
 
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +81,8 @@ def read_logs(spark: SparkSession, data_dir: str, project: str = PROJECT, start_
 
 
 def _per_entry(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
-    """One row per distinct landing id. Rows equal in the id are whole copies, so the
-    mapping runs first and a distinct on the (small) result folds the copies map-side."""
-    return parsed_entries(spark, data_dir).select("ingest_id", *cols).distinct()
+    """One row per landing id whose value is a JSON object, with the mapped columns."""
+    return per_landing(parsed_entries(spark, data_dir), *cols)
 
 
 def log_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +121,8 @@ def log_http_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
              "status_code", "request_body_size", "response_body_size", "cache_fill_bytes",
              "duration_seconds", "protocol_name", "protocol_version", "cache_lookup", "cache_hit",
              "cache_validated"]
-    return (parsed_entries(spark, data_dir)
-            .where(F.col("_http").isNotNull())
-            .select("ingest_id", *[fields[n].alias(n) for n in order]).distinct())
+    return per_landing(parsed_entries(spark, data_dir), *[fields[n].alias(n) for n in order],
+                       keep=F.col("_http").isNotNull())
 
 
 def log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +132,9 @@ def log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per group of repeats (kept from the smallest landing id) with its copy count;
     entries without an insert id or a parsable time pass through with one copy."""
-    keys = parsed_entries(spark, data_dir).select("ingest_id", *L.dedupe_key_columns())
-    return L.dedupe(keys, carry=keys.columns, with_copies=True).select(
-        "ingest_id", "log_name", "time_unix_nano", "insert_id", "copies")
+    keys = parsed_entries(spark, data_dir).select("ingest_id", "_object", *L.dedupe_key_columns())
+    kept = L.dedupe(keys, carry=keys.columns, with_copies=True)
+    return kept.where(F.col("_object")).select("ingest_id", "log_name", "time_unix_nano", "insert_id", "copies")
 
 
 def newest_logs(spark: SparkSession, data_dir: str, max_rows: int = 500,

@@ -17,8 +17,9 @@ from stratus.plans import logs as P
 def normalise(spark, docs):
     rows = [(i, d if isinstance(d, str) else json.dumps(d)) for i, d in enumerate(docs)]
     raw = spark.createDataFrame(rows, "ingest_id long, value string")
-    good, _ = L.split_objects(raw)
-    return {r["ingest_id"]: r for r in L.extract_fields(good).select("ingest_id", *L.log_columns()).collect()}
+    parsed, _ = L.split_objects(raw)
+    rows = L.extract_fields(parsed).where("_object").select("ingest_id", *L.log_columns())
+    return {r["ingest_id"]: r for r in rows.collect()}
 
 
 def test_severity_trace_and_flags(spark):
@@ -86,9 +87,9 @@ def test_resource_and_log_attributes(spark):
 def test_non_objects_are_quarantined(spark):
     raw = spark.createDataFrame([(1, "[]"), (2, "null"), (3, '{"insertId": "trunc'), (4, ""), (5, "{}")],
                                 "ingest_id long, value string")
-    good, bad = L.split_objects(raw)
+    parsed, bad = L.split_objects(raw)
     assert sorted(r[0] for r in bad.collect()) == [1, 2, 3, 4]
-    assert [r["ingest_id"] for r in good.collect()] == [5]
+    assert [r["ingest_id"] for r in parsed.where("_object").collect()] == [5]
 
 
 def test_dedupe_keeps_smallest_landing(spark):
@@ -173,8 +174,9 @@ def test_matches_plain_python_on_odd_tables(spark, data_root):
         if isinstance(doc, dict):
             expected[r["ingest_id"]] = py_row(doc)
     got = {}
-    for r in P.parsed_entries(spark, os.path.join(data_root, "odd")).select(
-            "ingest_id", L.event_time().alias("t"), L.observed_time().alias("o"), L.severity_text().alias("s"),
+    for r in P.per_landing(
+            P.parsed_entries(spark, os.path.join(data_root, "odd")),
+            L.event_time().alias("t"), L.observed_time().alias("o"), L.severity_text().alias("s"),
             L.severity_number_of(L.severity_text()).alias("n"), L.trace_id().alias("tr"),
             L.service_name().alias("svc")).collect():
         got[r["ingest_id"]] = (r["t"], r["o"], r["s"], r["n"], r["tr"], r["svc"])
