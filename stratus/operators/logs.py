@@ -405,17 +405,23 @@ def dedupe(entries: DataFrame, carry: list[str], key: str = "ingest_id",
     return out
 
 
-def normalize(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed rows ``(ingest_id, value)`` to (18-column log rows with ``ingest_id`` and
-    ``log_name``, quarantine). Whole copies count once and repeats are dropped."""
+def normalize(raw: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Landed rows ``(ingest_id, value)`` to (log rows with ``ingest_id``, ``log_name`` and
+    ``insert_id``, quarantine). Whole copies count once and repeats are dropped.
+
+    ``columns`` limits the log columns computed (the event time is always kept, as it is
+    part of the repeat key); a report that needs only a severity never builds attribute
+    bags for every entry."""
     parsed, bad = split_objects(spread(raw.select("ingest_id", "value"), "ingest_id"))
     bad = bad.distinct()
+    wanted = set(columns or LOG_COLUMNS) | {"time_unix_nano"}
+    mapped = [col for name, col in zip(LOG_COLUMNS, log_columns()) if name in wanted]
     wide = extract_fields(parsed).select(
         "ingest_id",
         "_object",
         c("_log_name").alias("log_name"),
         c("_insert_id").alias("insert_id"),
-        *log_columns(),
+        *mapped,
     )
     kept = dedupe(wide, carry=wide.columns)
     return kept.where(c("_object")).drop("_object"), bad

@@ -37,7 +37,7 @@ def day() -> Column:
 
 
 def count_logs_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = log_rows(spark, data_dir)
+    rows = log_rows(spark, data_dir, ["service_name", "resource_attributes", "log_attributes"])
     return rows.groupBy(
         "service_name",
         attr_text("resource_attributes", "gcp.resource_type").alias("resource_type"),
@@ -46,12 +46,12 @@ def count_logs_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (log_rows(spark, data_dir).groupBy("severity_text")
+    return (log_rows(spark, data_dir, ["severity_text"]).groupBy("severity_text")
             .agg(F.count(F.lit(1)).alias("row_count")).orderBy(c("row_count").desc()))
 
 
 def http_errors_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = log_rows(spark, data_dir)
+    rows = log_rows(spark, data_dir, ["log_attributes"])
     status = attr_number("log_attributes", "http.response.status_code")
     return (rows.where(status >= 500)
             .groupBy(attr_text("log_attributes", "http.request.method").alias("method"))
@@ -59,7 +59,7 @@ def http_errors_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = log_rows(spark, data_dir).where(c("time_unix_nano").isNotNull())
+    rows = log_rows(spark, data_dir, ["resource_attributes", "body"]).where(c("time_unix_nano").isNotNull())
     return rows.groupBy(day(), attr_string("resource_attributes", "cloud.resource_id").alias("log_id")).agg(
         F.count(F.lit(1)).alias("entries"),
         F.coalesce(F.sum(F.octet_length(c("body"))), F.lit(0)).cast("long").alias("body_bytes"))
@@ -67,7 +67,7 @@ def log_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cloud log rows and application rows stacked in one shape (no row dropped or merged)."""
-    cloud = log_rows(spark, data_dir).select(
+    cloud = log_rows(spark, data_dir, ["service_name", "severity_number", "body"]).select(
         F.lit("cloud").alias("source"), "time_unix_nano", "service_name", "severity_number", "body")
     app = read_landed(spark, data_dir, "app_logs").select(
         F.lit("app").alias("source"),
@@ -79,7 +79,7 @@ def union_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slo_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     status = attr_number("log_attributes", "http.response.status_code")
-    rows = log_rows(spark, data_dir).withColumn("_s", status).where(
+    rows = log_rows(spark, data_dir, ["service_name", "log_attributes"]).withColumn("_s", status).where(
         c("_s").isNotNull() & c("time_unix_nano").isNotNull())
     return rows.groupBy(day(), "service_name").agg(
         F.count(F.lit(1)).alias("total"),
@@ -88,7 +88,8 @@ def slo_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = log_rows(spark, data_dir).where(c("trace_id").isNotNull())
+    rows = log_rows(spark, data_dir, ["trace_id", "span_id", "service_name", "severity_number"]).where(
+        c("trace_id").isNotNull())
     return rows.groupBy("trace_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("service_name").alias("services"),
@@ -100,7 +101,7 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_rows(spark, data_dir).where(
+    return log_rows(spark, data_dir, ["severity_number", "service_name", "body"]).where(
         (c("severity_number") >= 17) & c("time_unix_nano").isNotNull() & c("service_name").isNotNull())
 
 
@@ -155,7 +156,7 @@ def top_error_services(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ per (day, service): a fixed-size sketch per group, merged map-side."""
     addr = attr_string("log_attributes", "network.peer.address")
-    rows = log_rows(spark, data_dir).withColumn("_a", addr).where(
+    rows = log_rows(spark, data_dir, ["service_name", "log_attributes"]).withColumn("_a", addr).where(
         c("_a").isNotNull() & c("time_unix_nano").isNotNull())
     return rows.groupBy(day(), "service_name").agg(
         F.approx_count_distinct("_a", rsd).cast("double").alias("approx_clients"))
@@ -164,14 +165,14 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def http_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greenwald-Khanna sketches per service (bounded memory, merged map-side)."""
     dur = attr_number("log_attributes", "http.request.server.duration")
-    rows = log_rows(spark, data_dir).withColumn("_d", dur).where(c("_d").isNotNull())
+    rows = log_rows(spark, data_dir, ["service_name", "log_attributes"]).withColumn("_d", dur).where(c("_d").isNotNull())
     q = F.percentile_approx("_d", [0.5, 0.9, 0.99], 10000)
     return rows.groupBy("service_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "service_name", "n", c("_q")[0].alias("p50"), c("_q")[1].alias("p90"), c("_q")[2].alias("p99"))
 
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = log_rows(spark, data_dir).where(
+    rows = log_rows(spark, data_dir, ["observed_time_unix_nano"]).where(
         c("time_unix_nano").isNotNull() & c("observed_time_unix_nano").isNotNull())
     lag = ((c("observed_time_unix_nano") - c("time_unix_nano")) / F.lit(1e9))
     rows = rows.withColumn("_lag", lag)
@@ -185,7 +186,7 @@ def frequent_messages(spark: SparkSession, data_dir: str, support: float = 0.005
     """Bodies above ``support`` of all non-NULL bodies. Counting is one partial aggregation
     keyed by a 64-bit hash of the body (so long bodies are not shuffled), with the body text
     carried as a representative; the threshold is applied against the total."""
-    rows = log_rows(spark, data_dir).where(c("body").isNotNull())
+    rows = log_rows(spark, data_dir, ["body"]).where(c("body").isNotNull())
     counts = rows.groupBy(F.xxhash64("body").alias("_h"), F.sha2("body", 256).alias("_s")).agg(
         F.count(F.lit(1)).alias("n"), F.any_value("body").alias("body"))
     n_total = c("total")
@@ -206,7 +207,7 @@ def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int =
     resulting template. Distinct counts per position are HyperLogLog sketches, so the work
     is a few partial aggregations over (family, position).
     """
-    rows = log_rows(spark, data_dir).where(c("body").isNotNull()).select(
+    rows = log_rows(spark, data_dir, ["body"]).where(c("body").isNotNull()).select(
         F.monotonically_increasing_id().alias("_id"), "body")
     toks = rows.select("_id", "body", F.split(F.trim(c("body")), r"\s+").alias("tokens"))
     toks = toks.select("_id", "body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))

@@ -36,9 +36,10 @@ def per_landing(parsed: DataFrame, *cols, keep=None) -> DataFrame:
     return one.where(F.col("v._keep")).select("ingest_id", "v.*").drop("_keep")
 
 
-def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The land_logs rows (before writing) with ``ingest_id``, ``log_name``, ``insert_id``."""
-    rows, _ = L.normalize(landed_entries(spark, data_dir))
+def log_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The land_logs rows (before writing) with ``ingest_id``, ``log_name``, ``insert_id``;
+    ``columns`` limits the log columns computed."""
+    rows, _ = L.normalize(landed_entries(spark, data_dir), columns)
     return rows
 
 
@@ -140,7 +141,8 @@ def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_logs(spark: SparkSession, data_dir: str, max_rows: int = 500,
                 order_by: str = "timestamp desc") -> DataFrame:
     """The ``max_rows`` newest log rows in a total order (time, uid, body, landing id)."""
-    rows = log_rows(spark, data_dir).where(F.col("time_unix_nano").isNotNull())
+    rows = log_rows(spark, data_dir, ["severity_text", "service_name", "body", "log_attributes"]).where(
+        F.col("time_unix_nano").isNotNull())
     tiebreak = [uid_col().asc_nulls_last(), F.col("body").asc_nulls_last(), F.col("ingest_id").asc()]
     top = filters.top_rows(rows, order_by, max_rows, tiebreak)
     ascending = filters.check_cap(order_by, max_rows)
@@ -153,7 +155,8 @@ def newest_logs(spark: SparkSession, data_dir: str, max_rows: int = 500,
 def time_window(spark: SparkSession, data_dir: str, start_time: str = "-36h",
                 end_time: str = "now", now: str = NOW) -> DataFrame:
     filters.window_bounds(start_time, end_time, now)
-    rows = filters.time_window(log_rows(spark, data_dir), start_time, end_time, now)
+    rows = filters.time_window(log_rows(spark, data_dir, ["severity_text", "service_name", "body"]),
+                               start_time, end_time, now)
     return rows.select("time_unix_nano", "severity_text", "service_name", "body")
 
 
@@ -163,7 +166,7 @@ def resource_scope(spark: SparkSession, data_dir: str,
         "folders/772014553610", "organizations/5531908842"]
     if not names:
         names = [f"projects/{project}"]
-    rows = filters.resource_scope(log_rows(spark, data_dir), names)
+    rows = filters.resource_scope(log_rows(spark, data_dir, ["body"]), names)
     return rows.select("parent", "log_id", "time_unix_nano", "body")
 
 
@@ -171,15 +174,16 @@ def filter_by_severity(spark: SparkSession, data_dir: str, min_severity: str = "
                        severities: list[str] | None = None) -> DataFrame:
     severities = ["NOTICE"] if severities is None else severities
     cond = filters.severity_filter(min_severity, severities)
-    return log_rows(spark, data_dir).where(cond).select(
-        "time_unix_nano", "severity_text", "severity_number", "service_name", "body")
+    cols = ["severity_text", "severity_number", "service_name", "body"]
+    return log_rows(spark, data_dir, cols).where(cond).select("time_unix_nano", *cols)
 
 
 def warning_logs_newest(spark: SparkSession, data_dir: str, project: str = PROJECT,
                         start_time: str = "-7d", now: str = NOW, max_rows: int = 20) -> DataFrame:
     """The opening query: the newest entries of one project at WARNING or above."""
     filters.window_bounds(start_time, "now", now)
-    rows = filters.resource_scope(log_rows(spark, data_dir), [f"projects/{project}"])
+    cols = ["severity_text", "severity_number", "service_name", "body", "log_attributes"]
+    rows = filters.resource_scope(log_rows(spark, data_dir, cols), [f"projects/{project}"])
     rows = filters.time_window(rows, start_time, "now", now)
     rows = rows.where(filters.severity_filter("WARNING"))
     tiebreak = [uid_col().asc_nulls_last(), F.col("body").asc_nulls_last()]
