@@ -19,7 +19,7 @@ def test_alert_columns_and_open_filter(spark):
     ]
     df = spark.createDataFrame([(json.dumps(d),) for d in docs], "value string").withColumn(
         "doc", J.parse_object(F.col("value")))
-    rows = {r["incident_id"]: r for r in df.where(A.is_open(J.get_str(F.col("doc"), "state")))
+    rows = {r["incident_id"]: r for r in A.with_alert_parts(df).where(A.is_open(J.get_str(F.col("doc"), "state")))
             .select(*A.alert_columns(F.col("doc"))).collect()}
     assert sorted(rows) == ["1", "3"]
     assert rows["1"]["policy_user_labels"] == "{}" and rows["1"]["resource_labels"] is None
@@ -33,7 +33,7 @@ def test_policy_columns(spark):
             {"name": "p2", "enabled": False}]
     df = spark.createDataFrame([(json.dumps(d),) for d in docs], "value string").withColumn(
         "doc", J.parse_object(F.col("value")))
-    rows = {r["policy_id"]: r for r in df.select(*A.policy_columns(F.col("doc"))).collect()}
+    rows = {r["policy_id"]: r for r in A.with_policy_parts(df).select(*A.policy_columns(F.col("doc"))).collect()}
     assert (rows["p1"]["condition_count"], rows["p1"]["notification_channels"]) == (2, ["a", "b"])
     assert (rows["p2"]["enabled"], rows["p2"]["condition_count"], rows["p2"]["severity"]) == (False, None, None)
 
