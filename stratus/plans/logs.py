@@ -290,3 +290,35 @@ SELECT ingest_id,
        span_id, flags
 FROM s
 """
+
+
+# Reference SQL (DuckDB) for log_service_identity: the first JSON string of each fallback list.
+LOG_SERVICE_IDENTITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ingest_id, value FROM log_entries
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT ingest_id,
+       coalesce(
+                CASE WHEN json_type(value, '$.resource.labels.service_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.service_name') END,
+                CASE WHEN json_type(value, '$.jsonPayload.service') = 'VARCHAR' THEN json_extract_string(value, '$.jsonPayload.service') END,
+                CASE WHEN json_type(value, '$.jsonPayload.service_name') = 'VARCHAR' THEN json_extract_string(value, '$.jsonPayload.service_name') END,
+                CASE WHEN json_type(value, '$.jsonPayload.serviceName') = 'VARCHAR' THEN json_extract_string(value, '$.jsonPayload.serviceName') END,
+                CASE WHEN json_type(value, '$.jsonPayload."service.name"') = 'VARCHAR' THEN json_extract_string(value, '$.jsonPayload."service.name"') END,
+                CASE WHEN json_type(value, '$.labels.service_name') = 'VARCHAR' THEN json_extract_string(value, '$.labels.service_name') END,
+                CASE WHEN json_type(value, '$.labels.service') = 'VARCHAR' THEN json_extract_string(value, '$.labels.service') END,
+                CASE WHEN json_type(value, '$.resource.labels.function_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.function_name') END,
+                CASE WHEN json_type(value, '$.resource.labels.container_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.container_name') END,
+                CASE WHEN json_type(value, '$.resource.labels.job') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.job') END) AS service_name,
+       coalesce(
+                CASE WHEN json_type(value, '$.resource.labels.namespace_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.namespace_name') END,
+                CASE WHEN json_type(value, '$.resource.labels.namespace_id') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.namespace_id') END,
+                CASE WHEN json_type(value, '$.labels.service_namespace') = 'VARCHAR' THEN json_extract_string(value, '$.labels.service_namespace') END) AS service_namespace,
+       coalesce(
+                CASE WHEN json_type(value, '$.resource.labels.instance_id') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.instance_id') END,
+                CASE WHEN json_type(value, '$.resource.labels.pod_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.pod_name') END,
+                CASE WHEN json_type(value, '$.resource.labels.revision_name') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.revision_name') END,
+                CASE WHEN json_type(value, '$.resource.labels.task_id') = 'VARCHAR' THEN json_extract_string(value, '$.resource.labels.task_id') END,
+                CASE WHEN json_type(value, '$.labels.service_instance_id') = 'VARCHAR' THEN json_extract_string(value, '$.labels.service_instance_id') END) AS service_instance_id
+FROM e
+"""
