@@ -207,10 +207,9 @@ def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int =
     resulting template. Distinct counts per position are HyperLogLog sketches, so the work
     is a few partial aggregations over (family, position).
     """
-    rows = log_rows(spark, data_dir, ["body"]).where(c("body").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_id"), "body")
-    toks = rows.select("_id", "body", F.split(F.trim(c("body")), r"\s+").alias("tokens"))
-    toks = toks.select("_id", "body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))
+    rows = log_rows(spark, data_dir, ["body"]).where(c("body").isNotNull()).select("body")
+    toks = rows.select("body", F.split(F.trim(c("body")), r"\s+").alias("tokens"))
+    toks = toks.select("body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))
                                                    .otherwise(t)).alias("tokens"))
     toks = toks.withColumn("_len", F.size("tokens")).withColumn("_first", c("tokens")[0]).checkpoint()
     fam = toks.groupBy("_len", "_first").agg(F.count(F.lit(1)).alias("_fam_n"))

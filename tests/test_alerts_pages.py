@@ -52,3 +52,18 @@ def test_chain_replay_stops_at_repeated_cursor(spark):
     assert [r["scan_id"] for r in failed.collect()] == ["t"]
     unnested = P.unnest(P.parse_pages(df)).collect()
     assert sorted((r["page_id"], r["pos"]) for r in unnested) == [(1, 0), (3, 0)]
+
+
+def test_incident_merge_is_idempotent_and_keeps_latest(spark, tmp_path):
+    from datetime import datetime
+
+    from stratus.plans.alerts import INCIDENT_SCHEMA, merge_incidents
+
+    new = (("a", "1", "p", "CLOSED", None, None, datetime(2026, 3, 3), 2, None),)
+    old = (("a", "1", "p", "OPEN", None, None, datetime(2026, 3, 2), 1, None),)
+    path = str(tmp_path / "incidents")
+    first = merge_incidents(spark, spark.createDataFrame(new, INCIDENT_SCHEMA), path).collect()
+    again = merge_incidents(spark, spark.createDataFrame(new, INCIDENT_SCHEMA), path).collect()
+    after_old = merge_incidents(spark, spark.createDataFrame(old, INCIDENT_SCHEMA), path).collect()
+    assert first == again == after_old
+    assert [r["state"] for r in after_old] == ["CLOSED"]
