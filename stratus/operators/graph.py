@@ -2,7 +2,7 @@
 
 Reachability is computed breadth-first and semi-naively: each round joins only the pairs
 found in the previous round with the edge list, and keeps pairs not seen before, so a pair's
-round number is its shortest hop count. Connected components use minimum-label propagation.
+round number is its shortest hop count. Connected components use alternating star rounds.
 Every round's result is checkpointed to the shared checkpoint folder, which cuts lineage and
 lets a lost executor recompute only the current round. The driver loops over rounds, never
 over data.
@@ -31,7 +31,7 @@ def vertices(deps: DataFrame) -> DataFrame:
     return ends.where(c("service").isNotNull()).distinct()
 
 
-def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """(snapshot_id, src, dst, hops): every pair connected by a path of one or more edges,
     with the shortest hop count (src may equal dst when it lies on a cycle)."""
     checkpoint_dir(edges.sparkSession)
@@ -39,7 +39,7 @@ def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reach = e.withColumn("hops", F.lit(1)).checkpoint()
     frontier = reach
     rounds = 1
-    while rounds < max_rounds:
+    while True:
         f = frontier.select("snapshot_id", "src", c("dst").alias("mid"))
         nxt = e.select("snapshot_id", c("src").alias("mid"), c("dst").alias("dst"))
         step = f.join(nxt, ["snapshot_id", "mid"]).select("snapshot_id", "src", "dst").distinct()
@@ -53,23 +53,40 @@ def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return reach
 
 
-def components(edges: DataFrame, verts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in the undirected ``links`` (a, b): the smallest node
+    that links reach. Nodes may be of any type with an order; nulls and self-links are ignored.
+
+    Alternating star rounds: each node's neighbours are attached to its smallest neighbour,
+    first the larger ones, then the smaller ones, until nothing changes. The number of rounds
+    grows with the logarithm of a component's size, and no round gathers a node's neighbours.
+    """
+    def mark(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    checkpoint_dir(links.sparkSession)
+    edges = (links.where(c("a") != c("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+    before, now = None, mark(edges)
+    while now != before:
+        both = edges.unionByName(edges.select(c("b").alias("a"), c("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.join(least, "a").where(c("b") > c("a"))
+                 .select(c("b").alias("a"), c("m").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").select(c("b").alias("a"), c("m").alias("b")).where(c("a") != c("b"))
+                 .unionByName(least.select("a", c("m").alias("b"))).distinct())
+        edges = small.checkpoint()
+        before, now = now, mark(edges)
+    roots = edges.select(c("b").alias("node"), c("b").alias("component")).distinct()
+    return edges.select(c("a").alias("node"), c("b").alias("component")).unionByName(roots)
+
+
+def components(edges: DataFrame, verts: DataFrame) -> DataFrame:
     """(snapshot_id, service, component_id): the smallest service name connected to each
-    vertex with edge direction ignored, by minimum-label propagation."""
-    checkpoint_dir(edges.sparkSession)
-    und = edges.select("snapshot_id", "src", "dst").unionByName(
-        edges.select("snapshot_id", c("dst").alias("src"), c("src").alias("dst"))).distinct().checkpoint()
-    labels = verts.select("snapshot_id", "service", c("service").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (und.join(labels.select("snapshot_id", c("service").alias("src"), "label"),
-                           ["snapshot_id", "src"])
-                  .groupBy("snapshot_id", c("dst").alias("service")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, ["snapshot_id", "service"], "left")
-                   .select("snapshot_id", "service",
-                           F.least(c("label"), F.coalesce(c("offer"), c("label"))).alias("label"),
-                           (F.coalesce(c("offer"), c("label")) < c("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("snapshot_id", "service", "label")
-        if updated.where(c("changed")).isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component_id")
+    vertex with edge direction ignored."""
+    ends = edges.select(F.struct("snapshot_id", c("src").alias("service")).alias("a"),
+                        F.struct("snapshot_id", c("dst").alias("service")).alias("b"))
+    found = link_components(ends).select("node.*", c("component.service").alias("component_id"))
+    return (verts.select("snapshot_id", "service").join(found, ["snapshot_id", "service"], "left")
+            .withColumn("component_id", F.coalesce("component_id", "service")))

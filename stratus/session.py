@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES_CONF = "stratus.tables.dir"
 
+#: Key lists up to this many rows (16 MB of long keys) are sent to every task; longer ones are shuffled.
+BROADCAST_KEYS = 2_000_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -42,3 +47,20 @@ def tables_dir(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, name: str) -> str:
     return tables_dir(spark).rstrip("/") + "/" + name
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back, so that
+    later steps neither recompute it nor depend on the executors that made it."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matching(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is (``left_semi``) or is not (``left_anti``) among the
+    stored one-column ``keys``. The keys are counted first: few enough are broadcast, which
+    leaves the rows where they are."""
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return df.join(keys, column, how)
