@@ -1,15 +1,16 @@
 """Exact similarity join of whole texts on their word shingles, and its connected groups.
 
-Shingles are hashed and put in one global order, that of their hashes. Two texts that are
-similar enough share a shingle in their prefixes, the first few shingles of each. Shingles that
-few texts share are indexed singly. Shingles that many texts share (a passage copied all over, a
-large group of near copies) would bring together too many texts, so texts with such a shingle in
-their prefix extend it to all their shingles, deal these into classes by hash, and index one
+Shingles are hashed and put in one global order, that of their hashes. A text's prefix is its
+first few shingles, chosen so that two similar texts share one; it is extended by a quarter, so
+that they share many. Shingles that few prefixes hold are indexed singly, and a pair is a
+candidate if it shares as many as the extension asks for. Shingles that many prefixes hold (a
+passage copied all over, a large group of near copies) would bring together too many texts. Texts
+whose prefix has many of these deal all their shingles into classes by hash and index one
 combination per class: more classes than two similar texts can differ in, so that one agrees.
 
-Every text is first compared with one text per index entry. Only where texts of one entry are
-still in different groups after that are they compared with each other, so large groups of
-copies cost about one comparison per text while no link between groups is lost.
+In the combination index every text is first compared with one text per entry. Only where texts
+of one entry are still in different groups after that are they compared with each other, so large
+groups of copies cost about one comparison per text while no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import hashing
 from stratus.operators.graph import link_components
-from stratus.session import matching, stored
+from stratus.session import joined, matching, stored
 
 c = F.col
 
@@ -78,23 +79,34 @@ def combinations(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(entries).view(np.int64)
 
 
+def prefix_sizes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sets of these sizes, the length of the prefix and of its extension."""
+    prefix = sizes - (sizes * percent + 99) // 100 + (sizes > 0)
+    return prefix, np.minimum(sizes, prefix + prefix // 4 + 1) - prefix
+
+
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per text its number of distinct shingles, its mark and the shingles of its prefix."""
+    """Per text its number of distinct shingles, its mark, the shingles of its extended prefix,
+    how many of these a similar text shares at least, and how many frequent ones among them
+    mean that a similar text may share no other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             data, at = hashing.flat_bytes(batch.column("text"))
             hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
             sizes = np.diff(bounds)
-            keep = sizes - (sizes * percent + 99) // 100 + (sizes > 0)
+            prefix, extension = prefix_sizes(sizes, percent)
+            keep = prefix + extension
             ends = np.concatenate([[0], np.cumsum(keep)])
             heads = hashes[np.repeat(bounds[:-1] - ends[:-1], keep) + np.arange(ends[-1])].view(np.int64)
+            least = prefix_sizes((sizes * percent + 99) // 100, percent)[1] + 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(text_mark(hashes, bounds)),
+                 pa.array(extension + 1), pa.array(least),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(heads))],
-                names=["id", "size", "node", "prefix"])
+                names=["id", "size", "node", "shared", "crowded", "prefix"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, size long, node long, prefix array<long>")
+    return docs.mapInArrow(run, f"id {kind}, size long, node long, shared long, crowded long, prefix array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -152,34 +164,47 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     fewer; A-Z count as a-z. Returns one row (id, n_shingles, component_id) per row of ``df``.
     component_id is the smallest id that links reach, its own if there is none. Texts that are
     null or without words have no shingles and no links. Rows with equal sets are linked, so
-    repeated rows share a component; rows with a null id take part and get their group's
-    smallest id. Sets are told apart by 64-bit numbers: among a billion different texts, the
+    repeated rows share a component. A row with a null id links nothing, but gets the component
+    of the rows with an equal set, if any. Sets are told apart by 64-bit numbers: among a billion different texts, the
     chance that any two are confused is about three in a hundred.
     """
     docs = df.select(c(id).alias("id"), c(text).alias("text"))
     heads = stored(_prefixes(docs, width, percent))
-    postings = (heads.where(c("size") > 0)
-                .select(F.explode("prefix").alias("entry"), "node", "size"))
-    shared = (postings.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                            F.count("*").alias("n"))
-              .where(c("first") < c("last")).select("entry", "first", (c("n") > RARE).alias("frequent")))
-    met = stored(postings.join(shared, "entry"))
-
-    # One text per set that met another one is read again for its whole set.
-    chosen = stored(heads.join(met.select("node").distinct(), "node").where(c("id").isNotNull())
-                    .groupBy("node").agg(F.min("id").alias("id")).select("id"))
-    sets = stored(_sets(matching(docs, chosen, "id"), width).dropDuplicates(["node"]))
-    extended = stored(met.where("frequent").select("node").distinct())
-    combined = _combined(matching(sets, extended, "node"), percent)
-    index = stored(met.where(~c("frequent")).select("entry", "node", "size").distinct().unionByName(combined))
-
+    nodes = stored(heads.where((c("size") > 0) & c("id").isNotNull()).groupBy("node").agg(F.min("id").alias("id")))
+    postings = (matching(heads.where(c("size") > 0), nodes.select("id"), "id")
+                .select(F.explode("prefix").alias("entry"), "node", "shared", "crowded"))
+    counts = stored(postings.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("entry", (c("n") > RARE).alias("frequent")))
+    met = stored(joined(postings, counts, "entry"))
+    crowd = stored(met.where("frequent").groupBy("node", "crowded").agg(F.count("*").alias("common")))
+
+    # Candidates from single shingles: at most RARE texts meet in an entry.
+    single = (met.where(~c("frequent")).join(crowd.select("node", "common"), "node", "left")
+              .select("entry", "node", "shared", F.coalesce("common", F.lit(0)).alias("common")))
+    x, y = single.alias("x"), single.alias("y")
+    pairs = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")))
+             .groupBy(c("x.node").alias("a"), c("y.node").alias("b"))
+             .agg((F.count("*") + F.min(F.least("x.common", "y.common"))).alias("most"),
+                  F.min(F.least("x.shared", "y.shared")).alias("asked"))
+             .where(c("most") >= c("asked")).select("a", "b"))
+
+    # Candidates from combinations: every text with one text per entry.
+    crowded = stored(crowd.where(c("common") >= c("crowded")).select("node"))
+    ids = stored(matching(nodes, crowded, "node").select("id"))
+    index = stored(_combined(_sets(matching(docs, ids, "id"), width), percent).distinct())
     first = index.groupBy("entry").agg(F.min("node").alias("b"), F.max("node").alias("last")).where(c("b") < c("last"))
-    stars = stored(index.join(first.select("entry", "b"), "entry").where(c("node") != c("b"))
-                   .select(c("node").alias("a"), "b").distinct())
-    links = stored(similar_pairs(stars, sets, percent))
+    stars = (index.join(first.select("entry", "b"), "entry").where(c("node") != c("b"))
+             .select(c("node").alias("a"), "b"))
+    pairs = stored(pairs.unionByName(stars).distinct())
+
+    # Only texts that met a candidate are read again for their whole sets.
+    chosen = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    ids = stored(matching(nodes, chosen, "node").select("id"))
+    sets = stored(_sets(matching(docs, ids, "id"), width))
+    links = stored(similar_pairs(pairs, sets, percent))
     groups = stored(link_components(links))
 
-    # Texts of one entry that are still apart are compared with each other.
+    # Texts of one combination entry that are still apart are compared with each other.
     placed = (index.join(groups, "node", "left")
               .select("entry", "node", "size", F.coalesce("component", "node").alias("group")))
     apart = placed.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -187,15 +212,14 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     x, y = mixed.alias("x"), mixed.alias("y")
     rest = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
                    & (100 * c("x.size") >= percent * c("y.size")) & (100 * c("y.size") >= percent * c("x.size")))
-            .select(c("x.node").alias("a"), c("y.node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+            .select(c("x.node").alias("a"), c("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = stored(similar_pairs(rest, sets, percent))
     if not more.isEmpty():
         groups = link_components(more.unionByName(groups.select(c("node").alias("a"), c("component").alias("b"))))
 
-    nodes = (heads.where(c("size") > 0).groupBy("node").agg(F.min("id").alias("least"))
-             .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = nodes.join(names, "component").select("node", "component_id")
+    named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = named.join(least, "component").select("node", "component_id")
     return (heads.join(named, "node", "left")
             .select(c("id").alias(id), c("size").alias("n_shingles"),
                     F.when(c("size") > 0, c("component_id")).otherwise(c("id")).alias("component_id")))
