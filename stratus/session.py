@@ -57,10 +57,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined(df: DataFrame, keyed: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """Join ``df`` with a stored table of keys and at most a few small values. Its rows are
+    counted first: few enough are broadcast, which leaves the rows of ``df`` where they are."""
+    if keyed.count() <= BROADCAST_KEYS:
+        keyed = F.broadcast(keyed)
+    return df.join(keyed, column, how)
+
+
 def matching(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose ``column`` is (``left_semi``) or is not (``left_anti``) among the
-    stored one-column ``keys``. The keys are counted first: few enough are broadcast, which
-    leaves the rows where they are."""
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return df.join(keys, column, how)
+    stored one-column ``keys``."""
+    return joined(df, keys.select(column), column, how)
