@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are processed in slices of at most this many bytes (one longer text is its own slice).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 U = np.uint64
 _BASE = 0x9E3779B97F4A7C15

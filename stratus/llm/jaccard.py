@@ -156,6 +156,36 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sides.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the stored sets that similar pairs link.
+
+    The stored ``pairs`` are compared first. Members of one entry of the stored ``index``
+    (entry, node, size) that are still apart are then compared with each other, so every
+    similar pair of an entry ends in one component.
+    """
+    links = stored(similar_pairs(pairs, sets, percent))
+    groups = stored(link_components(links))
+    placed = (index.join(groups, "node", "left")
+              .select("entry", "node", "size", F.coalesce("component", "node").alias("group")))
+    apart = placed.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    mixed = stored(placed.join(apart.select("entry"), "entry"))
+    x, y = mixed.alias("x"), mixed.alias("y")
+    rest = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
+                   & (100 * c("x.size") >= percent * c("y.size")) & (100 * c("y.size") >= percent * c("x.size")))
+            .select(c("x.node").alias("a"), c("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    more = stored(similar_pairs(rest, sets, percent))
+    if more.isEmpty():
+        return groups
+    return stored(link_components(more.unionByName(groups.select(c("node").alias("a"), c("component").alias("b")))))
+
+
+def with_first(index: DataFrame) -> DataFrame:
+    """(a, b): every node of an index entry with the entry's smallest one."""
+    first = index.groupBy("entry").agg(F.min("node").alias("b"), F.max("node").alias("last")).where(c("b") < c("last"))
+    return (index.join(first.select("entry", "b"), "entry").where(c("node") != c("b"))
+            .select(c("node").alias("a"), "b"))
+
+
 def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 4,
                    percent: int = 85) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -192,30 +222,13 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     crowded = stored(crowd.where(c("common") >= c("crowded")).select("node"))
     ids = stored(matching(nodes, crowded, "node").select("id"))
     index = stored(_combined(_sets(matching(docs, ids, "id"), width), percent).distinct())
-    first = index.groupBy("entry").agg(F.min("node").alias("b"), F.max("node").alias("last")).where(c("b") < c("last"))
-    stars = (index.join(first.select("entry", "b"), "entry").where(c("node") != c("b"))
-             .select(c("node").alias("a"), "b"))
-    pairs = stored(pairs.unionByName(stars).distinct())
+    pairs = stored(pairs.unionByName(with_first(index)).distinct())
 
     # Only texts that met a candidate are read again for their whole sets.
     chosen = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     ids = stored(matching(nodes, chosen, "node").select("id"))
     sets = stored(_sets(matching(docs, ids, "id"), width))
-    links = stored(similar_pairs(pairs, sets, percent))
-    groups = stored(link_components(links))
-
-    # Texts of one combination entry that are still apart are compared with each other.
-    placed = (index.join(groups, "node", "left")
-              .select("entry", "node", "size", F.coalesce("component", "node").alias("group")))
-    apart = placed.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    mixed = stored(placed.join(apart.select("entry"), "entry"))
-    x, y = mixed.alias("x"), mixed.alias("y")
-    rest = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
-                   & (100 * c("x.size") >= percent * c("y.size")) & (100 * c("y.size") >= percent * c("x.size")))
-            .select(c("x.node").alias("a"), c("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(similar_pairs(rest, sets, percent))
-    if not more.isEmpty():
-        groups = link_components(more.unionByName(groups.select(c("node").alias("a"), c("component").alias("b"))))
+    groups = grouped(index, pairs, sets, percent)
 
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
