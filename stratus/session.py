@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 TABLES_CONF = "stratus.tables.dir"
 
-#: Key lists up to this many rows (16 MB of long keys) are sent to every task; longer ones are shuffled.
-BROADCAST_KEYS = 2_000_000
+#: Key lists up to this many rows (4 MB of long keys) are sent to every task; longer ones are shuffled.
+BROADCAST_KEYS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
