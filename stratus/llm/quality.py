@@ -108,7 +108,7 @@ def cutoffs(sketches: DataFrame) -> DataFrame:
     may be bad by half without moving its own cutoffs much.
     """
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LIMITS))
-    rows = sketches.join(F.broadcast(merged), sketches.lang.eqNullSafe(merged.lang)).drop(merged.lang)
+    rows = sketches.join(merged, sketches.lang.eqNullSafe(merged.lang)).drop(merged.lang)
     bounds = []
     for measure, (above, below, least) in LIMITS.items():
         sketch = F.when(c("n") >= LEAST_DOCUMENTS, c(measure)).otherwise(c(f"all_{measure}"))
