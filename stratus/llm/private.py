@@ -245,11 +245,15 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, a digest and the places of personal data in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = with_spans(docs, learned(docs)).drop("text")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count(k).alias(f"n_{k}") for k in KINDS]
     base = F.filter("spans", lambda s: s["kind"] != LINKED)
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))

@@ -21,8 +21,9 @@ from stratus.llm import hashing
 
 #: Labelled texts that the model is fitted on at most; the choice is a hash of their ids.
 FIT_ROWS = 5_000
-#: A text counts as toxic from this chance of any severity on; texts without cues lie near 0.03.
-TOXIC_FROM = 0.2
+#: A text counts as toxic from this chance of any severity on, if it is also twice the chance of
+#: a text without cues.
+TOXIC_FROM = 0.1
 
 
 class Model(NamedTuple):
@@ -150,12 +151,14 @@ def graded(df: DataFrame, model: Model, id: str = "doc_id", text: str = "text")
     shared = df.sparkSession.sparkContext.broadcast(model)
     source = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
+    least = max(TOXIC_FROM, 2 * float(_chance(-model.thresholds[:1])[0]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             chance = reached(shared.value, batch.column("text"))
             grade = (chance > 0.5).sum(1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(chance.sum(1)), pa.array(grade.astype(np.int32)), pa.array(chance[:, 0] > TOXIC_FROM)],
+                [batch.column("id"), pa.array(chance.sum(1)), pa.array(grade.astype(np.int32)), pa.array(chance[:, 0] > least)],
                 names=[id, "severity", "grade", "toxic"])
 
     return source.mapInArrow(run, T.StructType([
