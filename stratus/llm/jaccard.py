@@ -39,15 +39,9 @@ def text_mark(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return hashing.mix(total[bounds[1:]] - total[bounds[:-1]] + sizes).view(np.int64)
 
 
-def pack(hashes: np.ndarray) -> bytes:
-    """Ascending hashes, shortened to their upper 48 bits."""
-    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return wide.view(">u8").reshape(-1).astype(np.uint64)
+def set_column(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One array of shingles per text."""
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
 
 
 def size_levels(percent: int, largest: int) -> list[int]:
@@ -116,44 +110,37 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             data, at = hashing.flat_bytes(batch.column("text"))
             hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(text_mark(hashes, bounds)), pa.array(np.diff(bounds)),
-                 pa.array([pack(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+                [pa.array(text_mark(hashes, bounds)), pa.array(np.diff(bounds)), set_column(hashes, bounds)],
                 names=["node", "size", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "node long, size long, shingles binary")
+    return docs.select("text").mapInArrow(run, "node long, size long, shingles array<long>")
 
 
-def _combined(sets: DataFrame, percent: int) -> DataFrame:
-    """(entry, node, size) of the combination index."""
+def _combined(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(entry, node, size) of the combination index of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                entries = [combinations(unpack(x), percent) for x in part.column("shingles").to_pylist()]
-                times = [len(x) for x in entries]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(entries)), pa.array(np.repeat(part.column("node").to_numpy(), times)),
-                     pa.array(np.repeat(part.column("size").to_numpy(), times))], names=["entry", "node", "size"])
+        for batch in hashing.slices(batches):
+            data, at = hashing.flat_bytes(batch.column("text"))
+            hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
+            entries = [combinations(hashes[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            times = [len(x) for x in entries]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(entries)), pa.array(np.repeat(text_mark(hashes, bounds), times)),
+                 pa.array(np.repeat(np.diff(bounds), times))], names=["entry", "node", "size"])
 
-    return sets.mapInArrow(run, "entry long, node long, size long")
+    return docs.select("text").mapInArrow(run, "entry long, node long, size long")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) among ``pairs`` whose sets reach the similarity, computed exactly."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = unpack(left.as_py()), unpack(right.as_py())
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                hit.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
-
-    sides = (pairs.join(sets.select(c("node").alias("a"), c("shingles").alias("left"), c("size").alias("m")), "a")
-             .join(sets.select(c("node").alias("b"), c("shingles").alias("right"), c("size").alias("n")), "b")
-             .where((100 * F.least("m", "n")) >= percent * F.greatest("m", "n")))
-    return sides.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    m, n = c("m"), c("n")
+    sizes = sets.select("node", "size")
+    near = (pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
+            .where(100 * F.least(m, n) >= percent * F.greatest(m, n)))
+    shared = F.size(F.array_intersect("left", "right"))
+    return (near.join(sets.select(c("node").alias("a"), c("shingles").alias("left")), "a")
+            .join(sets.select(c("node").alias("b"), c("shingles").alias("right")), "b")
+            .where(100 * shared >= percent * (m + n - shared)).select("a", "b"))
 
 
 def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -221,7 +208,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     # Candidates from combinations: every text with one text per entry.
     crowded = stored(crowd.where(c("common") >= c("crowded")).select("node"))
     ids = stored(matching(nodes, crowded, "node").select("id"))
-    index = stored(_combined(_sets(matching(docs, ids, "id"), width), percent).distinct())
+    index = stored(_combined(matching(docs, ids, "id"), width, percent).distinct())
     pairs = stored(pairs.unionByName(with_first(index)).distinct())
 
     # Only texts that met a candidate are read again for their whole sets.

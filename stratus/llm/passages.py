@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.llm.jaccard import grouped, pack, text_mark, with_first
+from stratus.llm.jaccard import grouped, set_column, text_mark, with_first
 from stratus.session import joined, matching, stored
 
 c = F.col
@@ -87,8 +87,7 @@ def _paragraphs(docs: DataFrame, width: int, bands: int, rows: int, with_sets: b
                        pa.array(before[words.ends[end - 1]] - base), pa.array(text_mark(hashes, bounds)),
                        pa.array(np.diff(bounds))]
             if with_sets:
-                columns.append(pa.array([pack(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                                        pa.binary()))
+                columns.append(set_column(hashes, bounds))
             else:
                 least = [np.minimum.reduceat(hashing.mix(hashes ^ seed), bounds[:-1]) for seed in seeds]
                 band = np.stack([hashing.mix(sum((least[b * rows + r] * np.uint64(2 * r + 1) for r in range(rows)),
@@ -98,8 +97,7 @@ def _paragraphs(docs: DataFrame, width: int, bands: int, rows: int, with_sets: b
             yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "end", "node", "size", "more"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, start long, end long, node long, size long, "
-                                f"more {'binary' if with_sets else 'array<long>'}")
+    return docs.mapInArrow(run, f"id {kind}, start long, end long, node long, size long, more array<long>")
 
 
 def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5,
