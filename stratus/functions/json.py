@@ -23,13 +23,20 @@ def path(*keys: str) -> str:
     return "$" + "".join("['%s']" % k for k in keys)
 
 
-def parse_object(text: Column) -> Column:
-    """The document as a variant when the text is one JSON object, else NULL.
+def parse_document(text: Column) -> Column:
+    """The text's one JSON value as a variant, NULL when it is not exactly one.
 
-    ``try_parse_json`` accepts trailing text after a value, so the braces are checked too.
+    ``try_parse_json`` ignores what follows a value, so the text is parsed as the only element
+    of an array. Objects may repeat a key (see :func:`stratus.session.checkpoint_dir`).
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(text))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+
+
+def parse_object(text: Column) -> Column:
+    """The document as a variant when the text is one JSON object, else NULL."""
+    value = parse_document(text)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def sub(v: Column, *keys: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.functions import json as J
 from stratus.functions.times import parse_rfc3339_ns
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -85,8 +86,4 @@ def time_ns(df: DataFrame, aliases: list[str]) -> Column:
 def json_object_text(text_col: Column) -> Column:
     """True when the text is one JSON object (repeated keys allowed), False otherwise, NULL
     for NULL text. Trailing commas, single quotes, arrays and scalars are not objects."""
-    t = F.regexp_replace(text_col, r"^\s+|\s+$", "")
-    braces = t.startswith("{") & t.endswith("}")
-    keys = F.json_object_keys(text_col)
-    repeated = keys.isNotNull() & (F.size(F.array_distinct(keys)) < F.size(keys))
-    return braces & (F.try_parse_json(text_col).isNotNull() | repeated)
+    return F.when(text_col.isNotNull(), J.parse_object(text_col).isNotNull())

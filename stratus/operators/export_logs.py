@@ -119,7 +119,7 @@ def export_severity(text: Column, number: Column) -> Column:
 
 def _attrs(col: str) -> Column:
     """A bag's variant when its text is a JSON object, else NULL."""
-    return F.when(B.json_object_text(c(col)), F.try_parse_json(c(col)))
+    return J.parse_object(c(col))
 
 
 def effective_log_id(default_log_id: str) -> Column:
@@ -151,7 +151,7 @@ def _prefixed_strings(bag: Column, prefix: str) -> Column:
     kept = F.filter(F.map_entries(m), lambda e: e["key"].startswith(prefix)
                     & (F.schema_of_variant(e["value"]) == "STRING"))
     return F.transform(kept, lambda e: F.struct(
-        F.substring(e["key"], len(prefix) + 1, 1 << 20).alias("key"), e["value"].alias("value")))
+        e["key"].substr(F.lit(len(prefix) + 1), F.length(e["key"])).alias("key"), e["value"].alias("value")))
 
 
 def route(project: str, default_log_id: str) -> list[Column]:

@@ -35,7 +35,7 @@ def node_table(nodes: DataFrame) -> DataFrame:
               .groupBy("snapshot_id", c("id").alias("node_id"))
               .agg(F.max_by(F.struct("labels", "properties"), c("pos")).alias("w"))
               .select("snapshot_id", "node_id", c("w.labels").alias("labels"),
-                      F.parse_json(c("w.properties")).alias("props")))
+                      F.try_parse_json(c("w.properties")).alias("props")))
     props = c("props")
     name = F.coalesce(J.get_str(props, "Base/displayName"), J.get_str(props, "displayName"),
                       J.get_str(props, "name"))
@@ -88,7 +88,7 @@ def dependency_table(resolved: DataFrame) -> DataFrame:
         etype = F.when(c("type") == raw, F.lit(shown)).otherwise(etype)
     labels = F.when(F.size(c("labels")) > 0, F.create_map(
         F.lit("_app_topology_labels"), F.to_variant_object(c("labels"))))
-    edge_attrs = F.to_json(J.merge_first_wins(labels, J.string_map(F.parse_json(c("properties")))))
+    edge_attrs = F.to_json(J.merge_first_wins(labels, J.string_map(F.try_parse_json(c("properties")))))
     null_l = F.lit(None).cast("long")
 
     def blank(x: Column) -> Column:

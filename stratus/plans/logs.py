@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions import json as J
 from stratus.functions.times import ns_to_date
@@ -57,7 +58,7 @@ def write_log_table(rows: DataFrame, path: str, quarantine: DataFrame | None = N
     if quarantine is not None and quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
     return rows.sparkSession.read.schema(
-        L.LOG_SCHEMA.add("event_date", "date")).parquet(path).select(*L.LOG_COLUMNS)
+        T.StructType([*L.LOG_SCHEMA.fields, T.StructField("event_date", T.DateType())])).parquet(path).select(*L.LOG_COLUMNS)
 
 
 def land_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,21 +212,28 @@ def _with_meta(rows: DataFrame) -> DataFrame:
 
 def merge_day(spark: SparkSession, raw_day: DataFrame, path: str) -> None:
     """Merge one landing day into the stored table: an entry whose (log name, time, insert
-    id) is already stored is skipped; entries without an insert id or time are inserted.
+    id) is already stored is skipped, and so is an entry without an insert id or time whose
+    landing number is stored, so merging a day twice changes nothing.
     The anti-join also matches on event date, so only the touched date partitions of the
     stored table are scanned."""
     rows = _with_meta(L.normalize(raw_day.select("ingest_id", "value"))[0])
     keyed = F.col("time_unix_nano").isNotNull() & F.col("_insert_id").isNotNull()
-    stored = spark.read.parquet(path).select("event_date", "_log_name", "time_unix_nano", "_insert_id")
-    new_keyed = rows.where(keyed).join(
-        stored, ["event_date", "_log_name", "time_unix_nano", "_insert_id"], "left_anti")
-    new = new_keyed.unionByName(rows.where(~keyed)).checkpoint()
+    stored = spark.read.parquet(path)
+    new, old = rows.where(keyed).alias("new"), stored.where(keyed).alias("old")
+    same = F.lit(True)
+    for key in ("event_date", "_log_name", "time_unix_nano", "_insert_id"):
+        match = F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) if key == "_log_name" \
+            else F.col(f"new.{key}") == F.col(f"old.{key}")
+        same = same & match
+    keyless = rows.where(~keyed).join(stored.where(~keyed).select("_ingest_id"), "_ingest_id", "left_anti")
+    new = new.join(old, same, "left_anti").unionByName(keyless).checkpoint()
     new.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-03-16T00:00:00Z") -> DataFrame:
     """Build the log table from the landings before ``cutover``, then merge each later
-    landing day in order. A ledger records merged days, so re-running a day is a no-op."""
+    landing day in order. A ledger records the merged days with their number of landed rows,
+    so a day is merged again only when more rows have landed for it."""
     import hashlib
     from stratus.functions.times import instant_ns
     tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
@@ -236,16 +244,17 @@ def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-0
     if not _exists(spark, ledger_path):
         first = _with_meta(L.normalize(raw.where(F.col("ingested_at") < cut).select("ingest_id", "value"))[0])
         first.write.mode("overwrite").partitionBy("event_date").parquet(path)
-        spark.createDataFrame([("initial",)], "day string").write.mode("overwrite").parquet(ledger_path)
-    done = {r["day"] for r in spark.read.parquet(ledger_path).collect()}
+        spark.createDataFrame([("initial", 0)], "day string, landed long").write.mode("overwrite").parquet(ledger_path)
+    done = {r["day"]: r["landed"] for r in spark.read.parquet(ledger_path).groupBy("day")
+            .agg(F.max("landed").alias("landed")).collect()}
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("ingested_at")) / F.lit(86_400_000_000)).cast("int"))
     later = raw.where(F.col("ingested_at") >= cut).withColumn("_day", utc_day.cast("string"))
-    days = sorted(r["_day"] for r in later.select("_day").distinct().collect())
-    for d in days:
-        if d in done:
+    days = sorted((r["_day"], r["count"]) for r in later.groupBy("_day").count().collect())
+    for d, landed in days:
+        if done.get(d) == landed:
             continue
         merge_day(spark, later.where(F.col("_day") == d), path)
-        spark.createDataFrame([(d,)], "day string").write.mode("append").parquet(ledger_path)
+        spark.createDataFrame([(d, landed)], "day string, landed long").write.mode("append").parquet(ledger_path)
     return spark.read.parquet(path).select(*L.LOG_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions import json as J
 from stratus.functions.times import ns_to_date
@@ -39,7 +40,7 @@ def land_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metric_table(table: DataFrame, path: str) -> DataFrame:
     out = table.withColumn("point_date", ns_to_date(F.col("time_unix_nano")))
     out.sortWithinPartitions("point_date").write.mode("overwrite").partitionBy("point_date").parquet(path)
-    schema = M.METRIC_SCHEMA.add("point_date", "date")
+    schema = T.StructType([*M.METRIC_SCHEMA.fields, T.StructField("point_date", T.DateType())])
     return table.sparkSession.read.schema(schema).parquet(path).select(*M.METRIC_COLUMNS)
 
 

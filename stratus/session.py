@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES_CONF = "stratus.tables.dir"
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 #: Key lists up to this many rows (4 MB of long keys) are sent to every task; longer ones are shuffled.
 BROADCAST_KEYS = 500_000
@@ -19,8 +20,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Only a local session without one gets a fresh folder of its own; on a cluster the setting
     must name shared storage, since executors may be lost at any time.
+
+    Every job passes here first, so this also lets JSON objects repeat a key, as landed
+    documents do; Spark's default is to refuse such documents.
     """
     sc = spark.sparkContext
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)

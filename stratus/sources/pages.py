@@ -27,7 +27,7 @@ KINDS = ["entries", "timeSeries", "alerts", "alertPolicies"]
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``doc`` (NULL for a body that is not JSON), ``items`` (the array under the page's
     kind) and ``next_page_token`` (NULL when absent or empty)."""
-    doc = F.try_parse_json(c("body"))
+    doc = J.parse_document(c("body"))
     items: Column = F.lit(None).cast("array<variant>")
     for k in reversed(KINDS):
         items = F.when(c("kind") == k, F.when(J.is_array(c("doc"), k),

@@ -94,7 +94,7 @@ def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
         target = f"{output}/batch_id={batch_id}"
         rows.write.mode("overwrite").partitionBy("event_date").parquet(target)
         if error_counts:
-            error_windows(spark.read.parquet(target)).write.mode("overwrite").parquet(
+            error_windows(spark.read.schema(rows.schema).parquet(target)).write.mode("overwrite").parquet(
                 f"{error_counts}/batch_id={batch_id}")
 
     run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

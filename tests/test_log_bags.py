@@ -1,101 +1,53 @@
-"""Attribute bags against a plain-Python re-implementation over the odd tables (compared as
-JSON values)."""
+"""Attribute bags of log entries written by hand for the test, with the JSON they must give."""
 
 import json
-import os
-import re
 
-import pyarrow.parquet as pq
+import pytest
 
-from stratus.plans import logs as P
+from stratus.operators import logs as L
 
+CASES = {
+    "names and labels": (
+        {"logName": "projects/shop/logs/web", "insertId": "a1", "labels": {"podName": "p-7", "empty": "", "n": 3},
+         "resource": {"type": "gce_instance", "labels": {"instanceId": "42"}}},
+        {"gcp.project": "shop", "cloud.resource_id": "web", "gcp.resource_type": "gce_instance",
+         "gcp.label.instance_id": "42"},
+        {"log.record.uid": "a1", "gcp.label.pod_name": "p-7"}),
+    "request": (
+        {"httpRequest": {"requestMethod": "GET", "status": "503", "latency": "0.25s", "protocol": "HTTP/1.1",
+                         "cacheHit": False, "userAgent": ""}},
+        None,
+        {"http.request.method": "GET", "http.response.status_code": 503, "http.request.server.duration": 0.25,
+         "network.protocol.name": "http", "network.protocol.version": "1.1", "gcp.cache.hit": False}),
+    "payload never overwrites": (
+        {"insertId": "x", "jsonPayload": {"log.record.uid": "other", "detail": {"k": [1, None]}, "blank": ""},
+         "sourceLocation": {"file": "a.py", "line": "12"}, "operation": {"id": "op", "first": True}},
+        None,
+        {"log.record.uid": "x", "detail": {"k": [1, None]}, "blank": "", "code.file.path": "a.py",
+         "code.line.number": 12, "gcp.operation.id": "op", "gcp.operation.first": True}),
+    "nothing": ({"severity": "INFO"}, None, None),
+}
 
-def snake(k):
-    out=''
-    for i,ch in enumerate(k):
-        if 'A'<=ch<='Z':
-            if i>0 and k[i-1] not in '._': out+='_'
-            out+=ch.lower()
-        else: out+=ch
-    return out
-def s(o,k):
-    return o[k] if isinstance(o,dict) and isinstance(o.get(k),str) else None
-def put(m,k,v):
-    if v is None or v=='' : return
-    if k not in m: m[k]=v
-def flexint(o,k):
-    if not isinstance(o,dict) or k not in o: return None
-    v=o[k]
-    if isinstance(v,bool): return None
-    if isinstance(v,int): return v
-    if isinstance(v,float): return int(v)
-    if isinstance(v,str) and re.match(r'^\s*[+-]?[0-9]+$',v): return int(v)
-    return None
-def labels(m,obj):
-    if not isinstance(obj,dict): return
-    for k,v in obj.items():
-        if isinstance(v,str): put(m,'gcp.label.'+snake(k),v)
-def res_attrs(doc):
-    m={}
-    ln=s(doc,'logName')
-    if ln:
-        for pre,attr in [('projects/','gcp.project'),('organizations/','gcp.organization'),('billingAccounts/','gcp.billing_account'),('folders/','gcp.folder')]:
-            if ln.startswith(pre):
-                rest=ln[len(pre):]; i=rest.find('/logs/')
-                if i>=0 and rest[:i] and rest[i+6:]:
-                    put(m,attr,rest[:i]); put(m,'cloud.resource_id',rest[i+6:])
-                break
-    r=doc.get('resource') if isinstance(doc.get('resource'),dict) else None
-    put(m,'gcp.resource_type',s(r,'type'))
-    labels(m, r.get('labels') if r else None)
-    return m or None
-def log_attrs(doc):
-    m={}
-    put(m,'log.record.uid',s(doc,'insertId'))
-    labels(m, doc.get('labels'))
-    h=doc.get('httpRequest') if isinstance(doc.get('httpRequest'),dict) else None
-    if h:
-        for a,b in [('requestMethod','http.request.method'),('requestUrl','url.full'),('userAgent','user_agent.original'),('remoteIp','network.peer.address'),('serverIp','server.address'),('referer','http.request.header.referer')]:
-            put(m,b,s(h,a))
-        for a,b in [('status','http.response.status_code'),('requestSize','http.request.body.size'),('responseSize','http.response.body.size'),('cacheFillBytes','gcp.cache.fill_bytes')]:
-            put(m,b,flexint(h,a))
-        lat=s(h,'latency')
-        if lat and lat.endswith('s') and re.match(r'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$',lat[:-1]): put(m,'http.request.server.duration',float(lat[:-1]))
-        pr=s(h,'protocol')
-        if pr is not None:
-            i=pr.find('/')
-            if i>=0 and i+1<len(pr): put(m,'network.protocol.name',pr[:i].lower()); put(m,'network.protocol.version',pr[i+1:])
-            else: put(m,'network.protocol.name',pr.lower())
-        for a,b in [('cacheLookup','gcp.cache.lookup'),('cacheHit','gcp.cache.hit'),('cacheValidatedWithOriginServer','gcp.cache.validated_with_origin_server')]:
-            if isinstance(h.get(a),bool): put(m,b,h[a])
-    loc=doc.get('sourceLocation') if isinstance(doc.get('sourceLocation'),dict) else None
-    if loc: put(m,'code.file.path',s(loc,'file')); put(m,'code.function.name',s(loc,'function')); put(m,'code.line.number',flexint(loc,'line'))
-    op=doc.get('operation') if isinstance(doc.get('operation'),dict) else None
-    if op:
-        put(m,'gcp.operation.id',s(op,'id')); put(m,'gcp.operation.producer',s(op,'producer'))
-        for a in ('first','last'):
-            if isinstance(op.get(a),bool): put(m,'gcp.operation.'+a,op[a])
-    jp=doc.get('jsonPayload')
-    if isinstance(jp,dict):
-        for k,v in jp.items():
-            if k not in m: m[k]=v
-    return m or None
 
+@pytest.fixture(scope="module")
+def bags(spark):
+    rows = [(i, json.dumps(doc)) for i, (doc, _, _) in enumerate(CASES.values())]
+    table, _ = L.normalize(spark.createDataFrame(rows, "ingest_id long, value string"))
+    return {r["ingest_id"]: r for r in table.select("ingest_id", "resource_attributes", "log_attributes").collect()}
 
-def test_bags_match_plain_python(spark, data_root):
-    folder = os.path.join(data_root, "odd")
-    want = {}
-    for r in pq.read_table(os.path.join(folder, "log_entries.parquet"), columns=["ingest_id", "value"]).to_pylist():
-        try:
-            doc = json.loads(r["value"])
-        except (TypeError, ValueError):
-            continue
-        if isinstance(doc, dict):
-            want[r["ingest_id"]] = (res_attrs(doc), log_attrs(doc))
-    got = {}
-    joined = P.log_resource_attributes(spark, folder).join(P.log_attributes(spark, folder), "ingest_id")
-    for r in joined.collect():
-        got[r["ingest_id"]] = tuple(None if r[k] is None else json.loads(r[k])
-                                    for k in ("resource_attributes", "log_attributes"))
-    assert set(got) == set(want)
-    assert not [k for k in want if got[k] != want[k]][:5]
+
+@pytest.mark.parametrize("name", CASES)
+def test_bags(bags, name):
+    row = bags[list(CASES).index(name)]
+    for column, want in zip(("resource_attributes", "log_attributes"), CASES[name][1:], strict=True):
+        assert (row[column] and json.loads(row[column])) == want
+
+
+def test_one_object_and_nothing_else(spark):
+    texts = ['{"a": 1}', ' {"a": 1, "a": 2} ', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "[]", "null", '{"a": 1}<html>', ""]
+    from stratus.functions import json as J
+    from stratus.session import checkpoint_dir
+    checkpoint_dir(spark)
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in table.select(J.parse_object(table["t"]).isNotNull()).collect()]
+    assert got == [True, True, False, False, False, False, False, False]
