@@ -211,7 +211,7 @@ def learned(df: DataFrame, id: str = "doc_id", text: str = "text", rows: int = F
     """Fit the field on at most ``rows`` texts that hold a digit."""
     sample = (df.where(c_text(text).rlike("[0-9]")).select(F.col(text).alias("text"), F.xxhash64(id).alias("order"))
               .orderBy("order").limit(rows).select("text"))
-    return fit_field([r[0] for r in sample.toLocalIterator()])
+    return fit_field([r[0] for r in sample.collect()])
 
 
 def c_text(name: str) -> Column:
