@@ -211,12 +211,12 @@ def _with_meta(rows: DataFrame) -> DataFrame:
 
 
 def merge_day(spark: SparkSession, raw_day: DataFrame, path: str) -> None:
-    """Merge one landing day into the stored table: an entry whose (log name, time, insert
+    """Merge one or more landing days into the stored table: an entry whose (log name, time, insert
     id) is already stored is skipped, and so is an entry without an insert id or time whose
     landing number is stored, so merging a day twice changes nothing.
     The anti-join also matches on event date, so only the touched date partitions of the
     stored table are scanned."""
-    rows = _with_meta(L.normalize(raw_day.select("ingest_id", "value"))[0])
+    rows = _with_meta(L.normalize(raw_day.select("ingest_id", "value"))[0]).checkpoint()
     keyed = F.col("time_unix_nano").isNotNull() & F.col("_insert_id").isNotNull()
     stored = spark.read.parquet(path)
     new, old = rows.where(keyed).alias("new"), stored.where(keyed).alias("old")
@@ -231,8 +231,8 @@ def merge_day(spark: SparkSession, raw_day: DataFrame, path: str) -> None:
 
 
 def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-03-16T00:00:00Z") -> DataFrame:
-    """Build the log table from the landings before ``cutover``, then merge each later
-    landing day in order. A ledger records the merged days with their number of landed rows,
+    """Build the log table from the landings before ``cutover``, then merge the later
+    landing days in one pass. A ledger records the merged days with their number of landed rows,
     so a day is merged again only when more rows have landed for it."""
     import hashlib
     from stratus.functions.times import instant_ns
@@ -250,11 +250,10 @@ def upsert_logs_table(spark: SparkSession, data_dir: str, cutover: str = "2026-0
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("ingested_at")) / F.lit(86_400_000_000)).cast("int"))
     later = raw.where(F.col("ingested_at") >= cut).withColumn("_day", utc_day.cast("string"))
     days = sorted((r["_day"], r["count"]) for r in later.groupBy("_day").count().collect())
-    for d, landed in days:
-        if done.get(d) == landed:
-            continue
-        merge_day(spark, later.where(F.col("_day") == d), path)
-        spark.createDataFrame([(d, landed)], "day string, landed long").write.mode("append").parquet(ledger_path)
+    due = [(d, landed) for d, landed in days if done.get(d) != landed]
+    if due:
+        merge_day(spark, later.where(F.col("_day").isin([d for d, _ in due])), path)
+        spark.createDataFrame(due, "day string, landed long").write.mode("append").parquet(ledger_path)
     return spark.read.parquet(path).select(*L.LOG_COLUMNS)
 
 
