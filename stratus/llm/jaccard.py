@@ -8,9 +8,10 @@ passage copied all over, a large group of near copies) would bring together too
 whose prefix has many of these deal all their shingles into classes by hash and index one
 combination per class: more classes than two similar texts can differ in, so that one agrees.
 
-In the combination index every text is first compared with one text per entry. Only where texts
-of one entry are still in different groups after that are they compared with each other, so large
-groups of copies cost about one comparison per text while no link between groups is lost.
+In the combination index every text is first compared with one text per entry. Where texts of one
+entry are still in different groups after that, those are compared with each other whose frequent
+and shared rare shingles are enough for the similarity. So large groups of copies cost a few
+comparisons per text while no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
@@ -28,7 +29,7 @@ from stratus.session import joined, matching, stored
 
 c = F.col
 
-#: Shingles that more prefixes hold than this are indexed in combinations.
+#: Shingles that more texts hold than this count as frequent; these are indexed in combinations.
 RARE = 16
 
 
@@ -143,27 +144,93 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (m + n - shared)).select("a", "b"))
 
 
+def of_several(members: DataFrame) -> DataFrame:
+    """The ``members`` of index entries whose members are in several groups."""
+    several = (members.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("entry"))
+    return members.join(several, "entry")
+
+
+def placed(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """Index members with their group, of entries with several groups."""
+    return of_several(index.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+                      .drop("component"))
+
+
+def rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(shingle, node) of the stored ``nodes``, for shingles that at most RARE of them have."""
+    postings = matching(sets, nodes, "node").select(F.explode("shingles").alias("shingle"), "node")
+    frequent = stored(postings.groupBy("shingle").agg(F.count("*").alias("n")).where(c("n") > RARE).select("shingle"))
+    return stored(matching(postings, frequent, "shingle", "left_anti").distinct())
+
+
+def can_reach(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared``."""
+    return (100 + percent) * shared >= percent * sizes
+
+
+def with_central(members: DataFrame) -> DataFrame:
+    """(a, b): every member of an entry with the one that has the largest share of frequent
+    shingles, unless both are in one group already."""
+    central = members.groupBy("entry").agg(F.max(F.struct(c("common") / c("size"), "node", "group")).alias("top"))
+    return (members.join(central, "entry").where(c("group") != c("top.group"))
+            .select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct())
+
+
+def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """(a, b) in different groups that may be similar, given how many frequent shingles each has.
+
+    Two sets share at most the smaller number of frequent shingles and the rare ones that they
+    have in common. Pairs with rare ones in common are found by these; for all others, the
+    frequent ones must suffice. Copies that were each edited elsewhere seldom pass.
+    """
+    x, y = c("x.size"), c("y.size")
+    common = F.least("x.common", "y.common")
+    apart = (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
+
+    nodes = stored(members.select("node", "size", "common", "group").distinct())
+    held = rare.join(nodes, "node")
+    met = (held.alias("x").join(held.alias("y"), (c("x.shingle") == c("y.shingle")) & apart)
+           .groupBy(c("x.node").alias("a"), c("y.node").alias("b"))
+           .agg(F.count("*").alias("met"), F.first(common).alias("common"), F.first(x + y).alias("sizes"))
+           .where(can_reach(c("met") + c("common"), c("sizes"), percent)).select("a", "b"))
+
+    # The most similar partner possible is the smallest one of the entry.
+    smallest = members.groupBy("entry").agg(F.min("size").alias("smallest"))
+    able = of_several(members.join(smallest, "entry")
+                      .where(can_reach(c("common"), c("size") + c("smallest"), percent)).drop("smallest"))
+    able = stored(able)
+    alike = (able.alias("x").join(able.alias("y"), (c("x.entry") == c("y.entry")) & apart
+                                  & can_reach(common, x + y, percent))
+             .select(c("x.node").alias("a"), c("y.node").alias("b")))
+    return alike.unionByName(met).distinct()
+
+
 def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the stored sets that similar pairs link.
 
-    The stored ``pairs`` are compared first. Members of one entry of the stored ``index``
-    (entry, node, size) that are still apart are then compared with each other, so every
-    similar pair of an entry ends in one component.
+    The stored ``pairs`` are compared first. Where members of one entry of the stored ``index``
+    (entry, node, size) are still apart, they are compared with the entry's most central one, and
+    then with each other as far as they can be similar at all. So every similar pair of an entry
+    ends in one component.
     """
-    links = stored(similar_pairs(pairs, sets, percent))
-    groups = stored(link_components(links))
-    placed = (index.join(groups, "node", "left")
-              .select("entry", "node", "size", F.coalesce("component", "node").alias("group")))
-    apart = placed.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    mixed = stored(placed.join(apart.select("entry"), "entry"))
-    x, y = mixed.alias("x"), mixed.alias("y")
-    rest = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
-                   & (100 * c("x.size") >= percent * c("y.size")) & (100 * c("y.size") >= percent * c("x.size")))
-            .select(c("x.node").alias("a"), c("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(similar_pairs(rest, sets, percent))
-    if more.isEmpty():
+    def linked(more: DataFrame) -> DataFrame:
+        links = stored(similar_pairs(more, sets, percent))
+        if links.isEmpty():
+            return groups
+        return stored(link_components(links.unionByName(groups.select(c("node").alias("a"), c("component").alias("b")))))
+
+    groups = stored(link_components(stored(similar_pairs(pairs, sets, percent))))
+    mixed = stored(placed(index, groups))
+    if mixed.isEmpty():
         return groups
-    return stored(link_components(more.unionByName(groups.select(c("node").alias("a"), c("component").alias("b")))))
+    rare = rare_shingles(stored(mixed.select("node").distinct()), sets)
+    counts = stored(rare.groupBy("node").agg(F.count("*").alias("own")))
+    mixed = stored(joined(mixed, counts, "node", "left")
+                   .withColumn("common", c("size") - F.coalesce("own", F.lit(0))).drop("own"))
+    groups = linked(stored(with_central(mixed)))
+    mixed = stored(placed(mixed.drop("group"), groups))
+    return linked(stored(remaining_pairs(mixed, rare, percent)))
 
 
 def with_first(index: DataFrame) -> DataFrame:

@@ -63,6 +63,16 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, rare):
             for _ in range(r.randrange(0, 1 + len(base) // 40)):
                 copy[r.randrange(len(copy))] = f"e{r.random()}"
             rows.append(" ".join(copy))
+    base = words(150, 99)
+    for branch in range(30):  # branches too far from each other and from their origin, with near copies each
+        start = list(base)
+        for _ in range(r.randrange(1, 9)):
+            start[r.randrange(150)] = f"b{branch}.{r.randrange(9)}"
+        for _ in range(4):
+            copy = list(start)
+            for _ in range(r.randrange(4)):
+                copy[r.randrange(150)] = f"e{r.randrange(99)}"
+            rows.append(" ".join(copy))
     sets, root = [shingles(t, 4) for t in rows], list(range(len(rows)))
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
