@@ -127,6 +127,16 @@ def string_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def as_written(m: Column, text: Column, renames: str) -> Column:
+    """Entries of a ``map<string,variant>`` in the order in which the JSON object ``text`` first
+    names them. Variants sort their keys; the written order only matters where keys can become
+    equal, so the text is read again only if a key matches the pattern ``renames``."""
+    names = F.array_distinct(F.json_object_keys(text))
+    written = F.transform(names, lambda k: F.struct(k.alias("key"), F.try_element_at(m, k).alias("value")))
+    return F.when(F.exists(F.map_keys(m), lambda k: k.rlike(renames)),
+                  F.coalesce(written, F.map_entries(m))).otherwise(F.map_entries(m))
+
+
 def entries(*pairs: tuple[str, Column]) -> Column:
     """A ``map<string,variant>`` of fixed keys; NULL values are dropped later by :func:`bag`."""
     args = []

@@ -105,6 +105,7 @@ def extract_fields(df: DataFrame, doc: str = "doc") -> DataFrame:
     d = F.col(doc)
     return df.select(
         "*",
+        (F.col("value") if "value" in df.columns else F.to_json(d)).alias("_source"),
         J.get_str(d, "timestamp").alias("_ts"),
         J.get_str(d, "receiveTimestamp").alias("_rts"),
         J.get_str(d, "severity").alias("_sev"),
@@ -215,10 +216,12 @@ def body() -> Column:
     return F.nullif(F.coalesce(c("_text"), from_json_payload, from_proto), F.lit(""))
 
 
-def label_entries(labels: Column) -> Column:
-    """String labels of an object as ``gcp.label.<snake key>`` entries, first key winning."""
+def label_entries(labels: Column, place: str) -> Column:
+    """String labels of an object as ``gcp.label.<snake key>`` entries; of keys that become equal,
+    the one written first wins. ``place`` is the object's JSON path in the entry."""
     m = F.coalesce(J.string_map(labels), F.create_map().cast("map<string,variant>"))
-    typed = F.filter(F.map_entries(m), lambda e: F.schema_of_variant(e["value"]) == "STRING")
+    found = J.as_written(m, F.get_json_object("_source", place), "[A-Z]")
+    typed = F.filter(found, lambda e: F.schema_of_variant(e["value"]) == "STRING")
     renamed = F.transform(
         typed,
         lambda e: F.struct(
@@ -249,7 +252,7 @@ def resource_attributes() -> Column:
         F.create_map(parent_key, pid.cast("variant"), F.lit("cloud.resource_id"), log.cast("variant")),
     )
     rtype = J.entries(("gcp.resource_type", c("_res_type")))
-    labels = label_entries(c("_res_labels"))
+    labels = label_entries(c("_res_labels"), "$.resource.labels")
     return J.bag(J.clean(head), J.clean(rtype), labels)
 
 
@@ -293,7 +296,7 @@ def log_attributes() -> Column:
     writer of a key wins."""
     http = http_fields()
     uid = J.entries(("log.record.uid", c("_insert_id")))
-    labels = label_entries(c("_labels"))
+    labels = label_entries(c("_labels"), "$.labels")
     http_map = J.entries(*[(attr, http[name]) for attr, name in HTTP_ATTRIBUTE_ORDER])
     loc = c("_loc")
     code = J.entries(

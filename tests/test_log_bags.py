@@ -25,6 +25,10 @@ CASES = {
         None,
         {"log.record.uid": "x", "detail": {"k": [1, None]}, "blank": "", "code.file.path": "a.py",
          "code.line.number": 12, "gcp.operation.id": "op", "gcp.operation.first": True}),
+    "first written label wins": (
+        {"labels": {"pod_name": "first", "podName": "second"},
+         "resource": {"labels": {"instance_i_d": "first", "instanceID": "second"}}},
+        {"gcp.label.instance_i_d": "first"}, {"gcp.label.pod_name": "first"}),
     "nothing": ({"severity": "INFO"}, None, None),
 }
 
