@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from stratus.session import checkpoint_dir
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,7 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.conf.set("stratus.tables.dir", scratch + "/tables")
+    checkpoint_dir(session)  # as every job does first
     yield session
 
 

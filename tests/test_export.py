@@ -21,6 +21,17 @@ def test_json_object_check(spark):
     assert got == [ok for _, ok in cases]
 
 
+def test_metric_labels_keep_written_order(spark):
+    text = '{"zone": "z", "gcp.label.host": "first", "Host": "second", "count": 3, "none": null}'
+    row = spark.createDataFrame([(text,)], "m_metric_attributes string").select(
+        "*", *[F.lit(None).cast("string").alias(n) for n in
+               ("m_service_name", "m_service_namespace", "m_service_instance_id")],
+        B.J.parse_object(F.col("m_metric_attributes")).alias("_ma"))
+    found = row.select(XM.label_entries()).first()[0]
+    assert [(e["key"], e["value"]) for e in found] == [
+        ("zone", "z"), ("host", "first"), ("host", "second"), ("count", "3")]
+
+
 def test_export_severity(spark):
     cases = [(" warn ", None, "WARNING"), ("trace", 17, "DEBUG"), ("notice", None, "NOTICE"),
              ("VERBOSE", 10, "INFO"), (None, 21, "CRITICAL"), ("", 23, "EMERGENCY"), (None, 99, "DEFAULT"),
