@@ -133,15 +133,17 @@ def _combined(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) among ``pairs`` whose sets reach the similarity, computed exactly."""
+    """The (a, b) among ``pairs`` whose sets reach the similarity, computed exactly. Only the sets
+    of pairs with sizes that allow it are moved: one to where the other is, once per pair."""
     m, n = c("m"), c("n")
     sizes = sets.select("node", "size")
-    near = (pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
-            .where(100 * F.least(m, n) >= percent * F.greatest(m, n)))
+    near = stored(pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
+                  .where(100 * F.least(m, n) >= percent * F.greatest(m, n)))
     shared = F.size(F.array_intersect("left", "right"))
-    return (near.join(sets.select(c("node").alias("a"), c("shingles").alias("left")), "a")
-            .join(sets.select(c("node").alias("b"), c("shingles").alias("right")), "b")
-            .where(100 * shared >= percent * (m + n - shared)).select("a", "b"))
+    left = joined(sets.select(c("node").alias("a"), c("shingles").alias("left")), near, "a")
+    right = matching(sets.select(c("node").alias("b"), c("shingles").alias("right")),
+                     stored(near.select("b").distinct()), "b")
+    return left.join(right, "b").where(100 * shared >= percent * (m + n - shared)).select("a", "b")
 
 
 def of_several(members: DataFrame) -> DataFrame:
