@@ -208,13 +208,20 @@ def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFr
     return alike.unionByName(met).distinct()
 
 
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose two nodes are in different groups."""
+    x, y = groups.toDF("a", "x"), groups.toDF("b", "y")
+    return (pairs.join(x, "a", "left").join(y, "b", "left")
+            .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+
+
 def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the stored sets that similar pairs link.
 
-    The stored ``pairs`` are compared first. Where members of one entry of the stored ``index``
-    (entry, node, size) are still apart, they are compared with the entry's most central one, and
-    then with each other as far as they can be similar at all. So every similar pair of an entry
-    ends in one component.
+    Of the stored ``pairs`` one per node is compared first, then those that are still apart. Where
+    members of one entry of the stored ``index`` (entry, node, size) are apart after that, they are
+    compared with the entry's most central one, and then with each other as far as they can be
+    similar at all. So every similar pair of an entry ends in one component.
     """
     def linked(more: DataFrame) -> DataFrame:
         links = stored(similar_pairs(more, sets, percent))
@@ -222,7 +229,9 @@ def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
             return groups
         return stored(link_components(links.unionByName(groups.select(c("node").alias("a"), c("component").alias("b")))))
 
-    groups = stored(link_components(stored(similar_pairs(pairs, sets, percent))))
+    leading = stored(pairs.groupBy("a").agg(F.min("b").alias("b")))
+    groups = stored(link_components(stored(similar_pairs(leading, sets, percent))))
+    groups = linked(stored(apart(pairs.subtract(leading), groups)))
     mixed = stored(placed(index, groups))
     if mixed.isEmpty():
         return groups
@@ -230,9 +239,10 @@ def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
     counts = stored(rare.groupBy("node").agg(F.count("*").alias("own")))
     mixed = stored(joined(mixed, counts, "node", "left")
                    .withColumn("common", c("size") - F.coalesce("own", F.lit(0))).drop("own"))
-    groups = linked(stored(with_central(mixed)))
+    central = stored(with_central(mixed).subtract(pairs))
+    groups = linked(central)
     mixed = stored(placed(mixed.drop("group"), groups))
-    return linked(stored(remaining_pairs(mixed, rare, percent)))
+    return linked(stored(remaining_pairs(mixed, rare, percent).subtract(pairs.unionByName(central))))
 
 
 def with_first(index: DataFrame) -> DataFrame:
