@@ -8,6 +8,8 @@ exchange.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -408,23 +410,31 @@ def dedupe(entries: DataFrame, carry: list[str], key: str = "ingest_id",
     return out
 
 
-def normalize(raw: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def normalize(raw: DataFrame, columns: list[str] | None = None,
+              within: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Landed rows ``(ingest_id, value)`` to (log rows with ``ingest_id``, ``log_name`` and
     ``insert_id``, quarantine). Whole copies count once and repeats are dropped.
 
     ``columns`` limits the log columns computed (the event time is always kept, as it is
     part of the repeat key); a report that needs only a severity never builds attribute
-    bags for every entry."""
+    bags for every entry. ``within`` selects rows by log name and event time before repeats
+    are dropped: repeats share both, so only selected rows are shuffled."""
     parsed, bad = split_objects(spread(raw.select("ingest_id", "value"), "ingest_id"))
     bad = bad.distinct()
     wanted = set(columns or LOG_COLUMNS) | {"time_unix_nano"}
+    if within is not None:
+        # a row number that the filter reads keeps the optimizer from parsing once more below the exchange
+        parsed = parsed.withColumn("_row", F.monotonically_increasing_id())
     mapped = [col for name, col in zip(LOG_COLUMNS, log_columns()) if name in wanted]
     wide = extract_fields(parsed).select(
         "ingest_id",
         "_object",
         c("_log_name").alias("log_name"),
         c("_insert_id").alias("insert_id"),
+        *(["_row"] if within is not None else []),
         *mapped,
     )
+    if within is not None:
+        wide = within(wide).where(c("_row") >= 0).drop("_row")
     kept = dedupe(wide, carry=wide.columns)
     return kept.where(c("_object")).drop("_object"), bad

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +39,11 @@ def per_landing(parsed: DataFrame, *cols, keep=None) -> DataFrame:
     return one.where(F.col("v._keep")).select("ingest_id", "v.*").drop("_keep")
 
 
-def log_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def log_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+             within: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The land_logs rows (before writing) with ``ingest_id``, ``log_name``, ``insert_id``;
-    ``columns`` limits the log columns computed."""
-    rows, _ = L.normalize(landed_entries(spark, data_dir), columns)
+    ``columns`` limits the log columns computed, ``within`` the log names and event times."""
+    rows, _ = L.normalize(landed_entries(spark, data_dir), columns, within)
     return rows
 
 
@@ -76,9 +79,8 @@ def read_logs(spark: SparkSession, data_dir: str, project: str = PROJECT, start_
     filters.check_cap(order_by, max_rows)
     filters.window_bounds(start_time, end_time, now)
     names = resource_names or [f"projects/{project}"]
-    rows = log_rows(spark, data_dir)
-    rows = filters.resource_scope(rows, names)
-    rows = filters.time_window(rows, start_time, end_time, now)
+    rows = log_rows(spark, data_dir, within=lambda entries: filters.time_window(
+        filters.resource_scope(entries, names), start_time, end_time, now))
     return filters.top_rows(rows, order_by, max_rows).select(*L.LOG_COLUMNS)
 
 
@@ -156,8 +158,8 @@ def newest_logs(spark: SparkSession, data_dir: str, max_rows: int = 500,
 def time_window(spark: SparkSession, data_dir: str, start_time: str = "-36h",
                 end_time: str = "now", now: str = NOW) -> DataFrame:
     filters.window_bounds(start_time, end_time, now)
-    rows = filters.time_window(log_rows(spark, data_dir, ["severity_text", "service_name", "body"]),
-                               start_time, end_time, now)
+    rows = log_rows(spark, data_dir, ["severity_text", "service_name", "body"],
+                    lambda entries: filters.time_window(entries, start_time, end_time, now))
     return rows.select("time_unix_nano", "severity_text", "service_name", "body")
 
 
@@ -167,7 +169,7 @@ def resource_scope(spark: SparkSession, data_dir: str,
         "folders/772014553610", "organizations/5531908842"]
     if not names:
         names = [f"projects/{project}"]
-    rows = filters.resource_scope(log_rows(spark, data_dir, ["body"]), names)
+    rows = log_rows(spark, data_dir, ["body"], lambda entries: filters.resource_scope(entries, names))
     return rows.select("parent", "log_id", "time_unix_nano", "body")
 
 
@@ -184,8 +186,8 @@ def warning_logs_newest(spark: SparkSession, data_dir: str, project: str = PROJE
     """The opening query: the newest entries of one project at WARNING or above."""
     filters.window_bounds(start_time, "now", now)
     cols = ["severity_text", "severity_number", "service_name", "body", "log_attributes"]
-    rows = filters.resource_scope(log_rows(spark, data_dir, cols), [f"projects/{project}"])
-    rows = filters.time_window(rows, start_time, "now", now)
+    rows = log_rows(spark, data_dir, cols, lambda entries: filters.time_window(
+        filters.resource_scope(entries, [f"projects/{project}"]), start_time, "now", now))
     rows = rows.where(filters.severity_filter("WARNING"))
     tiebreak = [uid_col().asc_nulls_last(), F.col("body").asc_nulls_last()]
     return filters.top_rows(rows, "timestamp desc", max_rows, tiebreak).select(

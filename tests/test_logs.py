@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 
+from stratus.operators import filters
 from stratus.operators import logs as L
 from stratus.plans import logs as P
 
@@ -213,3 +214,20 @@ def test_land_logs_written_by_date(spark, small_dir):
     df = P.land_logs(spark, small_dir)
     assert df.columns == L.LOG_COLUMNS
     assert df.count() == P.log_rows(spark, small_dir).count()
+
+
+def test_selection_comes_before_repeats_are_dropped(spark):
+    entry = ('{"logName": "projects/%s/logs/app", "insertId": "%s", "timestamp": "2026-03-0%dT00:00:00Z", '
+             '"textPayload": "x"}')
+    raw = spark.createDataFrame([(1, entry % ("a", "one", 3)), (2, entry % ("a", "one", 3)), (3, entry % ("b", "one", 3)),
+                                 (4, entry % ("a", "two", 5)), (5, "[]")], "ingest_id long, value string")
+
+    def within(rows):
+        return filters.time_window(filters.resource_scope(rows, ["projects/a"]), None, "2026-03-04T00:00:00Z",
+                                   "2026-03-29T00:00:00Z")
+
+    rows, _ = L.normalize(raw, ["body"], within)
+    late = within(L.normalize(raw, ["body"])[0])
+    assert [r.ingest_id for r in rows.collect()] == [r.ingest_id for r in late.collect()] == [1]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("StartsWith(")
