@@ -1,10 +1,9 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
+"""Passages that repeat across documents, found by MinHash of word windows and extended to their full length.
 
-Copied passages seldom begin or end at a line break, so paragraphs are cut by content: one begins
-at the smallest word hash of any 30 words in a row, and takes 20 words from there. Any copied
-passage of 50 words or more therefore holds a paragraph that begins at the same word in every
-copy. Paragraphs whose MinHash bands collide are joined, verified by exact Jaccard similarity of
-their word shingles and clustered by connected components. A cluster's first occurrence stays.
+Copied passages seldom begin or end at a line break, so texts are sampled by content: of every 17
+runs of eight words in a row, the one with the smallest hash is a piece. Documents that share 24
+words in a row therefore share a piece. A shared piece only proposes two documents. Their texts are
+then compared word by word, and each passage that they have in common is reported whole.
 """
 
 from __future__ import annotations
@@ -17,127 +16,153 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.llm.jaccard import grouped, set_column, text_mark, with_first
+from stratus.operators.graph import link_components
 from stratus.session import joined, matching, stored
 
 c = F.col
 
-PARAGRAPH_WORDS = 20
-ANCHOR_WINDOW = 30
-
-
-def tuned_bands(percent: int, recall: float = 0.99, strangers: float = 0.2) -> tuple[int, int]:
-    """(bands, rows): the fewest bands that find a pair of the asked similarity with probability
-    ``recall``, with rows enough to make most pairs of similarity ``strangers`` / 3 collide in none."""
-    similarity = percent / 100
-    for rows in range(1, 20):
-        bands = int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
-        if 1 - (1 - (strangers / 3) ** rows) ** bands <= 0.2:
-            return bands, rows
-    raise ValueError(f"no bands for a similarity of {similarity}")
-
-
-def paragraph_starts(words: hashing.Words) -> np.ndarray:
-    """First word of every paragraph: the smallest hash among ANCHOR_WINDOW words in a row, of
-    which the last is the rightmost that still has a whole paragraph after it. A text too short
-    for that is one paragraph."""
-    first, last = words.bounds[:-1], words.bounds[1:]
-    own = np.repeat(np.arange(len(first)), last - first)
-    n = len(own)
-    room = last[own] - np.arange(n) >= PARAGRAPH_WORDS
-    # a word's hash is taken with the next one's, so that frequent words do not decide alone
-    value = hashing.mix(words.hashes + np.append(words.hashes[1:], np.uint64(0)) * np.uint64(3)) | np.uint64(1)
-    value = np.where(room, value, np.uint64(2**64 - 1))
-    lowest, at, reach = value.copy(), np.arange(n), 1
-    while reach < ANCHOR_WINDOW:  # sliding minimum by doubling, rightmost of equals
-        step = min(reach, ANCHOR_WINDOW - reach)
-        better = np.zeros(n, bool)
-        better[:max(0, n - step)] = lowest[step:] <= lowest[:max(0, n - step)]
-        moved = np.flatnonzero(better)
-        low, where = lowest.copy(), at.copy()
-        low[moved], where[moved] = lowest[moved + step], at[moved + step]
-        lowest, at, reach = low, where, reach + step
-    usable = last[own] - np.arange(n) >= PARAGRAPH_WORDS + ANCHOR_WINDOW - 1
-    chosen = at[usable]
-    short = first[(last > first) & (last - first < PARAGRAPH_WORDS + ANCHOR_WINDOW - 1)]
-    return np.unique(np.concatenate([chosen, short]))
-
-
-def _paragraphs(docs: DataFrame, width: int, bands: int, rows: int, with_sets: bool) -> DataFrame:
-    """(id, start, end, node, size) of every paragraph, in code points, with its band hashes or
-    with its shingles."""
+PIECE_WORDS = 8
+PIECE_WINDOW = 17
+#: Any run of so many words holds a piece; shorter passages are not reported.
+PASSAGE_WORDS = PIECE_WORDS + PIECE_WINDOW - 1
+#: A text that is compared with many others is sent out in copies, each for about so many.
+PARTNERS = 256
+
+
+def piece_places(hashes: np.ndarray) -> np.ndarray:
+    """Places of the smallest of every PIECE_WINDOW hashes in a row."""
+    if len(hashes) <= PIECE_WINDOW:
+        return np.unique(hashes.argmin(keepdims=True)) if len(hashes) else np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WINDOW)
+    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """(id, piece): the hashes of every text's pieces, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = hashing.mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
         for batch in hashing.slices(batches):
             data, at = hashing.flat_bytes(batch.column("text"))
-            words = hashing.words_of(data, at)
-            begin = paragraph_starts(words)
-            if not len(begin):
-                continue
-            owner = np.searchsorted(words.bounds, begin, side="right") - 1
-            end = np.minimum(begin + PARAGRAPH_WORDS, words.bounds[owner + 1])
-            lengths = end - begin
-            stops = np.concatenate([[0], np.cumsum(lengths)])
-            inside = np.repeat(begin - stops[:-1], lengths) + np.arange(stops[-1])
-            piece = hashing.Words(words.hashes[inside], words.starts[inside], words.ends[inside], stops)
-            hashes, bounds = hashing.distinct(hashing.shingles_of(piece, width), len(begin))
-            before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before a byte
-            base = before[at[owner]]
-            columns = [batch.column("id").take(pa.array(owner)), pa.array(before[words.starts[begin]] - base),
-                       pa.array(before[words.ends[end - 1]] - base), pa.array(text_mark(hashes, bounds)),
-                       pa.array(np.diff(bounds))]
-            if with_sets:
-                columns.append(set_column(hashes, bounds))
-            else:
-                least = [np.minimum.reduceat(hashing.mix(hashes ^ seed), bounds[:-1]) for seed in seeds]
-                band = np.stack([hashing.mix(sum((least[b * rows + r] * np.uint64(2 * r + 1) for r in range(rows)),
-                                                 np.uint64(b))) for b in range(bands)], 1).view(np.int64)
-                columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1, dtype=np.int32) * bands),
-                                                        pa.array(band.reshape(-1))))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "end", "node", "size", "more"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, start long, end long, node long, size long, more array<long>")
+            runs = hashing.shingles_of(hashing.words_of(data, at), PIECE_WORDS)
+            chosen = piece_places(runs.hashes)
+            pieces, bounds = hashing.distinct(hashing.Shingles(*(x[chosen] for x in runs)), batch.num_rows)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(pieces.view(np.int64))],
+                                             names=["id", "piece"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, piece long")
+
+
+def common_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """(place in x, place in y, length) of the runs of ``x`` that ``y`` holds, from left to right,
+    each as long as possible. Of equally long ones in ``y``, the next after the run before it."""
+    order = np.argsort(y, kind="stable")
+    low, high = (np.searchsorted(y[order], x, side=side) for side in ("left", "right"))
+    held = np.flatnonzero(high > low)
+    runs, i, after = [], 0, 0
+    while (k := np.searchsorted(held, i)) < len(held):
+        i = int(held[k])
+        at, n = order[low[i]:high[i]], 1
+        while len(at) > 1 and i + n < len(x):
+            longer = at[at + n < len(y)]
+            longer = longer[y[longer + n] == x[i + n]]
+            if not len(longer):
+                break
+            at, n = longer, n + 1
+        j = int(at[min(np.searchsorted(at, after), len(at) - 1)])
+        most = min(len(x) - i, len(y) - j)
+        differ = x[i:i + most] != y[j:j + most]
+        n = int(differ.argmax()) if differ.any() else most
+        runs.append((i, j, n))
+        i, after = i + n, j + n
+    return runs
+
+
+def common_passages(x: np.ndarray, y: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
+    """(start, end) in ``x`` and in ``y``, counted in shingles, of the passages that both texts hold."""
+    return [(i, i + n, j, j + n) for i, j, n in common_runs(x, y) if n + width > PASSAGE_WORDS]
+
+
+def _compared(pairs: DataFrame, width: int) -> DataFrame:
+    """The common passages of every pair of texts, in code points of each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(hashing.slices(batches), "other"):
+            sides = []
+            for column in ("text", "other"):
+                data, at = hashing.flat_bytes(batch.column(column))
+                words = hashing.words_of(data, at)
+                runs = hashing.shingles_of(words, width)
+                before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before a byte
+                sides.append((runs.hashes, np.searchsorted(runs.texts, np.arange(batch.num_rows + 1)), runs.first_words,
+                              before[words.starts], before[words.ends], before[at], words.bounds))
+            rows, places = [], []
+            for row in range(batch.num_rows):
+                x, y = (hashes[bounds[row]:bounds[row + 1]] for hashes, bounds, *_ in sides)
+                for passage in common_passages(x, y, width):
+                    rows.append(row)
+                    for (_, bounds, first, starts, ends, base, words), a, b in zip(sides, passage[::2], passage[1::2],
+                                                                                   strict=True):
+                        last = min(first[bounds[row] + b - 1] + width, words[row + 1]) - 1
+                        places += [starts[first[bounds[row] + a]] - base[row], ends[last] - base[row]]
+            places = np.array(places, np.int64).reshape(-1, 4)
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("first").take(rows), *(pa.array(x) for x in places.T.copy())],
+                names=["id", "first", "start", "end", "first_start", "first_end"])
+
+    kind = pairs.schema["id"].dataType.simpleString()
+    return pairs.mapInArrow(run, f"id {kind}, first {kind}, start long, end long, first_start long, first_end long")
+
+
+def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored ``pairs`` (id, first) with the texts of both."""
+    copies = stored(pairs.groupBy("first").agg(F.floor(F.count("*") / PARTNERS).alias("copies")))
+    dealt = joined(pairs, copies, "first").select("id", "first", F.pmod(F.xxhash64("id"), c("copies") + 1).alias("copy"))
+    sent = (joined(docs.select(c("id").alias("first"), c("text").alias("other")), copies, "first")
+            .select("first", "other", F.explode(F.sequence(F.lit(0).cast("long"), "copies")).alias("copy")))
+    return (matching(docs, stored(pairs.select("id").distinct()), "id")
+            .join(sent.join(dealt, ["first", "copy"]).drop("copy"), "id"))
+
+
+def numbered_runs(places: DataFrame, *keys: str) -> DataFrame:
+    """Add ``run``, equal for places (start, end) of the same ``keys`` that overlap."""
+    order = Window.partitionBy(*keys).orderBy("start", "end")
+    fresh = F.coalesce(c("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return places.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(order)).drop("fresh")
 
 
 def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5,
                       percent: int = 80) -> DataFrame:
-    """Passages that stand in two or more documents, exactly or nearly.
+    """Passages that stand in two or more documents.
 
-    Returns (id, start, end, cluster, removed): the passage's place in code points, the smallest
-    cluster of similar paragraphs in it, and whether it is a further copy to be removed; the
-    occurrence in the smallest id stays. Overlapping paragraphs are one passage. Null ids and
-    texts and texts without words have none. Rows that share an id count as one document. Texts
-    under 49 words are compared by their first 20 words.
+    Returns (id, start, end, cluster, removed): the passage's place in code points, a number that
+    linked passages share, and whether it is a further copy to be removed. Every document is
+    compared with the smallest id that holds one of its pieces, and the passage stays there.
+    Overlapping passages are one. Null ids and texts and texts without words have none. Rows that
+    share an id count as one document.
     """
     docs = df.where(c(id).isNotNull()).select(c(id).alias("id"), c(text).alias("text"))
-    bands, rows = tuned_bands(percent)
-    every = stored(_paragraphs(docs, width, bands, rows, False))
-    entries = every.select(F.explode("more").alias("entry"), "id", "start", "end", "node", "size")
-    again = stored(entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry"))
-    met = stored(joined(entries, again, "entry"))
-
-    index = met.select("entry", "node", "size").distinct()
-    several = index.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    index = stored(index.join(several, "entry"))
-    pairs = stored(with_first(index).distinct())
-    nodes = stored(index.select("node").distinct())
-    homes = stored(joined(met, nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct())
-    sets = (matching(_paragraphs(matching(docs, homes, "id"), width, bands, rows, True), nodes, "node")
-            .select("node", "size", c("more").alias("shingles")).dropDuplicates(["node"]))
-    groups = grouped(index, pairs, stored(sets), percent)
-
-    places = (met.select("id", "start", "end", "node").distinct().join(groups, "node", "left")
-              .select("id", "start", "end", F.coalesce("component", "node").alias("cluster")))
-    shared = (places.groupBy("cluster").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last"))
-              .where(c("first.id") < c("last")))
-    found = (places.join(shared, "cluster")
-             .withColumn("removed", F.struct("id", "start") != c("first")))
-    in_text = Window.partitionBy("id", "removed").orderBy("start", "end")
-    fresh = F.coalesce(c("start") > F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    return (found.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(in_text))
+    pieces = stored(_pieces(docs))
+    firsts = stored(pieces.groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").drop("last"))
+    pairs = stored(joined(pieces, firsts, "piece").where("id != first").select("id", "first").distinct())
+    found = stored(_compared(with_texts(pairs, docs), width))
+
+    def node(owner: str, start: str):
+        return F.xxhash64(owner, start)
+
+    copies = found.select("id", "start", "end", F.lit(True).alias("removed"))
+    kept = found.select(c("first").alias("id"), c("first_start").alias("start"), c("first_end").alias("end"),
+                        F.lit(False).alias("removed"))
+    places = stored(copies.unionByName(kept).groupBy("id", "start", "removed").agg(F.max("end").alias("end")))
+    overlaps = (numbered_runs(places, "id").groupBy("id", "run")
+                .agg(F.min("start").alias("least"), F.collect_set("start").alias("starts"))
+                .select("id", "least", F.explode("starts").alias("start")))
+    links = (found.select(node("id", "start").alias("a"), node("first", "first_start").alias("b"))
+             .unionByName(overlaps.select(node("id", "start").alias("a"), node("id", "least").alias("b"))))
+    groups = link_components(stored(links.distinct()))
+    return (numbered_runs(places, "id", "removed").withColumn("node", node("id", "start")).join(groups, "node")
             .groupBy("id", "removed", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("component").alias("cluster"))
             .select(c("id").alias(id), "start", "end", "cluster", "removed"))
 
 

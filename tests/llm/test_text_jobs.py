@@ -106,6 +106,15 @@ def test_passages_inside_lines_are_found(spark):
     assert all(docs[r["doc_id"]][r["start"]:r["end"]] in " ".join(shared) for r in found)
 
 
+def test_passages_are_reported_whole(spark):
+    long, short = words(400, 1), words(24, 2)
+    docs = [" ".join(words(40 + i, 10 + i) + (long if i < 3 else short) + words(60, 50 + i)) for i in range(6)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {(r["doc_id"], docs[r["doc_id"]][r["start"]:r["end"]], r["removed"])
+             for r in passages.repeated_passages(df).collect()}
+    assert found == {(i, " ".join(long if i < 3 else short), i % 3 > 0) for i in range(6)}
+
+
 def test_patterns_for_personal_data(spark):
     text = "Mail ab@c.de, call +1 (269) 555-3296; host 10.0.0.256 or 10.0.0.1. Card 4111 1111 1111 1111. Again 555-3296."
     field = private.fit_field([text])
