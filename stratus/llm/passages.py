@@ -2,7 +2,8 @@
 
 Copied passages seldom begin or end at a line break, so texts are sampled by content: of every 17
 runs of eight words in a row, the one with the smallest hash is a piece. Documents that share 24
-words in a row therefore share a piece. A shared piece only proposes two documents. Their texts are
+words in a row therefore share a piece. Of short texts every run of eight words is a piece, and the
+smallest one is looked up in all texts. A shared piece only proposes two documents. Their texts are
 then compared word by word, and each passage that they have in common is reported whole.
 """
 
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ c = F.col
 
 PIECE_WORDS = 8
 PIECE_WINDOW = 17
-#: Any run of so many words holds a piece; shorter passages are not reported.
+#: Any run of so many words holds a piece; shorter passages are reported only if they are whole texts.
 PASSAGE_WORDS = PIECE_WORDS + PIECE_WINDOW - 1
+#: Texts with fewer words give all their pieces: one changed word may leave no longer run.
+SHORT_WORDS = 2 * PASSAGE_WORDS + 1
+#: Pieces of short texts are looked up in blocks of about so many; each block is one pass.
+BLOCK_PIECES = 4_000_000
 #: A text that is compared with many others is sent out in copies, each for about so many.
 PARTNERS = 256
 
@@ -37,19 +43,40 @@ def piece_places(hashes: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """(id, piece): the hashes of every text's pieces, each once."""
+def _pieces(docs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """(id, piece, least): the hashes of every text's pieces, each once, or of those runs that are
+    among the sorted ``wanted``. ``least`` marks the smallest one of a text that is too short to share
+    a piece with every text that holds it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             data, at = hashing.flat_bytes(batch.column("text"))
-            runs = hashing.shingles_of(hashing.words_of(data, at), PIECE_WORDS)
-            chosen = piece_places(runs.hashes)
+            words = hashing.words_of(data, at)
+            runs, lengths = hashing.shingles_of(words, PIECE_WORDS), np.diff(words.bounds)
+            if wanted is None:
+                chosen = np.union1d(piece_places(runs.hashes), np.flatnonzero(lengths[runs.texts] < SHORT_WORDS))
+            else:
+                known = wanted.value
+                chosen = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs.hashes), len(known) - 1)] == runs.hashes)
             pieces, bounds = hashing.distinct(hashing.Shingles(*(x[chosen] for x in runs)), batch.num_rows)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(pieces.view(np.int64))],
-                                             names=["id", "piece"])
+            least = np.zeros(len(pieces), bool)
+            least[bounds[:-1][(lengths >= PIECE_WORDS) & (lengths < PASSAGE_WORDS) & (np.diff(bounds) > 0)]] = True
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(pieces.view(np.int64)),
+                                              pa.array(least)], names=["id", "piece", "least"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, piece long")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, piece long, least boolean")
+
+
+def all_pieces(docs: DataFrame) -> DataFrame:
+    """(id, piece) of all texts, with the places where a longer text may hold a whole short one."""
+    pieces = stored(_pieces(docs))
+    short = stored(pieces.where("least").select("piece").distinct())
+    found, blocks = pieces.select("id", "piece"), -(-short.count() // BLOCK_PIECES)
+    for block in range(blocks):
+        part = short.where(F.pmod("piece", F.lit(blocks)) == block).toArrow().column("piece").to_numpy()
+        wanted = docs.sparkSession.sparkContext.broadcast(np.sort(part.view(np.uint64)))
+        found = found.unionByName(stored(_pieces(docs, wanted).select("id", "piece")))
+    return found
 
 
 def common_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
@@ -78,8 +105,13 @@ def common_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
 
 
 def common_passages(x: np.ndarray, y: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
-    """(start, end) in ``x`` and in ``y``, counted in shingles, of the passages that both texts hold."""
-    return [(i, i + n, j, j + n) for i, j, n in common_runs(x, y) if n + width > PASSAGE_WORDS]
+    """(start, end) in ``x`` and in ``y``, counted in shingles, of the passages that both texts hold.
+    A passage has PASSAGE_WORDS words, or PIECE_WORDS if it is all of one text, or is all of both."""
+    def counts(a: int, b: int, p: int, q: int) -> bool:
+        whole = (b - a == len(x)) + (q - p == len(y))
+        return b - a + width > (PASSAGE_WORDS, PIECE_WORDS, 0)[whole]
+
+    return [p for p in ((i, i + n, j, j + n) for i, j, n in common_runs(x, y)) if counts(*p)]
 
 
 def _compared(pairs: DataFrame, width: int) -> DataFrame:
@@ -141,7 +173,7 @@ def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", wid
     share an id count as one document.
     """
     docs = df.where(c(id).isNotNull()).select(c(id).alias("id"), c(text).alias("text"))
-    pieces = stored(_pieces(docs))
+    pieces = all_pieces(docs)
     firsts = stored(pieces.groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first < last").drop("last"))
     pairs = stored(joined(pieces, firsts, "piece").where("id != first").select("id", "first").distinct())

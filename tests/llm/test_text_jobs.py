@@ -115,6 +115,17 @@ def test_passages_are_reported_whole(spark):
     assert found == {(i, " ".join(long if i < 3 else short), i % 3 > 0) for i in range(6)}
 
 
+def test_short_texts_are_compared_whole(spark):
+    short, tiny, base = [words(10 + i, i) for i in range(12)], words(3, 20), words(48, 21)
+    docs = [" ".join(words(90, 30 + i) + x + words(90, 60 + i)) for i, x in enumerate(short)]
+    docs += [" ".join(x) for x in [*short, tiny, tiny, base, ["other", "start", *base[2:]]]]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {(r["doc_id"], docs[r["doc_id"]][r["start"]:r["end"]])
+             for r in passages.repeated_passages(df).collect() if r["removed"]}
+    assert {(12 + i, " ".join(x)) for i, x in enumerate(short)} | {(25, " ".join(tiny))} <= found
+    assert {i for i, _ in found} == {*range(12, 24), 25, 27}
+
+
 def test_patterns_for_personal_data(spark):
     text = "Mail ab@c.de, call +1 (269) 555-3296; host 10.0.0.256 or 10.0.0.1. Card 4111 1111 1111 1111. Again 555-3296."
     field = private.fit_field([text])
