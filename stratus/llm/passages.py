@@ -4,7 +4,8 @@ Copied passages seldom begin or end at a line break, so texts are sampled by con
 runs of eight words in a row, the one with the smallest hash is a piece. Documents that share 24
 words in a row therefore share a piece. Of short texts every run of eight words is a piece, and the
 smallest one is looked up in all texts. A shared piece only proposes two documents. Their texts are
-then compared word by word, and each passage that they have in common is reported whole.
+then compared word by word, and each passage that they have in common is reported whole, with the
+words changed inside it as long as the two copies keep the asked Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -104,18 +105,48 @@ def common_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     return runs
 
 
-def common_passages(x: np.ndarray, y: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
+def linked_runs(runs: list[tuple[int, int, int]], percent: int) -> list[tuple[int, int, int, int, int]]:
+    """(start, end) in both texts, and shared shingles, of runs put together wherever the stretch from
+    one to the other is similar. If any row of runs is similar as a whole, so are two neighbours in
+    it; hence it is enough to try each run with those before it. Runs that stand elsewhere in the
+    other text may lie between."""
+    linked, aside, most = [], [], 0
+    for i, j, n in runs:
+        new, back = (i, i + n, j, j + n, n), 1
+        while back <= len(linked):
+            old = linked[-back]
+            shared = old[4] + new[4]
+            if percent * (new[0] - old[1]) > (100 - percent) * (most + new[4]):
+                break  # too far for the largest one
+            if old[3] <= new[2] and (100 + percent) * shared >= percent * (new[1] - old[0] + new[3] - old[2]):
+                aside += linked[len(linked) - back + 1:]
+                del linked[-back:]
+                new, back = (old[0], new[1], old[2], new[3], shared), 1
+            else:
+                back += 1
+        linked.append(new)
+        most = max(most, new[4])
+    return linked + aside
+
+
+def common_passages(x: np.ndarray, y: np.ndarray, width: int, percent: int) -> list[tuple[int, int, int, int]]:
     """(start, end) in ``x`` and in ``y``, counted in shingles, of the passages that both texts hold.
-    A passage has PASSAGE_WORDS words, or PIECE_WORDS if it is all of one text, or is all of both."""
+    A passage has PASSAGE_WORDS words, or PIECE_WORDS if it is all of one text, or is all of both.
+    Two short texts are one paragraph each, similar as a whole or not."""
     def counts(a: int, b: int, p: int, q: int) -> bool:
         whole = (b - a == len(x)) + (q - p == len(y))
         return b - a + width > (PASSAGE_WORDS, PIECE_WORDS, 0)[whole]
 
-    return [p for p in ((i, i + n, j, j + n) for i, j, n in common_runs(x, y)) if counts(*p)]
+    runs = common_runs(x, y)
+    if max(len(x), len(y)) + width <= SHORT_WORDS:
+        if (100 + percent) * sum(n for *_, n in runs) >= percent * (len(x) + len(y)):
+            return [(0, len(x), 0, len(y))]
+    return [p[:4] for p in linked_runs(runs, percent) if counts(*p[:4])]
 
 
-def _compared(pairs: DataFrame, width: int) -> DataFrame:
-    """The common passages of every pair of texts, in code points of each."""
+def _compared(pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The common passages of every pair of texts, in code points of each, with the hashes of the
+    words ``before`` and ``after`` it in the text of ``id`` (null at the text's ends)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(hashing.slices(batches), "other"):
             sides = []
@@ -126,23 +157,31 @@ def _compared(pairs: DataFrame, width: int) -> DataFrame:
                 before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before a byte
                 sides.append((runs.hashes, np.searchsorted(runs.texts, np.arange(batch.num_rows + 1)), runs.first_words,
                               before[words.starts], before[words.ends], before[at], words.bounds))
-            rows, places = [], []
+                if column == "text":
+                    own = words.hashes.view(np.int64)
+            rows, places, around = [], [], []
             for row in range(batch.num_rows):
                 x, y = (hashes[bounds[row]:bounds[row + 1]] for hashes, bounds, *_ in sides)
-                for passage in common_passages(x, y, width):
+                for passage in common_passages(x, y, width, percent):
                     rows.append(row)
                     for (_, bounds, first, starts, ends, base, words), a, b in zip(sides, passage[::2], passage[1::2],
                                                                                    strict=True):
                         last = min(first[bounds[row] + b - 1] + width, words[row + 1]) - 1
-                        places += [starts[first[bounds[row] + a]] - base[row], ends[last] - base[row]]
+                        begin = first[bounds[row] + a]
+                        places += [starts[begin] - base[row], ends[last] - base[row]]
+                        if len(places) % 4 == 2:
+                            around.append((int(own[begin - 1]) if begin > words[row] else None,
+                                           int(own[last + 1]) if last + 1 < words[row + 1] else None))
             places = np.array(places, np.int64).reshape(-1, 4)
             rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("first").take(rows), *(pa.array(x) for x in places.T.copy())],
-                names=["id", "first", "start", "end", "first_start", "first_end"])
+                [batch.column("id").take(rows), batch.column("first").take(rows), *(pa.array(x) for x in places.T.copy()),
+                 *(pa.array([x[k] for x in around], pa.int64()) for k in (0, 1))],
+                names=["id", "first", "start", "end", "first_start", "first_end", "before", "after"])
 
     kind = pairs.schema["id"].dataType.simpleString()
-    return pairs.mapInArrow(run, f"id {kind}, first {kind}, start long, end long, first_start long, first_end long")
+    return pairs.mapInArrow(run, f"id {kind}, first {kind}, start long, end long, first_start long, first_end long, "
+                                 "before long, after long")
 
 
 def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -155,6 +194,17 @@ def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .join(sent.join(dealt, ["first", "copy"]).drop("copy"), "id"))
 
 
+def going_on(found: DataFrame) -> DataFrame:
+    """(id, first) of documents whose passages end at the same place of a third document and go on
+    with the same word there, so that they share more with each other than with the third."""
+    ends = [found.where(c(word).isNotNull()).select("id", F.xxhash64(F.lit(word), "first", place, word).alias("end"))
+            for word, place in (("before", "first_start"), ("after", "first_end"))]
+    ends = stored(ends[0].unionByName(ends[1]).distinct())
+    firsts = stored(ends.groupBy("end").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").drop("last"))
+    return joined(ends, firsts, "end").where("id != first").select("id", "first").distinct()
+
+
 def numbered_runs(places: DataFrame, *keys: str) -> DataFrame:
     """Add ``run``, equal for places (start, end) of the same ``keys`` that overlap."""
     order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -164,7 +214,8 @@ def numbered_runs(places: DataFrame, *keys: str) -> DataFrame:
 
 def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5,
                       percent: int = 80) -> DataFrame:
-    """Passages that stand in two or more documents.
+    """Passages that stand in two or more documents, exactly or with a Jaccard similarity of at least
+    ``percent`` / 100 in shingles of ``width`` words.
 
     Returns (id, start, end, cluster, removed): the passage's place in code points, a number that
     linked passages share, and whether it is a further copy to be removed. Every document is
@@ -177,7 +228,10 @@ def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", wid
     firsts = stored(pieces.groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first < last").drop("last"))
     pairs = stored(joined(pieces, firsts, "piece").where("id != first").select("id", "first").distinct())
-    found = stored(_compared(with_texts(pairs, docs), width))
+    found, done = stored(_compared(with_texts(pairs, docs), width, percent)), pairs
+    while not (pairs := stored(going_on(found).subtract(done))).isEmpty():
+        found = found.unionByName(stored(_compared(with_texts(pairs, docs), width, percent)))
+        done = done.unionByName(pairs)
 
     def node(owner: str, start: str):
         return F.xxhash64(owner, start)

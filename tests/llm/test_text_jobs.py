@@ -115,6 +115,27 @@ def test_passages_are_reported_whole(spark):
     assert found == {(i, " ".join(long if i < 3 else short), i % 3 > 0) for i in range(6)}
 
 
+def test_passages_with_changed_words_are_found_whole(spark):
+    docs, expected = [], set()
+    for i in range(20):
+        base = words(60, i)
+        for copy in (base, [*base[:29], "changed", *base[30:]]):
+            docs.append(" ".join(words(70, 100 + len(docs)) + copy + words(70, 200 + len(docs))))
+        expected.add((2 * i + 1, " ".join(copy)))
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = passages.repeated_passages(df).collect()
+    assert {(r["doc_id"], docs[r["doc_id"]][r["start"]:r["end"]]) for r in found if r["removed"]} == expected
+
+
+def test_later_copies_that_share_more_are_found_whole(spark):
+    shared = words(80, 1)
+    docs = [" ".join(words(50, 10 + i) + shared[:80 if i else 68] + words(50, 20 + i)) for i in range(3)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {r["doc_id"]: docs[r["doc_id"]][r["start"]:r["end"]]
+             for r in passages.repeated_passages(df).collect() if r["removed"]}
+    assert found == {1: " ".join(shared[:68]), 2: " ".join(shared)}
+
+
 def test_short_texts_are_compared_whole(spark):
     short, tiny, base = [words(10 + i, i) for i in range(12)], words(3, 20), words(48, 21)
     docs = [" ".join(words(90, 30 + i) + x + words(90, 60 + i)) for i, x in enumerate(short)]
