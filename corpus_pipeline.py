@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, contamination, jaccard, private, quality
-from stratus.session import matching, stored
+from stratus.session import ROW_KEY, joined, matching, stored, with_row_keys
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -19,11 +19,16 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates (shingles of five
-    words, similarity of 0.8). Documents with a null id stay."""
-    groups = jaccard.similar_groups(docs, width=5, percent=80)
-    return matching(docs, stored(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()),
-                    "doc_id", "left_anti")
+    """Keep one row of every group of near duplicates (shingles of five words, similarity of 0.8):
+    the one with the smallest id, or any one of those that share it. A null id comes last."""
+    rows = with_row_keys(docs)
+    groups = jaccard.similar_groups(rows, id=ROW_KEY, width=5, percent=80).select(ROW_KEY, "component_id")
+    members = stored(rows.select(ROW_KEY, "doc_id").join(groups, ROW_KEY))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    firsts = stored(members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(order)[ROW_KEY].alias("first"))
+                    .where("n > 1").drop("n"))
+    further = stored(joined(members, firsts, "component_id").where(F.col(ROW_KEY) != F.col("first")).select(ROW_KEY))
+    return matching(rows, further, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

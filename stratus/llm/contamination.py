@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.llm import hashing
-from stratus.session import matching, stored
+from stratus.session import ROW_KEY, matching, stored, with_row_keys
 
 #: Items are held in memory in blocks of about this many bytes of text; each block is one pass.
 BLOCK_BYTES = 8 << 20
@@ -104,10 +104,11 @@ def _one(column: pa.ChunkedArray) -> pa.Array:
         else pa.array([], column.type)
 
 
-def without_items(docs: DataFrame, items: DataFrame, id: str = "doc_id") -> DataFrame:
-    """The documents that contain none of the items, with all their columns."""
-    return matching(docs, stored(contained_items(docs, items, id).select(F.col("doc").alias(id)).distinct()),
-                    id, "left_anti")
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain none of the items, with all their columns."""
+    rows = with_row_keys(docs)
+    leaks = stored(contained_items(rows, items, ROW_KEY).select(F.col("doc").alias(ROW_KEY)).distinct())
+    return matching(rows, leaks, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

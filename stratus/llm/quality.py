@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.session import matching, stored
+from stratus.session import ROW_KEY, matching, stored, with_row_keys
 
 c = F.col
 
@@ -150,11 +150,11 @@ def judged(df: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "l
                     "base_failed", (~c("base_failed") & F.coalesce(fits, F.lit(False))).alias("kept")))
 
 
-def passing(df: DataFrame, id: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` that the rules keep, with all their columns. An id with a failing row
-    goes with all its rows; rows with a null id stay."""
-    return matching(df, stored(judged(df, id).where(~c("kept") & c(id).isNotNull()).select(id).distinct()),
-                    id, "left_anti")
+def passing(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` that the rules keep, with all their columns. Every row is judged by itself."""
+    rows = with_row_keys(df)
+    failed = stored(judged(rows, ROW_KEY).where(~c("kept")).select(ROW_KEY))
+    return matching(rows, failed, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 #: Key lists up to this many rows (4 MB of long keys) are sent to every task; longer ones are shuffled.
 BROADCAST_KEYS = 500_000
 
+ROW_KEY = "stratus_row_key"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -62,6 +64,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Add ROW_KEY, a number of its own for every row, and store the rows so that it stays the same.
+    Filters that decide by it treat rows with a null or repeated id each by itself."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
 def joined(df: DataFrame, keyed: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Join ``df`` with a stored table of keys and at most a few small values. Its rows are
     counted first: few enough are broadcast, which leaves the rows of ``df`` where they are."""

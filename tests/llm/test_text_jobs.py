@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stratus.llm import (bpe, contamination, hashing, jaccard, language, passages, private, quality, sharding, toxicity,
                          transducer, vocabulary)
 
@@ -167,6 +168,25 @@ def test_quality_counts_and_cutoffs(spark):
     assert (rows[1000]["n_symbols"], rows[1001]["n_repeat_words"], rows[1003]["n_dup_lines"]) == (240, 120, 1)
 
 
+def test_filters_decide_by_row(spark):
+    good, item = [" ".join(words(80, i)) for i in range(4)], " ".join(words(20, 9))
+    schema = "doc_id long, text string, lang string, source string"
+
+    def kept(stage, rows):
+        return sorted(((r["doc_id"], r["text"]) for r in stage(
+            spark.createDataFrame([(i, t, "en", "a") for i, t in rows], schema)).collect()), key=str)
+
+    repeated = [(1, good[0]), (1, good[0]), (None, good[0]), (2, good[1]), (2, good[2]), (None, good[3]), (None, good[3])]
+    assert kept(lambda df: corpus_pipeline.keep_one_per_group(spark, df, ""), repeated) == sorted(
+        [(1, good[0]), (2, good[1]), (2, good[2]), (None, good[3])], key=str)
+    assert kept(quality.passing, [(1, good[0]), (1, "too short"), (None, "too short"), (None, good[1])]) == sorted(
+        [(1, good[0]), (None, good[1])], key=str)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert kept(lambda df: contamination.without_items(df, items), [
+        (1, good[0]), (1, good[1] + " " + item), (None, item), (None, good[2])]) == sorted(
+        [(1, good[0]), (None, good[2])], key=str)
+
+
 def test_shards_are_equal_and_gapless(spark):
     rows = [(i, 1 + i % 97, "en" if i % 3 else None, "same") for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, size long, lang string, source string")
