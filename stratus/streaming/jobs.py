@@ -1,16 +1,20 @@
 """Continuous jobs over landed files.
 
-Every job reads its landed table as a file stream (each new file is new input), runs with a
-checkpoint in the shared folder so a restart resumes after the last committed micro-batch,
-and writes each micro-batch's output into a folder keyed by its batch id, which a replay of
-that batch overwrites, so replays never duplicate rows. Each micro-batch runs the batch
-operators; de-duplication against earlier batches is an anti-join on the stored keys.
+Every job reads its landed table as a file stream (each new file is new input) and runs with a
+checkpoint in the shared folder, so a restart resumes after the last committed micro-batch. The log
+and point streams run the batch operators on each micro-batch and write its output into a folder
+keyed by its batch id, which a replay of that batch overwrites, so replays never duplicate rows;
+de-duplication against earlier batches is an anti-join on the stored keys.
+
+Error counts and aligned metrics are streams of their own over these tables. What they know of
+windows and buckets that can still change lies in Spark's state store, by event time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions.times import ns_to_date, ns_to_timestamp
 from stratus.operators import logs as L
@@ -19,6 +23,7 @@ from stratus.sources.landed import SCHEMAS
 
 c = F.col
 
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A landed table as a file stream. ``path`` is a folder that receives files, or a single
     file, which is then watched in its folder by name."""
@@ -33,27 +38,25 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def run_to_completion(writer) -> None:
-    """Process everything available now, then stop (restartable from the checkpoint)."""
+def run_to_completion(writer, max_batches: int | None = None) -> None:
+    """Process everything available now, then stop (restartable from the checkpoint). With
+    ``max_batches`` only that many micro-batches are run."""
+    if max_batches is not None:
+        for _ in range(max_batches):
+            query = writer.trigger(once=True).start()
+            query.awaitTermination()
+        return
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``batch_id`` (a replayed batch never sees its own
-    earlier attempt)."""
-    if batch_id == 0 or not _exists(spark, folder):
-        return None
-    stored = spark.read.parquet(folder)
-    return stored.where(c("batch_id") < batch_id)
+#: The log table as the stream stores it: the log columns, the keys of repeats, and the folders.
+STORED_LOGS = T.StructType([
+    *L.LOG_SCHEMA.fields, T.StructField("_log_name", T.StringType()), T.StructField("_insert_id", T.StringType()),
+    T.StructField("_ingest_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("event_date", T.DateType())])
 
 
 def error_windows(rows: DataFrame, min_severity_number: int = 17, window: str = "1 minute") -> DataFrame:
@@ -64,16 +67,15 @@ def error_windows(rows: DataFrame, min_severity_number: int = 17, window: str =
 
 
 def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = 1, error_counts: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = 1, max_batches: int | None = None) -> DataFrame:
     """Append normalised, de-duplicated log rows to ``output`` as files arrive.
 
     Each micro-batch runs the batch normalisation, then drops entries whose (log name, time,
     insert id) — or, for entries without one, whose landing id — an earlier micro-batch
     already wrote. Rows go to ``output/batch_id=N`` by event date, so a replayed batch
     overwrites its own attempt and rows already written are never rewritten; lateness never
-    drops a row. Non-object values go to ``output_quarantine/batch_id=N``. With
-    ``error_counts``, each batch also writes its new rows' error counts per service and
-    minute, which sum to the running totals.
+    drops a row. Non-object values go to ``output_quarantine/batch_id=N``. With ``max_batches``
+    the stream stops after that many micro-batches; the next call reads on from there.
     """
     stream = read_stream(spark, source, "log_entries", max_files_per_trigger)
 
@@ -83,30 +85,60 @@ def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
         rows = rows.select(*L.LOG_COLUMNS, c("log_name").alias("_log_name"), c("insert_id").alias("_insert_id"),
                            c("ingest_id").alias("_ingest_id"),
                            ns_to_date(c("time_unix_nano")).alias("event_date"))
-        earlier = _earlier_batches(spark, output, batch_id)
-        if earlier is not None:
+        if batch_id > 0:
+            # a replayed batch must not see its own earlier attempt
+            earlier = spark.read.schema(STORED_LOGS).parquet(output).where(c("batch_id") < batch_id)
             keyed = c("time_unix_nano").isNotNull() & c("_insert_id").isNotNull()
-            seen_keys = earlier.where(keyed).select("event_date", "_log_name", "time_unix_nano", "_insert_id")
+            new, old = rows.where(keyed).alias("new"), earlier.where(keyed).alias("old")
+            same = c("new._log_name").eqNullSafe(c("old._log_name"))
+            for key in ("event_date", "time_unix_nano", "_insert_id"):
+                same = same & (c(f"new.{key}") == c(f"old.{key}"))
             seen_ids = earlier.where(~keyed).select("_ingest_id")
-            rows = (rows.where(keyed).join(seen_keys, ["event_date", "_log_name", "time_unix_nano", "_insert_id"],
-                                           "left_anti")
+            rows = (new.join(old, same, "left_anti")
                     .unionByName(rows.where(~keyed).join(seen_ids, "_ingest_id", "left_anti")))
-        target = f"{output}/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(target)
-        if error_counts:
-            error_windows(spark.read.schema(rows.schema).parquet(target)).write.mode("overwrite").parquet(
-                f"{error_counts}/batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{output}/batch_id={batch_id}")
+
+    run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), max_batches)
+    return spark.read.schema(STORED_LOGS).parquet(output).select(*L.LOG_COLUMNS)
 
-    run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(output).select(*L.LOG_COLUMNS)
 
+def stream_error_counts(spark: SparkSession, logs: str, output: str, checkpoint: str, delay: str = "45 days",
+                        complete: bool = True) -> DataFrame:
+    """Error-class entries per service in one-minute event-time windows, over the log table that
+    :func:`stream_logs` keeps in ``logs``. Call it after that stream, not beside it.
 
-def stream_error_counts(spark: SparkSession, source: str, output: str, counts: str, checkpoint: str) -> DataFrame:
-    """Error-class entries per service in one-minute event-time windows, maintained by the
-    log stream: the per-batch counts of newly written rows add up to the totals."""
-    stream_logs(spark, source, output, checkpoint, error_counts=counts)
-    return (spark.read.parquet(counts).groupBy("window_start", "service_name")
-            .agg(F.sum("error_count").alias("error_count")))
+    Open windows lie in Spark's state. Each one is written once, when the watermark has passed it:
+    the newest event time seen less ``delay``, which must cover the latest arrivals. With
+    ``complete`` the input counts as ended: a mark that is ``delay`` ahead of the newest entry closes
+    all windows. Entries that still arrive for them later are too late.
+    """
+    def times(rows: DataFrame) -> DataFrame:
+        return rows.select(ns_to_timestamp(c("time_unix_nano")).alias("time"), "service_name", "is_mark")
+
+    marks = output + "_marks"
+    mark_schema = "time_unix_nano long, service_name string, is_mark boolean"
+    spark.createDataFrame([], mark_schema).write.mode("append").parquet(marks)  # the folder must exist
+    entries = (spark.readStream.schema(STORED_LOGS).parquet(logs)
+               .where((c("severity_number") >= 17) & c("time_unix_nano").isNotNull()))
+    both = times(entries.withColumn("is_mark", F.lit(False))).unionByName(
+        times(spark.readStream.schema(mark_schema).parquet(marks)))
+    # marks are left out only after the aggregation: a filter on them must not reach the scan
+    counts = (both.withWatermark("time", delay).groupBy(F.window("time", "1 minute").alias("w"), "service_name")
+              .agg(F.count_if(~c("is_mark")).alias("error_count")).where("error_count > 0")
+              .select(c("w.start").alias("window_start"), "service_name", "error_count"))
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output).option(
+        "checkpointLocation", checkpoint)
+    run_to_completion(writer)
+    if complete:
+        newest = spark.read.schema(STORED_LOGS).parquet(logs).agg(F.max("time_unix_nano")).first()[0]
+        ahead = F.expr(f"timestamp_micros({(newest or 0) // 1000}) + interval {delay} + interval 2 minutes")
+        mark = spark.range(1).select((F.unix_micros(ahead) * 1000).alias("time_unix_nano"),
+                                     F.lit(None).cast("string").alias("service_name"), F.lit(True).alias("is_mark"))
+        known = spark.read.schema(mark_schema).parquet(marks)
+        if newest is not None and known.join(mark, "time_unix_nano").isEmpty():
+            mark.write.mode("append").parquet(marks)
+            run_to_completion(writer)
+    return spark.read.schema("window_start timestamp, service_name string, error_count long").parquet(output)
 
 
 def stream_metric_points(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -125,12 +157,36 @@ def stream_metric_points(spark: SparkSession, source: str, output: str, checkpoi
     return spark.read.parquet(output).drop("batch_id")
 
 
-def stream_metric_alignment(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            period_s: int = 300) -> DataFrame:
-    """Five-minute per-series alignment over the continuously stored points; repeated
-    points count once with the latest-landed value."""
-    pts = stream_metric_points(spark, source, output, checkpoint)
-    return M.align_series(M.latest_per_point(pts), period_s)
+def stream_metric_alignment(spark: SparkSession, points: str, output: str, checkpoint: str, period_s: int = 300,
+                            delay: str = "45 days", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-series alignment over the points that :func:`stream_metric_points` keeps in ``points``.
+
+    Spark's state holds the points of every bucket that may still change, so a point landed again
+    with another value replaces the earlier one. A micro-batch aligns only the buckets that it
+    touched and writes them to ``output/batch_id=N``; of a bucket written several times the last one
+    counts. Buckets older than the newest one less ``delay`` leave the state: a point that arrives
+    later than that is dropped.
+    """
+    stored = spark.read.parquet(points).schema
+    reader = spark.readStream.schema(stored)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    point = F.struct("time_unix_nano", "ingested_at", "ingest_id", "int_value", "double_value")
+    buckets = (reader.parquet(points)
+               .withColumn("bucket", ns_to_timestamp(M.bucket_end(c("time_unix_nano"), period_s)))
+               .withWatermark("bucket", delay).groupBy("bucket", *M.SERIES).agg(F.collect_set(point).alias("points")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = M.latest_per_point(batch.select(*M.SERIES, F.explode("points").alias("p")).select(*M.SERIES, "p.*"))
+        M.align_series(touched, period_s).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    run_to_completion(buckets.writeStream.outputMode("update").foreachBatch(write)
+                      .option("checkpointLocation", checkpoint))
+    written = spark.read.parquet(output)
+    keys = [*M.SERIES, "bucket_end_unix_nano"]
+    values = [name for name in written.columns if name not in (*keys, "batch_id")]
+    return (written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+            .select(*keys, "last.*"))
 
 
 def stream_export(spark: SparkSession, source: str, table: str, deliver, id_col: str, output: str,
