@@ -17,6 +17,8 @@ WHOLE_NUMBER = r"^\s*[+-]?[0-9]+$"
 # Decimal or scientific number text accepted where a flexible double is read.
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+END_MARK = "end of the document"
+
 
 def path(*keys: str) -> str:
     """Variant path of literal keys; dotted keys such as ``service.name`` stay one key."""
@@ -26,11 +28,12 @@ def path(*keys: str) -> str:
 def parse_document(text: Column) -> Column:
     """The text's one JSON value as a variant, NULL when it is not exactly one.
 
-    ``try_parse_json`` ignores what follows a value, so the text is parsed as the only element
-    of an array. Objects may repeat a key (see :func:`stratus.session.checkpoint_dir`).
+    ``try_parse_json`` ignores what follows a value, so the text is parsed as the first element of an
+    array whose second element is a fixed mark: whatever follows the value, even a closing bracket,
+    keeps the mark from its place. Objects may repeat a key (see :func:`stratus.session.checkpoint_dir`).
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == END_MARK, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def parse_object(text: Column) -> Column:

@@ -283,11 +283,11 @@ def _pack(max_entries: int, max_bytes: int):
 
 def pack_requests(rows: DataFrame, shards: int, key: list[str], max_entries: int = MAX_ENTRIES,
                   max_bytes: int = MAX_BYTES, size_col: str = "estimated_bytes") -> DataFrame:
-    """Adds ``shard`` and ``request_id``. Rows hash into ``shards`` shards by the first key
-    column; inside a shard, in key order, a request closes only when the next row would
+    """Adds ``shard`` and ``request_id``. Rows hash into ``shards`` shards by the key
+    columns, so that rows sharing an insert id spread; inside a shard, in key order, a request closes only when the next row would
     break the count or size limit, and an oversized row travels alone. Only the packing
     walk runs in Python (Arrow batches); the rows pass through it unchanged."""
-    keyed = rows.withColumn("shard", F.pmod(F.xxhash64(c(key[0])), F.lit(shards)).cast("int"))
+    keyed = rows.withColumn("shard", F.pmod(F.xxhash64(*[c(k) for k in key]), F.lit(shards)).cast("int"))
     ordered = keyed.repartition(shards, "shard").sortWithinPartitions("shard", *key)
     schema = keyed.schema.add("request_no", T.IntegerType())
     packed = ordered.withColumnRenamed(size_col, "estimated_bytes") if size_col != "estimated_bytes" else ordered

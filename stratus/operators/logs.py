@@ -365,7 +365,9 @@ def split_objects(raw: DataFrame, key: str = "ingest_id") -> tuple[DataFrame, Da
     The first frame is not filtered: callers drop non-objects only after their aggregation,
     where the optimizer cannot push the parse below the exchange that spreads the input."""
     parsed = parse_entries(raw).withColumn("_object", F.col("doc").isNotNull())
-    bad = parsed.where(~F.col("_object")).select(
+    # a row number that the filter reads keeps the optimizer from parsing below the exchange
+    numbered = parsed.withColumn("_row", F.monotonically_increasing_id())
+    bad = numbered.where(~F.col("_object") & (F.col("_row") >= 0)).select(
         F.col(key), F.lit("value is not a JSON object").alias("reason"))
     return parsed, bad
 

@@ -53,10 +53,10 @@ def uid_col() -> "F.Column":
 
 def write_log_table(rows: DataFrame, path: str, quarantine: DataFrame | None = None,
                     quarantine_path: str | None = None) -> DataFrame:
-    """Write the log table partitioned by event date, replacing any earlier run."""
+    """Write the log table partitioned by event date, replacing any earlier run. Rows are dealt by
+    date first, large dates over several tasks, so that each task writes few files."""
     out = rows.withColumn("event_date", ns_to_date(F.col("time_unix_nano")))
-    (out.select(*L.LOG_COLUMNS, "event_date")
-        .sortWithinPartitions("event_date")
+    (out.select(*L.LOG_COLUMNS, "event_date").hint("rebalance", "event_date")
         .write.mode("overwrite").partitionBy("event_date").parquet(path))
     if quarantine is not None and quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)

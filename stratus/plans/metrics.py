@@ -39,7 +39,7 @@ def land_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_metric_table(table: DataFrame, path: str) -> DataFrame:
     out = table.withColumn("point_date", ns_to_date(F.col("time_unix_nano")))
-    out.sortWithinPartitions("point_date").write.mode("overwrite").partitionBy("point_date").parquet(path)
+    out.hint("rebalance", "point_date").write.mode("overwrite").partitionBy("point_date").parquet(path)
     schema = T.StructType([*M.METRIC_SCHEMA.fields, T.StructField("point_date", T.DateType())])
     return table.sparkSession.read.schema(schema).parquet(path).select(*M.METRIC_COLUMNS)
 

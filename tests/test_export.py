@@ -11,11 +11,12 @@ from stratus.operators import export_logs as X
 from stratus.operators import export_metrics as XM
 from stratus.plans import export_logs as PL
 from stratus.plans import export_metrics as PM
+from stratus.sources.requests import write_requests
 
 
 def test_json_object_check(spark):
     cases = [('{"a":1,"a":2}', True), ("not-json", False), ("[]", False), ('{"a":1,}', False),
-             ("{'a':1}", False), ('{"a":{"b":1}}', True), ("{}", True)]
+             ("{'a':1}", False), ('{"a":1}] junk', False), ('{"a":1}]', False), ('{"a":1}{}', False), ('{"a":{"b":1}}', True), ("{}", True)]
     df = spark.createDataFrame(cases, "t string, ok boolean")
     got = [r[0] for r in df.select(B.json_object_text(F.col("t"))).collect()]
     assert got == [ok for _, ok in cases]
@@ -29,7 +30,7 @@ def test_metric_labels_keep_written_order(spark):
         B.J.parse_object(F.col("m_metric_attributes")).alias("_ma"))
     found = row.select(XM.label_entries()).first()[0]
     assert [(e["key"], e["value"]) for e in found] == [
-        ("zone", "z"), ("host", "first"), ("host", "second"), ("count", "3")]
+        ("zone", "z"), ("host", "first"), ("host", "second"), ("count", "3"), ("none", "null")]
 
 
 def test_export_severity(spark):
@@ -81,7 +82,9 @@ def test_send_logs_receipts_and_files(spark, small_dir, tmp_path):
     sink = str(tmp_path / "requests")
     receipts = PL.send_logs(spark, small_dir, sink=sink).collect()
     assert len(receipts) == spark.read.parquet(os.path.join(small_dir, "app_logs.parquet")).count()
-    bodies = [json.loads(r[0]) for r in spark.read.text(sink).collect()]
+    (run,) = os.listdir(sink)
+    assert "_SUCCESS" in os.listdir(f"{sink}/{run}")
+    bodies = [json.loads(r[0]) for r in spark.read.text(f"{sink}/{run}").collect()]
     assert sum(len(b["entries"]) for b in bodies) == sum(1 for r in receipts if r["receipt"] == "ok")
     assert all(b["partialSuccess"] is False and len(b["entries"]) <= 1000 for b in bodies)
 
@@ -112,3 +115,30 @@ def test_metric_batches_keep_series_order(spark, small_dir):
         pts.sort()
         for (t1, o1), (t2, o2) in zip(pts, pts[1:]):
             assert o1 < o2 or t1 == t2 and o1 != o2
+
+
+def test_points_of_a_series_are_sent_in_order(spark, tmp_path):
+    """13 made-up points of one series, two of them at the same time, among other series."""
+    def row(i, name, minute):
+        return (i, name, float(i), 1_772_000_000_000_000_000 + minute * 60_000_000_000)
+
+    rows = [row(i, "queue/depth", (i * 5) % 12) for i in range(13)] + [row(20 + i, f"other/{i}", 1) for i in range(9)]
+    df = spark.createDataFrame(rows + [(99, None, 1.0, 1)], "row_id long, metric_name string, value double, time_unix_nano long")
+    paths = [str(tmp_path / name) for name in ("requests", "receipts", "rejects")]
+    receipts = PM.deliver_metrics(spark, df, "p", "quarantine", paths[0], 2, *paths[1:]).collect()
+    assert {r["row_id"] for r in receipts if r["receipt"] is None} == {99}
+    names = sorted(n for n in os.listdir(paths[0]) if n.endswith(".json"))
+    sent = [s for n in names for s in json.load(open(f"{paths[0]}/{n}"))["timeSeries"]]
+    times = [s["points"][0]["interval"]["endTime"] for s in sent if s["metric"]["type"].endswith("queue/depth")]
+    assert len(sent) == 22 and len(times) == 13 and times == sorted(times)
+    modified = [os.stat(f"{paths[0]}/{n}").st_mtime_ns for n in names if n.startswith(names[0][:6])]
+    assert modified == sorted(modified)
+
+
+def test_failed_sends_leave_no_requests(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).select(
+        F.lit(1).alias("shard"), "id", F.col("id").cast("string").alias("request_id"),
+        F.when(F.col("id") == 33, F.raise_error(F.lit("lost"))).otherwise(F.lit("{}")).alias("body"))
+    with pytest.raises(Exception, match="lost"):
+        write_requests(rows, str(tmp_path / "out"), F.col("id") % 3, F.col("id"))
+    assert not [n for _, _, files in os.walk(tmp_path) for n in files if not n.endswith(".crc")]
