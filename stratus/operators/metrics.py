@@ -37,6 +37,8 @@ METRIC_SCHEMA = T.StructType([
 METRIC_COLUMNS = [f.name for f in METRIC_SCHEMA.fields]
 SERIES = ["name", "resource_type", "metric_labels", "resource_labels"]
 
+c = F.col
+
 INT64_TEXT = r"^\s*[+-]?[0-9]+$"
 
 
@@ -151,7 +153,7 @@ def latest_per_point(points: DataFrame) -> DataFrame:
     return agg.select(*SERIES, "time_unix_nano", *[F.col("w")[c].alias(c) for c in rest])
 
 
-def to_metric_table(points: DataFrame, project: str, **alignment) -> DataFrame:
+def to_metric_table(points: DataFrame, project: str, keep: list[str] | None = None, **alignment) -> DataFrame:
     null_s = F.lit(None).cast("string")
     return points.select(
         "time_unix_nano", "start_time_unix_nano", "name", null_s.alias("description"), "unit",
@@ -159,7 +161,7 @@ def to_metric_table(points: DataFrame, project: str, **alignment) -> DataFrame:
         *attribute_columns(project, **alignment)[:1],
         null_s.alias("scope_name"), null_s.alias("scope_version"), null_s.alias("scope_attributes"),
         *attribute_columns(project, **alignment)[1:],
-        F.lit(None).cast("int").alias("flags"), null_s.alias("exemplars_json"),
+        F.lit(None).cast("int").alias("flags"), null_s.alias("exemplars_json"), *(keep or []),
     )
 
 
@@ -189,6 +191,62 @@ def align_series(points: DataFrame, period_s: int = 300) -> DataFrame:
                  F.max_by("_v", "time_unix_nano").alias("last_value")))
 
 
+def _percentile(share: float):
+    return lambda value: F.percentile(value, F.lit(share))
+
+
+STATISTICS = {"MEAN": F.avg, "MIN": F.min, "MAX": F.max, "SUM": F.sum, "COUNT": F.count, "STDDEV": F.stddev_samp,
+              **{f"PERCENTILE_{n:02}": _percentile(n / 100) for n in (5, 50, 95, 99)}}
+
+
+def group_field(field: str) -> Column:
+    """The value of ``resource.type``, ``metric.labels.<key>`` or ``resource.labels.<key>`` of a series;
+    NULL where it is absent, empty or not a string."""
+    if field == "resource.type":
+        return F.nullif("resource_type", F.lit(""))
+    place, key = field.split(".labels.", 1)
+    return F.nullif(J.get_str(F.try_parse_json(f"{place}_labels"), key), F.lit(""))
+
+
+def aggregate(points: DataFrame, period_s: int, aligner: str, reducer: str | None = None,
+              group_by: list[str] | None = None) -> DataFrame:
+    """Points aligned per series and bucket and, with a reducer, combined across the series that agree
+    in the metric name and the ``group_by`` fields, as points that end with their bucket.
+
+    Aligners are ALIGN_ and reducers REDUCE_ with MEAN, MIN, MAX, SUM, COUNT, STDDEV, PERCENTILE_05,
+    _50, _95 or _99; ALIGN_DELTA and ALIGN_RATE give the increase of counters, in all and a second."""
+    kind = aligner.removeprefix("ALIGN_")
+    if kind in ("DELTA", "RATE"):
+        value = c("delta_value") / F.lit(1.0 if kind == "DELTA" else float(period_s))
+        aligned = align_counters(points, period_s).select(*SERIES, "bucket_end_unix_nano", value.alias("v"))
+    else:
+        aligned = (points.withColumn("bucket_end_unix_nano", bucket_end(c("time_unix_nano"), period_s))
+                   .groupBy(*SERIES, "bucket_end_unix_nano").agg(STATISTICS[kind](point_value()).alias("v")))
+    if reducer:
+        fields = {f"g{i}": field for i, field in enumerate(group_by or [])}
+        aligned = (aligned.select("name", "bucket_end_unix_nano", "v", *[group_field(f).alias(g) for g, f in fields.items()])
+                   .groupBy("name", "bucket_end_unix_nano", *fields)
+                   .agg(STATISTICS[reducer.removeprefix("REDUCE_")]("v").alias("v")))
+
+        def labels(place: str) -> Column:
+            pairs = [x for g, f in fields.items() if f.startswith(f"{place}.labels.")
+                     for x in (F.lit(f.split(".labels.", 1)[1]), c(g))]
+            known = F.map_filter(F.create_map(*pairs), lambda _, v: v.isNotNull()) if pairs else F.create_map()
+            return F.to_json(known.cast("map<string,string>"))
+
+        of_type = [g for g, f in fields.items() if f == "resource.type"]
+        aligned = aligned.select(
+            "name", "bucket_end_unix_nano", "v", (c(of_type[0]) if of_type else F.lit(None).cast("string")).alias("resource_type"),
+            labels("metric").alias("metric_labels"), labels("resource").alias("resource_labels"))
+    absent = [F.lit(None).cast("string").alias(n)
+              for n in ("unit", "service_name", "service_namespace", "service_instance_id")]
+    return aligned.select(
+        *SERIES, c("bucket_end_unix_nano").alias("time_unix_nano"),
+        (c("bucket_end_unix_nano") - period_s * 1_000_000_000).alias("start_time_unix_nano"),
+        F.lit(None).cast("long").alias("int_value"), c("v").cast("double").alias("double_value"), *absent,
+        F.lit("GAUGE").alias("metric_kind"), F.lit("DOUBLE").alias("value_type"))
+
+
 def align_percentile(points: DataFrame, period_s: int = 3600, q: float = 0.95,
                      kind: str | None = "GAUGE") -> DataFrame:
     """Exact percentile with linear interpolation per series and bucket."""

@@ -12,6 +12,7 @@ from stratus.functions import json as J
 from stratus.functions.times import ns_to_date
 from stratus.operators import filters
 from stratus.operators import logs as L
+from stratus.operators import text_filters
 from stratus.plans import NOW, PROJECT
 from stratus.session import table_path
 from stratus.sources.landed import read_landed
@@ -47,6 +48,14 @@ def log_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return rows
 
 
+def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing as a log row, repeats included, with ``is_entry`` false for values that are not
+    JSON objects. ``row_number`` keeps filters that read it, too, from mapping a row twice."""
+    entries = parsed_entries(spark, data_dir)
+    return entries.select(F.monotonically_increasing_id().alias("row_number"), "ingest_id", F.col("_object").alias("is_entry"), F.col("_log_name").alias("log_name"),
+                          F.col("_insert_id").alias("insert_id"), *L.log_columns())
+
+
 def uid_col() -> "F.Column":
     return F.get_json_object(F.col("log_attributes"), "$['log.record.uid']")
 
@@ -73,15 +82,17 @@ def land_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, data_dir: str, project: str = PROJECT, start_time: str = "-7d",
               end_time: str = "now", now: str = NOW, order_by: str = "timestamp desc",
-              max_rows: int = 1000, resource_names: list[str] | None = None) -> DataFrame:
+              max_rows: int = 1000, resource_names: list[str] | None = None, filter: str = "") -> DataFrame:
     """The reader's listing: newest (or oldest) ``max_rows`` entries of one project (or of the
-    given parents) inside a time window, in the 18-column log schema."""
+    given parents) inside a time window that pass a filter such as ``severity >= WARNING``, in the
+    18-column log schema."""
+    condition = text_filters.where(filter, text_filters.LOG_CLAUSE)
     filters.check_cap(order_by, max_rows)
     filters.window_bounds(start_time, end_time, now)
     names = resource_names or [f"projects/{project}"]
     rows = log_rows(spark, data_dir, within=lambda entries: filters.time_window(
         filters.resource_scope(entries, names), start_time, end_time, now))
-    return filters.top_rows(rows, order_by, max_rows).select(*L.LOG_COLUMNS)
+    return filters.top_rows(rows.where(condition), order_by, max_rows).select(*L.LOG_COLUMNS)
 
 
 def _per_entry(spark: SparkSession, data_dir: str, *cols) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,9 +12,10 @@ from stratus.functions import json as J
 from stratus.functions.times import ns_to_date
 from stratus.operators import filters
 from stratus.operators import metrics as M
+from stratus.operators import text_filters
 from stratus.operators.logs import spread
 from stratus.operators.windows import _null_safe_join, previous_in_series
-from stratus.plans import PROJECT
+from stratus.plans import NOW, PROJECT
 from stratus.session import table_path
 from stratus.sources.landed import read_landed
 
@@ -58,34 +61,67 @@ def metric_rows(spark: SparkSession, data_dir: str, project: str = PROJECT) -> D
     return M.to_metric_table(land_points(spark, data_dir), project)
 
 
+def check_aggregation(alignment_period: str | None, per_series_aligner: str | None,
+                      cross_series_reducer: str | None, group_by_fields: list[str] | None) -> int | None:
+    """The alignment period in seconds, None without one; raises ValueError on arguments that don't fit."""
+    if alignment_period is None:
+        if per_series_aligner or cross_series_reducer or group_by_fields:
+            raise ValueError("aligners, reducers and group fields need an alignment_period")
+        return None
+    if not re.fullmatch(r"[1-9][0-9]*s", alignment_period):
+        raise ValueError(f"alignment_period must be whole seconds such as '300s', not {alignment_period!r}")
+    known = {f"ALIGN_{name}" for name in (*M.STATISTICS, "DELTA", "RATE")}
+    if per_series_aligner not in known:
+        raise ValueError(f"per_series_aligner must be one of {sorted(known)}")
+    if cross_series_reducer and cross_series_reducer not in {f"REDUCE_{name}" for name in M.STATISTICS}:
+        raise ValueError(f"unknown cross_series_reducer {cross_series_reducer!r}")
+    if group_by_fields and not cross_series_reducer:
+        raise ValueError("group_by_fields need a cross_series_reducer")
+    bad = [f for f in group_by_fields or [] if f != "resource.type" and not re.match(r"(metric|resource)\.labels\..", f)]
+    if bad:
+        raise ValueError(f"unknown group_by_fields {bad}")
+    return int(alignment_period[:-1])
+
+
 def read_metrics(spark: SparkSession, data_dir: str, project: str = PROJECT,
-                 filter: str = "metric.type = 'run.googleapis.com/request_count'",
+                 filter: str | Column = "metric.type = 'run.googleapis.com/request_count'",
                  start_time: str = "2026-03-09T00:00:00Z", end_time: str = "2026-03-16T00:00:00Z",
-                 now: str = "2026-03-30T00:00:00Z", max_rows: int = 0) -> DataFrame:
-    """The metric reader: raw points of one metric type inside a window (both ends inclusive)."""
-    text = (filter or "").strip()
-    if not text:
-        raise ValueError("read_metrics needs a filter")
+                 now: str = NOW, max_rows: int = 0, alignment_period: str | None = None,
+                 per_series_aligner: str | None = None, cross_series_reducer: str | None = None,
+                 group_by_fields: list[str] | None = None) -> DataFrame:
+    """The metric reader: points inside a window (both ends inclusive) that pass a filter, raw or
+    aligned per series and combined across series (see :func:`stratus.operators.metrics.aggregate`).
+
+    The filter is text such as ``metric.type = "a/b" AND resource.labels.zone != "x"``, or any Column
+    over name, resource_type, metric_labels and resource_labels. All arguments are checked before
+    anything is read."""
+    if isinstance(filter, str):
+        if not filter.strip():
+            raise ValueError("read_metrics needs a filter")
+        filter = text_filters.where(filter, text_filters.METRIC_CLAUSE)
     lo, hi = filters.window_bounds(start_time, end_time, now)
     if lo is not None and hi is not None and lo > hi:
         raise ValueError("start_time is after end_time")
     if max_rows < 0:
         raise ValueError("max_rows must be at least 0")
-    mtype = _metric_type_of(text)
-    pts = land_points(spark, data_dir).where(F.col("name") == mtype)
-    pts = filters.time_window(pts, start_time, end_time, now)
-    table = M.to_metric_table(pts, project)
+    period_s = check_aggregation(alignment_period, per_series_aligner, cross_series_reducer, group_by_fields)
+    pts = filters.time_window(land_points(spark, data_dir).where(filter), start_time, end_time, now)
+    if period_s:
+        pts = M.aggregate(pts, period_s, per_series_aligner, cross_series_reducer, group_by_fields)
+    table = M.to_metric_table(pts, project, alignment_period=alignment_period, per_series_aligner=per_series_aligner,
+                              cross_series_reducer=cross_series_reducer)
     if max_rows:
         table = table.orderBy(F.col("time_unix_nano").desc()).limit(max_rows)
     return table
 
 
-def _metric_type_of(text: str) -> str:
-    import re
-    m = re.match(r"""^\(?\s*metric\.type\s*=\s*["']([^"']+)["']\s*\)?$""", text)
-    if not m:
-        raise ValueError(f"only metric.type = '<type>' filters are supported over stored points: {text!r}")
-    return m.group(1)
+def read_metrics_aggregated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly 95th percentile of request latency across series, by resource type and location."""
+    latencies = ["run.googleapis.com/request_latencies_p50", "loadbalancing.googleapis.com/https/backend_latencies_mean"]
+    return read_metrics(spark, data_dir, filter=F.col("name").isin(latencies), start_time="2026-03-02T00:00:00Z",
+                        end_time="2026-03-09T00:00:00Z", alignment_period="3600s", per_series_aligner="ALIGN_MEAN",
+                        cross_series_reducer="REDUCE_PERCENTILE_95",
+                        group_by_fields=["resource.type", "resource.labels.location"])
 
 
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def topology_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.node_table(S.nodes(decoded(spark, data_dir)))
 
 
-def resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = decoded(spark, data_dir)
+def resolved(spark: SparkSession, data_dir: str, keep_quarantine: bool = True) -> DataFrame:
+    d = decoded(spark, data_dir, keep_quarantine)
     return TP.resolve_edges(S.edges(d), TP.node_table(S.nodes(d)))
 
 
