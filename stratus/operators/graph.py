@@ -31,6 +31,22 @@ def vertices(deps: DataFrame) -> DataFrame:
     return ends.where(c("service").isNotNull()).distinct()
 
 
+def reachable_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(snapshot_id, src, dst, hops) from the given (snapshot_id, src) only: the source itself with no
+    hops, and everything it reaches with the fewest edges."""
+    checkpoint_dir(edges.sparkSession)
+    keys = ["snapshot_id", "src", "dst"]
+    steps = edges.select("snapshot_id", c("src").alias("via"), "dst").distinct().checkpoint()
+    frontier = seeds.select("snapshot_id", "src", c("src").alias("dst")).distinct().withColumn("hops", F.lit(0)).checkpoint()
+    found = frontier
+    while not frontier.isEmpty():
+        further = frontier.select("snapshot_id", "src", c("dst").alias("via"), "hops").join(steps, ["snapshot_id", "via"])
+        frontier = (further.select(*keys, (c("hops") + 1).alias("hops")).distinct()
+                    .join(found.select(*keys), keys, "left_anti").checkpoint())
+        found = found.unionByName(frontier)
+    return found
+
+
 def reachability(edges: DataFrame) -> DataFrame:
     """(snapshot_id, src, dst, hops): every pair connected by a path of one or more edges,
     with the shortest hop count (src may equal dst when it lies on a cycle)."""

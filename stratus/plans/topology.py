@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.operators import graph as G
@@ -65,6 +65,37 @@ def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("snapshot_id", "pos", missing.alias("missing_end"), "source_service", "target_service")
 
 
+def changes(calls: DataFrame) -> DataFrame:
+    """Calls that appeared or vanished between a service's appearances.
+
+    ``calls`` are (snapshot_id, taken_at, environment, source_service, target_service, edge_type). Each
+    snapshot that shows a service at either end of a call is compared with the one before it that does,
+    in the same environment, over the calls whose source the service is. Every call is compared only
+    with its own neighbours in time, so the work grows with the number of calls."""
+    call = ["environment", "source_service", "target_service", "edge_type"]
+    calls = calls.select("snapshot_id", "taken_at", *call).distinct().checkpoint()
+    at = F.struct("taken_at", "snapshot_id")
+    shown = calls.select(at.alias("at"), "environment", F.explode(F.array("source_service", "target_service")).alias("source_service"))
+    services = Window.partitionBy("environment", "source_service").orderBy("at")
+    shown = (shown.distinct().select("at", F.struct("environment", "source_service").alias("who"),
+                                     F.lag("at").over(services).alias("before"), F.lead("at").over(services).alias("after")))
+    same = Window.partitionBy(*call).orderBy("at")
+    rows = (calls.select(at.alias("at"), *call).withColumn("last", F.lag("at").over(same)).withColumn("next", F.lead("at").over(same))
+            .withColumn("who", F.struct("environment", "source_service")).join(shown, ["who", "at"]))
+    added = rows.where(c("before").isNotNull() & ~c("last").eqNullSafe(c("before"))).select(
+        c("at").alias("when"), *call, F.lit("added").alias("change"))
+    removed = rows.where(c("after").isNotNull() & ~c("next").eqNullSafe(c("after"))).select(
+        c("after").alias("when"), *call, F.lit("removed").alias("change"))
+    return added.unionByName(removed).select("when.snapshot_id", "when.taken_at", *call, "change")
+
+
+def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change log of the service map over all snapshots."""
+    taken = read_landed(spark, data_dir, "topology_snapshots").select("snapshot_id", "taken_at")
+    known = dependencies(spark, data_dir).where(c("source_service").isNotNull() & c("target_service").isNotNull())
+    return changes(known.join(taken, "snapshot_id"))
+
+
 def service_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     deps = dependencies(spark, data_dir).checkpoint()
     out_deg = deps.where(c("source_service").isNotNull()).groupBy(c("source_service").alias("service")).agg(
