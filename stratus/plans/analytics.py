@@ -182,28 +182,31 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "n", "max_lag_seconds", c("_q")[0].alias("p50"), c("_q")[1].alias("p99"))
 
 
-def frequent_messages(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
-    """Bodies above ``support`` of all non-NULL bodies. Counting is one partial aggregation
-    keyed by a 64-bit hash of the body (so long bodies are not shuffled), with the body text
-    carried as a representative; the threshold is applied against the total."""
-    rows = log_rows(spark, data_dir, ["body"]).where(c("body").isNotNull())
-    counts = rows.groupBy(F.xxhash64("body").alias("_h"), F.sha2("body", 256).alias("_s")).agg(
-        F.count(F.lit(1)).alias("n"), F.any_value("body").alias("body"))
-    n_total = c("total")
-    total = counts.agg(F.sum("n").alias("total"))
-    joined = counts.join(F.broadcast(total), F.lit(True))
-    return joined.where(c("n") > n_total * F.lit(support)).select(
-        "body", c("n").cast("double").alias("approx_count"))
-
-
-def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int = 20,
-                            max_distinct: int = 5, mask: str = "<*>") -> DataFrame:
+def frequent_messages(spark: SparkSession, data_dir: str, support: float = 0.0045, tracked: int = 8192) -> DataFrame:
+    """Bodies above about ``support`` of all non-NULL bodies, with their approximate counts."""
+    return frequent(log_rows(spark, data_dir, ["body"]), "body", support, tracked)
+
+
+def frequent(rows: DataFrame, column: str, support: float, tracked: int = 8192) -> DataFrame:
+    """(column, approx_count) of the values that make up more than ``support`` of all non-null ones.
+
+    Every task keeps a sketch of ``tracked`` hashes, and only sketches are merged. Counts are off by at
+    most 3.5 / ``tracked`` of all values. A second look at the rows finds the text behind the hashes."""
+    hashed = rows.where(c(column).isNotNull()).select(column, F.xxhash64(column).alias("hash"))
+    most = int(1 / support) + 1
+    top = hashed.agg(F.count("hash").alias("n"), F.expr(f"approx_top_k(hash, {most}, {tracked})").alias("top")).first()
+    counts = {x["item"]: float(x["count"]) for x in top["top"] or [] if x["count"] > support * top["n"]}
+    found = hashed.where(c("hash").isin(list(counts))).groupBy("hash").agg(F.any_value(column).alias(column))
+    known = rows.sparkSession.createDataFrame(list(counts.items()), "hash long, approx_count double")
+    return found.join(F.broadcast(known), "hash").select(column, "approx_count")
+
+
+def log_template_clustering(spark: SparkSession, data_dir: str, max_distinct: int = 5, mask: str = "<*>") -> DataFrame:
     """Message templates learned from the bodies.
 
     Bodies split on whitespace; tokens holding a digit are variables from the start. Then,
     per family of bodies with the same token count and first token, each position whose
-    tokens take more than ``max_distinct`` distinct values (in a family of at least
-    ``min_group`` bodies) is learned to vary and is masked. Entries are counted per
+    tokens take more than ``max_distinct`` distinct values is learned to vary and is masked. Entries are counted per
     resulting template. Distinct counts per position are HyperLogLog sketches, so the work
     is a few partial aggregations over (family, position).
     """
@@ -212,11 +215,9 @@ def log_template_clustering(spark: SparkSession, data_dir: str, min_group: int =
     toks = toks.select("body", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), F.lit(mask))
                                                    .otherwise(t)).alias("tokens"))
     toks = toks.withColumn("_len", F.size("tokens")).withColumn("_first", c("tokens")[0]).checkpoint()
-    fam = toks.groupBy("_len", "_first").agg(F.count(F.lit(1)).alias("_fam_n"))
     pos = (toks.select("_len", "_first", F.posexplode("tokens").alias("_pos", "_tok"))
            .groupBy("_len", "_first", "_pos").agg(F.approx_count_distinct("_tok").alias("_d")))
-    varying = (pos.join(fam, ["_len", "_first"])
-               .where((c("_fam_n") >= min_group) & (c("_d") > max_distinct))
+    varying = (pos.where(c("_d") > max_distinct)
                .groupBy("_len", "_first").agg(F.collect_set("_pos").alias("_vary")))
     masked = toks.join(varying, ["_len", "_first"], "left").select(
         "body", F.array_join(F.transform("tokens", lambda t, i: F.when(

@@ -225,33 +225,35 @@ def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_forecast_baseline(spark: SparkSession, data_dir: str, slot_s: int = 3600,
-                             threshold: float = 3.0, min_days: int = 2) -> DataFrame:
-    """A daily-seasonal baseline per gauge series: for each hour-of-day slot, the mean and
-    sample deviation of the series' values in that slot on the other days (leave-one-day-out,
-    so a point never predicts itself). Points further than ``threshold`` deviations from
-    their baseline are flagged. Slot statistics are sums and counts per (series, slot, day),
-    aggregated once and joined back, so no series is ever held in one task."""
-    pts = land_points(spark, data_dir).where(F.col("metric_kind") == "GAUGE").withColumn("value", M.point_value())
-    day = F.floor(F.col("time_unix_nano") / F.lit(86_400 * 10**9)).cast("long")
-    slot = F.floor(F.pmod(F.col("time_unix_nano"), F.lit(86_400 * 10**9)) / F.lit(slot_s * 10**9)).cast("int")
-    pts = pts.withColumn("_day", day).withColumn("slot", slot).checkpoint()
+                             threshold: float = 3.0) -> DataFrame:
+    """A daily-seasonal baseline of every gauge series (see :func:`seasonal_baseline`)."""
+    points = land_points(spark, data_dir).where(F.col("metric_kind") == "GAUGE")
+    return seasonal_baseline(points.select(*M.SERIES, "time_unix_nano", M.point_value().alias("value")), slot_s, threshold)
+
+
+def seasonal_baseline(points: DataFrame, slot_s: int = 3600, threshold: float = 3.0) -> DataFrame:
+    """For each slot of the day, the mean and sample deviation of a series' values in that slot on the
+    other days (so a point never predicts itself). Points further than ``threshold`` deviations from
+    their baseline are flagged; without a deviation there is no score. Means and squared deviations
+    are aggregated per (series, slot, day), and a day is taken out of its slot's by the rule for
+    merging them, so large values lose no precision and no series is ever held in one task."""
+    c = F.col
+    day = F.floor(c("time_unix_nano") / F.lit(86_400 * 10**9)).cast("long")
+    slot = F.floor(F.pmod(c("time_unix_nano"), F.lit(86_400 * 10**9)) / F.lit(slot_s * 10**9)).cast("int")
+    pts = points.withColumn("_day", day).withColumn("slot", slot).checkpoint()
     keys = M.SERIES + ["slot"]
-    per_day = pts.groupBy(*keys, "_day").agg(F.sum("value").alias("day_sum"),
-                                             F.sum(F.col("value") ** 2).alias("day_sq"),
-                                             F.count("value").alias("day_n"))
-    totals = per_day.groupBy(*keys).agg(F.sum("day_sum").alias("all_sum"), F.sum("day_sq").alias("all_sq"),
-                                        F.sum("day_n").alias("all_n"), F.count(F.lit(1)).alias("days"))
-    stats = _null_safe_join(per_day, totals, keys)
-    n = F.col("all_n") - F.col("day_n")
-    mean = F.try_divide(F.col("all_sum") - F.col("day_sum"), n.cast("double"))
-    var = F.try_divide((F.col("all_sq") - F.col("day_sq")) - n * mean * mean, (n - 1).cast("double"))
-    stats = stats.select(*keys, "_day", mean.alias("baseline"),
-                         F.sqrt(F.greatest(var, F.lit(0.0))).alias("deviation"),
-                         (F.col("days") - 1).alias("history_days"))
+
+    def moments(of: list[str], name: str) -> DataFrame:
+        return pts.groupBy(*of).agg(F.count("value").alias(f"n_{name}"), F.avg("value").alias(f"mean_{name}"),
+                                    (F.var_pop("value") * F.count("value")).alias(f"squares_{name}"))
+
+    stats = _null_safe_join(moments([*keys, "_day"], "day"), moments(keys, "all"), keys)
+    n = c("n_all") - c("n_day")
+    mean = F.try_divide(c("n_all") * c("mean_all") - c("n_day") * c("mean_day"), n)
+    squares = c("squares_all") - c("squares_day") - n * c("n_day") / c("n_all") * (c("mean_day") - mean) ** 2
+    deviation = F.sqrt(F.greatest(F.when(n > 1, squares / (n - 1)), F.lit(0.0)))
+    stats = stats.select(*keys, "_day", mean.alias("baseline"), F.when(n > 1, deviation).alias("deviation"))
     joined = _null_safe_join(pts.select(*keys, "_day", "time_unix_nano", "value"), stats, keys + ["_day"])
-    z = F.try_divide(F.col("value") - F.col("baseline"), F.col("deviation"))
-    usable = (F.col("history_days") >= min_days) & (F.col("deviation") > 0)
-    return joined.select(
-        *M.SERIES, "time_unix_nano", "slot", "value", "baseline", "deviation",
-        F.when(usable, z).alias("zscore"),
-        F.coalesce(usable & (F.abs(z) > threshold), F.lit(False)).alias("anomaly"))
+    z = F.when(c("deviation") > 0, (c("value") - c("baseline")) / c("deviation"))
+    return joined.select(*M.SERIES, "time_unix_nano", "slot", "value", "baseline", "deviation", z.alias("zscore"),
+                         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("anomaly"))

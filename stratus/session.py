@@ -82,3 +82,10 @@ def matching(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi"
     """Rows of ``df`` whose ``column`` is (``left_semi``) or is not (``left_anti``) among the
     stored one-column ``keys``."""
     return joined(df, keys.select(column), column, how)
+
+
+def smallest(df: DataFrame, rows: int, order: str = "order") -> DataFrame:
+    """At most ``rows`` rows with the smallest values of the number ``order``. The numbers alone are
+    sorted first, so that no other column of a row leaves its task unless it is chosen."""
+    least = df.select(order).orderBy(order).limit(rows).agg(F.max(order)).first()[0]
+    return df.where(F.col(order) <= F.lit(least)).orderBy(order).limit(rows)
