@@ -12,10 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Texts are processed in slices of at most this many bytes (one longer text is its own slice).
 SLICE_BYTES = 2 << 20
 
+#: Spans of so many bytes have a hash of another kind: sums of powers modulo 2^64 cannot tell apart
+#: some pairs of texts with 1,024 letters or more.
+LONG = 512
+
 U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,7 +79,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     total = np.zeros(len(data) + 1, U)
     np.cumsum(values[data] * powers[:len(data)], out=total[1:])
     raw = (total[ends] - total[starts]) * inverse[starts]
-    return mix(raw + (ends - starts).astype(U))
+    hashes = mix(raw + (ends - starts).astype(U))
+    for i in np.flatnonzero(ends - starts >= LONG).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(values[data[starts[i]:ends[i]]].tobytes())
+    return hashes
 
 
 class Words(NamedTuple):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.session import stored
+from stratus.session import smallest, stored
 
 c = F.col
 
@@ -55,7 +55,7 @@ def fit_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang", id: st
     names = [r[0] for r in known.select("lang").distinct().orderBy("lang").collect()]
     scores = np.zeros((len(names), _BINS))
     for k, name in enumerate(names):
-        sample = known.where(c("lang") == name).orderBy("order").limit(rows).select("text").toArrow().combine_chunks()
+        sample = smallest(known.where(c("lang") == name), rows).select("text").toArrow().combine_chunks()
         counts = np.bincount(_trigrams(sample.column("text").chunk(0))[1], minlength=_BINS) + 0.5
         scores[k] = np.log(counts / counts.sum())
     return TrigramModel(names, scores)
@@ -108,12 +108,16 @@ def page_languages(pages: DataFrame, model: TrigramModel, id: str = "page_id", u
     ``lang`` has the best fused odds and ``confidence`` their probability; ``text_lang`` is what
     the text alone says and ``declared`` the markup's language, if any. Null and empty pages are
     judged by their address and host; with no evidence at all the most common language wins. Ties
-    go to the first language in alphabetical order.
+    go to the first language in alphabetical order. A model without languages names none (null).
     """
     n, names = len(model.languages), F.array(*map(F.lit, model.languages))
+    nothing = F.lit(None).cast("string")
     address = F.lower(F.coalesce(c(url), F.lit("")))
     host = F.regexp_extract(address, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     declared = F.lower(F.regexp_extract(F.coalesce(c(html), F.lit("")), r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
+    if not n:
+        return pages.select(c(id).alias(id), nothing.alias("lang"), nothing.cast("double").alias("confidence"),
+                            nothing.alias("text_lang"), F.nullif(declared, F.lit("")).alias("declared"))
     source = pages.select(c(id).alias("id"), host.alias("host"), declared.alias("declared"), c(html).alias("html"))
     rows = stored(text_odds(source, model).withColumns({
         "belief": _belief(c("text_odds")), "every": F.lit(0),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.llm import hashing
+from stratus.session import smallest
 
 KINDS = ["email", "ip", "card", "phone"]
 #: The kind of spans that the random field adds.
@@ -100,9 +101,23 @@ def _likeness(token: str) -> str:
     return token.split("@")[0].lower()
 
 
+def _tokens(text: str, spans: list[tuple[str, int, int]]) -> list[re.Match]:
+    """Tokens with a digit or an @, and those that spell the name in an address found in the text, such
+    as anna.schmidt. A name of letters alone could be any word."""
+    tokens = list(_TOKEN.finditer(text))
+    names = {text[a:b].split("@")[0] for kind, a, b in spans if kind == "email"}
+    names = [re.escape(name) for name in sorted(names) if re.search("[A-Za-z][._+-][A-Za-z]", name)]
+    if names:
+        edges = re.escape(_EDGES)
+        again = re.compile(rf"(?i)(?<!\S)[{edges}]*+(?:{'|'.join(names)})[{edges}]*+(?!\S)")
+        known = {m.start() for m in tokens}
+        tokens = sorted(tokens + [m for m in again.finditer(text) if m.start() not in known], key=re.Match.start)
+    return tokens
+
+
 def graph_of(text: str, spans: list[tuple[str, int, int]]) -> Graph:
     places, keys, shapes = [], [], []
-    for m in _TOKEN.finditer(text):
+    for m in _tokens(text, spans):
         token = m[0].strip(_EDGES)
         if token:
             start = m.start() + m[0].index(token)
@@ -209,9 +224,8 @@ def with_spans(df: DataFrame, field: Field, text: str = "text", spans: str = "sp
 
 def learned(df: DataFrame, id: str = "doc_id", text: str = "text", rows: int = FIT_ROWS) -> Field:
     """Fit the field on at most ``rows`` texts that hold a digit."""
-    sample = (df.where(c_text(text).rlike("[0-9]")).select(F.col(text).alias("text"), F.xxhash64(id).alias("order"))
-              .orderBy("order").limit(rows).select("text"))
-    return fit_field([r[0] for r in sample.collect()])
+    known = df.where(c_text(text).rlike("[0-9]")).select(F.col(text).alias("text"), F.xxhash64(id).alias("order"))
+    return fit_field(smallest(known, rows).toArrow().column("text").to_pylist())
 
 
 def c_text(name: str) -> Column:

@@ -28,8 +28,8 @@ LIMITS = {
     "repeated_words": (8.0, None, 0.4),
 }
 
-#: A source with fewer documents of a language than this uses the cutoffs of the whole language.
-LEAST_DOCUMENTS = 100
+#: Documents of the whole language that count with each source's own, so that small sources lean on it.
+PRIOR_DOCUMENTS = 100
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -104,16 +104,18 @@ def _sketches(rows: DataFrame) -> DataFrame:
 def cutoffs(sketches: DataFrame) -> DataFrame:
     """(lang, source) with the lowest and highest allowed value of every measure.
 
-    The middle is the median. The spread is its distance to the 10th percentile, so that a group
+    Quantiles of a source are weighted means of its own and its language's, by their numbers of
+    documents. The middle is the median. The spread is its distance to the 10th percentile, so that a group
     may be bad by half without moving its own cutoffs much.
     """
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LIMITS))
     rows = sketches.join(merged, sketches.lang.eqNullSafe(merged.lang)).drop(merged.lang)
     bounds = []
     for measure, (above, below, least) in LIMITS.items():
-        sketch = F.when(c("n") >= LEAST_DOCUMENTS, c(measure)).otherwise(c(f"all_{measure}"))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        spread = middle - F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
+        middle, tenth = ((c("n") * F.kll_sketch_get_quantile_double(measure, F.lit(share))
+                          + PRIOR_DOCUMENTS * F.kll_sketch_get_quantile_double(f"all_{measure}", F.lit(share)))
+                         / (c("n") + PRIOR_DOCUMENTS) for share in (0.5, 0.1))
+        spread = middle - tenth
         bounds.append((middle + F.greatest(F.lit(least), above * spread)).alias(f"high_{measure}"))
         if below is not None:
             bounds.append((middle - F.greatest(F.lit(least), below * spread)).alias(f"low_{measure}"))

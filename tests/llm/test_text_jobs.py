@@ -12,7 +12,9 @@ import corpus_pipeline
 from stratus.llm import (bpe, contamination, hashing, jaccard, language, passages, private, quality, sharding, toxicity,
                          transducer, vocabulary)
 
-ODD = [None, "", " ", "one", "one", "Hello, it's 1999!\n\n  Don't  ", "a" * 3000, "<|endoftext|>x<|endoftext|>", "漢字 é ñ 😀"]
+#: Two texts of 2,048 letters that sums of powers modulo 2^64 cannot tell apart.
+TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(2048)) for k in (0, 1)]
+ODD = [*TWINS, None, "", " ", "one", "one", "Hello, it's 1999!\n\n  Don't  ", "a" * 3000, "<|endoftext|>x<|endoftext|>", "漢字 é ñ 😀"]
 
 
 def words(n, seed):
@@ -220,3 +222,18 @@ def test_slices_keep_every_row():
     batch = pa.record_batch({"text": pa.array(["x" * 10, None, "y" * 50, ""] * 5)})
     parts = list(hashing.slices(iter([batch]), limit=30))
     assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
+
+
+def test_a_name_from_an_address_is_found_again():
+    """Names and addresses made up for the test."""
+    text = "Write to anna.schmidt@x.de or to support@x.de.\nAnna.Schmidt (anna.schmidt) asks for support."
+    field = private.fit_field([text])
+    found = [text[a:b] for kind, a, b in private.private_spans(field, text) if kind == private.LINKED]
+    assert found == ["Anna.Schmidt", "anna.schmidt"]
+
+
+def test_pages_without_a_known_language(spark):
+    docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
+    pages = spark.createDataFrame([(1, "http://x.de", "<html lang='de'>")], "page_id long, url string, html string")
+    (row,) = language.page_languages(pages, language.fit_trigrams(docs)).collect()
+    assert tuple(row) == (1, None, None, None, "de")
