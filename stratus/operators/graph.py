@@ -69,6 +69,53 @@ def reachability(edges: DataFrame) -> DataFrame:
     return reach
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """(snapshot_id, node, component) of all nodes that lie on a cycle of two or more nodes. The
+    component, all nodes that reach each other, is named by its smallest node.
+
+    Nodes without a way in or out are trimmed. Then each node learns the smallest node that reaches it.
+    The smallest node itself and what reaches it among those that it reaches are a component. It leaves
+    the graph, with all edges between nodes that learned different names, and the search goes on with
+    the rest. Only edges and one name per node are stored, never pairs of connected nodes.
+    """
+    checkpoint_dir(edges.sparkSession)
+    node = ["snapshot_id", "node"]
+    rest, found, size = edges.where(c("src") != c("dst")).select("snapshot_id", "src", "dst").distinct().checkpoint(), None, -1
+    while True:
+        while (now := rest.count()) != size:  # trim
+            size = now
+            ends = {end: rest.select("snapshot_id", c(end).alias("node")).distinct() for end in ("src", "dst")}
+            rest = (rest.join(ends["dst"].withColumnRenamed("node", "src"), ["snapshot_id", "src"], "left_semi")
+                    .join(ends["src"].withColumnRenamed("node", "dst"), ["snapshot_id", "dst"], "left_semi").checkpoint())
+        if not size:
+            return found if found is not None else ends["src"].limit(0).withColumn("component", c("node"))
+        names = rest.select("snapshot_id", c("src").alias("node")).distinct().withColumn("name", c("node")).checkpoint()
+        changed = names
+        while not changed.isEmpty():
+            told = (changed.withColumnRenamed("node", "src").join(rest, ["snapshot_id", "src"])
+                    .groupBy("snapshot_id", c("dst").alias("node")).agg(F.min("name").alias("told")))
+            changed = names.join(told, node).where(c("told") < c("name")).select(*node, c("told").alias("name")).checkpoint()
+            names = (names.join(changed.withColumnRenamed("name", "new"), node, "left")
+                     .select(*node, F.coalesce("new", "name").alias("name")).checkpoint())
+        rest = (rest.join(names.toDF("snapshot_id", "src", "name"), ["snapshot_id", "src"])
+                .join(names.toDF("snapshot_id", "dst", "other"), ["snapshot_id", "dst"])
+                .where(c("name") == c("other")).select("snapshot_id", "src", "dst", "name").checkpoint())
+        frontier = names.where(c("node") == c("name")).select(*node, c("name").alias("component")).checkpoint()
+        group = frontier
+        while not frontier.isEmpty():  # backwards from each smallest node
+            frontier = (frontier.withColumnRenamed("node", "dst").join(rest, ["snapshot_id", "dst"])
+                        .select("snapshot_id", c("src").alias("node"), "component").distinct()
+                        .join(group, node, "left_anti").checkpoint())
+            group = group.unionByName(frontier)
+        # a smallest node that nothing leads back to is no component
+        many = group.groupBy("snapshot_id", "component").count().where("count > 1").drop("count")
+        cycles = group.join(many, ["snapshot_id", "component"]).select(*node, "component").checkpoint()
+        found = cycles if found is None else found.unionByName(cycles)
+        for end in ("src", "dst"):
+            rest = rest.join(group.select("snapshot_id", c("node").alias(end)), ["snapshot_id", end], "left_anti")
+        rest, size = rest.select("snapshot_id", "src", "dst").checkpoint(), -1
+
+
 def link_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in the undirected ``links`` (a, b): the smallest node
     that links reach. Nodes may be of any type with an order; nulls and self-links are ignored.

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.times import ns_to_date
+from stratus.operators import logs as L
 from stratus.operators import metrics as M
+from stratus.operators.combine import as_log_rows, stacked, without_repeats
+from stratus.plans import pages
 from stratus.plans.logs import log_rows
 from stratus.plans.metrics import land_points
 from stratus.sources.landed import read_landed
@@ -77,6 +80,21 @@ def union_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return cloud.unionByName(app, allowMissingColumns=True)
 
 
+def combine_log_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed entries, entries that stored API scans would have read, and application rows in the log
+    schema. A scanned entry that has also landed, or was scanned before, is left out."""
+    landed = log_rows(spark, data_dir)
+    items = pages.api_scan_replay(spark, data_dir).join(
+        read_landed(spark, data_dir, "response_pages").where(c("kind") == "entries").select("scan_id").distinct(), "scan_id")
+    entries = L.extract_fields(L.parse_entries(items.withColumnRenamed("item", "value")))
+    place = ["scan_id", "page_no", "pos"]
+    scanned = entries.select(*place, c("_log_name").alias("log_name"), c("_insert_id").alias("insert_id"), *L.log_columns())
+    app = as_log_rows(read_landed(spark, data_dir, "app_logs"), {
+        "time_unix_nano": F.try_multiply(c("timestamp"), F.lit(1_000_000)), "severity_text": c("severity"),
+        "body": c("message"), "service_name": c("service")})
+    return stacked({"landed": landed, "scanned": without_repeats(scanned, place, landed), "app": app})
+
+
 def slo_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     status = attr_number("log_attributes", "http.response.status_code")
     rows = log_rows(spark, data_dir, ["service_name", "log_attributes"]).withColumn("_s", status).where(

@@ -135,20 +135,20 @@ def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly connected groups: u and v share a group when each reaches the other."""
-    edges, verts = _graph(spark, data_dir)
-    reach = G.reachability(edges).select("snapshot_id", "src", "dst")
-    back = reach.select("snapshot_id", c("src").alias("dst"), c("dst").alias("src"))
-    mutual = reach.join(back, ["snapshot_id", "src", "dst"]).where(c("src") != c("dst"))
-    groups = mutual.groupBy("snapshot_id", c("src").alias("service")).agg(
-        F.min("dst").alias("other_min"), F.count(F.lit(1)).alias("others"))
-    loops = edges.where(c("src") == c("dst")).select("snapshot_id", c("src").alias("service"),
-                                                     F.lit(True).alias("self_loop"))
-    j = verts.join(groups, ["snapshot_id", "service"], "left").join(loops, ["snapshot_id", "service"], "left")
-    j = j.where(c("others").isNotNull() | c("self_loop").isNotNull())
-    return j.select("snapshot_id", "service",
-                    F.least(c("service"), F.coalesce(c("other_min"), c("service"))).alias("group_id"),
-                    (F.coalesce(c("others"), F.lit(0)) + 1).cast("long").alias("group_size"))
+    """Services in call cycles: groups that all reach each other, and services that call themselves."""
+    edges, _ = _graph(spark, data_dir)
+    return cycles(edges)
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    groups = G.strong_components(edges)
+    sizes = groups.groupBy("snapshot_id", "component").agg(F.count("*").alias("group_size"))
+    rows = groups.join(sizes, ["snapshot_id", "component"]).select(
+        "snapshot_id", c("node").alias("service"), c("component").alias("group_id"), "group_size")
+    alone = (edges.where(c("src") == c("dst")).select("snapshot_id", c("src").alias("service")).distinct()
+             .join(rows, ["snapshot_id", "service"], "left_anti"))
+    return rows.unionByName(alone.select("snapshot_id", "service", c("service").alias("group_id"),
+                                         F.lit(1).cast("long").alias("group_size")))
 
 
 def service_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ windows and buckets that can still change lies in Spark's state store, by event
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,14 +39,8 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def run_to_completion(writer, max_batches: int | None = None) -> None:
-    """Process everything available now, then stop (restartable from the checkpoint). With
-    ``max_batches`` only that many micro-batches are run."""
-    if max_batches is not None:
-        for _ in range(max_batches):
-            query = writer.trigger(once=True).start()
-            query.awaitTermination()
-        return
+def run_to_completion(writer) -> None:
+    """Process everything available now, then stop (restartable from the checkpoint)."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
@@ -78,8 +73,12 @@ def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
     the stream stops after that many micro-batches; the next call reads on from there.
     """
     stream = read_stream(spark, source, "log_entries", max_files_per_trigger)
+    begun: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        begun.append(batch_id)
+        if max_batches is not None and len(begun) > max_batches:
+            raise StopIteration("enough micro-batches")  # this one is not committed and comes again
         rows, bad = L.normalize(batch.select("ingest_id", "value"))
         bad.write.mode("overwrite").parquet(f"{output}_quarantine/batch_id={batch_id}")
         rows = rows.select(*L.LOG_COLUMNS, c("log_name").alias("_log_name"), c("insert_id").alias("_insert_id"),
@@ -98,10 +97,31 @@ def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
                     .unionByName(rows.where(~keyed).join(seen_ids, "_ingest_id", "left_anti")))
         rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{output}/batch_id={batch_id}")
 
-    run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), max_batches)
+    try:
+        run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    except StreamingQueryException:
+        if max_batches is None or len(begun) <= max_batches:
+            raise
     return spark.read.schema(STORED_LOGS).parquet(output).select(*L.LOG_COLUMNS)
 
 
+def reconciled(streamed: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per event date the rows of both log tables and how many only one of them has. Whole rows are
+    compared, each as often as it occurs; JSON bags count as equal if their values are."""
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        row = F.to_json(F.struct(*[F.coalesce(F.to_json(F.try_parse_json(x)), c(x)).alias(x) if x.endswith("_attributes")
+                                   else c(x) for x in L.LOG_COLUMNS]))
+        return (df.groupBy(ns_to_date(c("time_unix_nano")).alias("event_date"), F.sha2(row, 256).alias("row"))
+                .agg(F.count("*").alias(name)))
+
+    both = counted(landed, "l").withColumn("s", F.lit(0)).unionByName(counted(streamed, "s").withColumn("l", F.lit(0)))
+    both = both.groupBy("event_date", "row").agg(F.sum("l").alias("l"), F.sum("s").alias("s"))
+    return both.groupBy("event_date").agg(
+        F.sum("l").alias("land_rows"), F.sum("s").alias("stream_rows"),
+        F.sum(F.greatest(c("l") - c("s"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(c("s") - c("l"), F.lit(0))).alias("extra_rows"))
+
+
 def stream_error_counts(spark: SparkSession, logs: str, output: str, checkpoint: str, delay: str = "45 days",
                         complete: bool = True) -> DataFrame:
     """Error-class entries per service in one-minute event-time windows, over the log table that

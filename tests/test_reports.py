@@ -5,7 +5,10 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from stratus.operators.combine import as_log_rows, stacked, without_repeats
+from stratus.operators.logs import LOG_COLUMNS
 from stratus.plans import analytics, metrics
 
 HOUR = 3600 * 10**9
@@ -40,3 +43,21 @@ def test_baseline_leaves_the_own_day_out(spark):
         assert got["baseline"] == pytest.approx(statistics.fmean(others), rel=1e-15)
         assert got["deviation"] == pytest.approx(statistics.stdev(others), rel=1e-2)
         assert got["anomaly"] == (abs(got["zscore"]) > 3)
+
+
+def test_any_tables_in_the_log_schema(spark):
+    """Three made-up sources: the first wins over repeats in the second."""
+    schema = "log_name string, time_unix_nano long, insert_id string, Body string, place int"
+    landed = spark.createDataFrame([("l", 1, "a", "landed", 0), (None, 1, "b", "no log", 0)], schema)
+    scanned = spark.createDataFrame([("l", 1, "a", "again", 1), ("l", 2, "a", "second", 3), ("l", 2, "a", "first", 2),
+                                     (None, 1, "b", "kept", 4), (None, 1, "b", "kept", 5)], schema)
+    app = spark.createDataFrame([("", 7, "12")], "body string, level long, Severity_Number string")
+    rows = stacked({"landed": as_log_rows(landed), "scanned": as_log_rows(without_repeats(scanned, ["place"], landed)),
+                    "app": as_log_rows(app, {"flags": F.col("level")})})
+    assert rows.columns == ["source", *LOG_COLUMNS]
+    got = sorted((r["source"], r["time_unix_nano"], r["body"], r["severity_number"], r["flags"]) for r in rows.collect()
+                 if r["source"] != "app")
+    assert got == [("landed", 1, "landed", None, None), ("landed", 1, "no log", None, None), ("scanned", 1, "kept", None, None),
+                   ("scanned", 1, "kept", None, None), ("scanned", 2, "first", None, None)]
+    (row,) = rows.where("source = 'app'").collect()
+    assert (row["body"], row["severity_number"], row["flags"]) == (None, 12, 7)

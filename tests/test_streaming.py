@@ -57,6 +57,8 @@ def test_log_and_error_streams_over_several_files_and_a_restart(spark, tmp_path)
     for i, documents in enumerate(FILES[:3]):
         _land(spark, source, "log_entries", documents, 10 * i)
     jobs.stream_logs(spark, source, logs, logs + "_ckpt", max_batches=2)  # stops with a file unread
+    assert {r[0] for r in spark.read.parquet(logs + "_quarantine").select("batch_id").collect()} == {0}
+    assert spark.read.parquet(logs).count() == 4
     open_windows = jobs.stream_error_counts(spark, logs, counts, counts + "_ckpt", complete=False)
     assert open_windows.collect() == []
     _land(spark, source, "log_entries", FILES[3], 30)
@@ -64,6 +66,8 @@ def test_log_and_error_streams_over_several_files_and_a_restart(spark, tmp_path)
     landed = spark.read.schema(SCHEMAS["log_entries"]).parquet(source)
     expected, bad = L.normalize(landed)
     assert _rows(streamed) == _rows(expected.select(*L.LOG_COLUMNS))
+    assert {tuple(r)[1:] for r in jobs.reconciled(streamed, expected).collect()} == {(7, 7, 0, 0)}
+    assert {tuple(r)[1:] for r in jobs.reconciled(streamed.where("body IS NULL"), expected).collect()} == {(7, 0, 7, 0)}
     assert spark.read.parquet(logs + "_quarantine").count() == bad.count() == 3
     for _ in range(2):  # the second run finds nothing to do
         found = jobs.stream_error_counts(spark, logs, counts, counts + "_ckpt")

@@ -110,3 +110,22 @@ def test_reachability_and_components(spark):
     assert reach == want
     comps = {r["service"]: r["component_id"] for r in G.components(G.edge_list(deps), G.vertices(deps)).collect()}
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "f", "g": "f"}
+
+
+def test_cycles_equal_mutual_reachability(spark):
+    import random
+    from stratus.plans import topology
+    r, edges = random.Random(6), set()
+    for snapshot in ("s1", "s2", "s3"):
+        nodes = [f"n{i:02}" for i in range(16)]
+        edges |= {(snapshot, r.choice(nodes), r.choice(nodes)) for _ in range(r.choice([14, 20, 30]))}
+    edges |= {("s4", "a", "b"), ("s4", "b", "c"), ("s5", "x", "x")}
+    reach = {(s, a, b) for s, a, b in edges}
+    while more := {(s, a, d) for s, a, b in reach for t, x, d in edges if (s, b) == (t, x)} - reach:
+        reach |= more
+    expected = set()
+    for s, a in {(s, a) for s, a, b in reach if (s, b, a) in reach}:
+        group = {b for t, x, b in reach if (t, x) == (s, a) and (s, b, a) in reach}
+        expected.add((s, a, min(group), len(group)))
+    got = topology.cycles(spark.createDataFrame(sorted(edges), "snapshot_id string, src string, dst string")).collect()
+    assert {tuple(x) for x in got} == expected and len(got) == len(expected) > 8
