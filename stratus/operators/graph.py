@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import checkpoint_dir
+from stratus.session import checkpoint_dir, stored
 
 c = F.col
 
@@ -127,9 +127,9 @@ def link_components(links: DataFrame) -> DataFrame:
     def mark(edges: DataFrame):
         return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
-    checkpoint_dir(links.sparkSession)
     edges = (links.where(c("a") != c("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(edges)
     before, now = None, mark(edges)
     while now != before:
         both = edges.unionByName(edges.select(c("b").alias("a"), c("a").alias("b")))
@@ -139,7 +139,7 @@ def link_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(c("b").alias("a"), c("m").alias("b")).where(c("a") != c("b"))
                  .unionByName(least.select("a", c("m").alias("b"))).distinct())
-        edges = small.checkpoint()
+        edges = stored(small)
         before, now = now, mark(edges)
     roots = edges.select(c("b").alias("node"), c("b").alias("component")).distinct()
     return edges.select(c("a").alias("node"), c("b").alias("component")).unionByName(roots)

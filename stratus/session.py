@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +59,39 @@ def table_path(spark: SparkSession, name: str) -> str:
     return tables_dir(spark).rstrip("/") + "/" + name
 
 
+#: Folder of the job that is running, "" outside of one.
+_job_folder: ContextVar[str] = ContextVar("job_folder", default="")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back, so that
     later steps neither recompute it nor depend on the executors that made it."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    folder = _job_folder.get() or checkpoint_dir(df.sparkSession)
+    path = f"{folder.rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidied(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose stored intermediate results are removed as soon as its own result is written. Every
+    call has a new folder for them; of nested jobs, the inner one's result goes when the outer one ends."""
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        spark = SparkSession.active()
+        folder = f"{(_job_folder.get() or checkpoint_dir(spark)).rstrip('/')}/job-{uuid.uuid4().hex}"
+        outer = _job_folder.set(folder)
+        try:
+            try:
+                result = job(*args, **kwargs)
+            finally:
+                _job_folder.reset(outer)
+            return stored(result)
+        finally:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return run
+
+
 def with_row_keys(df: DataFrame) -> DataFrame:
     """Add ROW_KEY, a number of its own for every row, and store the rows so that it stays the same.
     Filters that decide by it treat rows with a null or repeated id each by itself."""
