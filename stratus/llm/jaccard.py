@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import hashing
 from stratus.operators.graph import link_components
-from stratus.session import joined, matching, stored
+from stratus.session import joined, matching, stored, tidied
 
 c = F.col
 
@@ -252,6 +252,7 @@ def with_first(index: DataFrame) -> DataFrame:
             .select(c("node").alias("a"), "b"))
 
 
+@tidied
 def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 4,
                    percent: int = 85) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of at least ``percent`` / 100.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.session import smallest, stored
+from stratus.session import smallest, stored, tidied
 
 c = F.col
 
@@ -101,6 +101,7 @@ def _shares(rows: DataFrame, keys: list[str], n: int, parent: DataFrame | None,
                                         for k in range(n))).alias(name))
 
 
+@tidied
 def page_languages(pages: DataFrame, model: TrigramModel, id: str = "page_id", url: str = "url",
                    html: str = "html") -> DataFrame:
     """(id, lang, confidence, text_lang, declared) of every page.

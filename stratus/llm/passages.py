@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import hashing
 from stratus.operators.graph import link_components
-from stratus.session import joined, matching, stored
+from stratus.session import joined, matching, stored, tidied
 
 c = F.col
 
@@ -212,6 +212,7 @@ def numbered_runs(places: DataFrame, *keys: str) -> DataFrame:
     return places.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(order)).drop("fresh")
 
 
+@tidied
 def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5,
                       percent: int = 80) -> DataFrame:
     """Passages that stand in two or more documents, exactly or with a Jaccard similarity of at least

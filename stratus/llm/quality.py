@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.session import ROW_KEY, matching, stored, with_row_keys
+from stratus.session import ROW_KEY, matching, stored, tidied, with_row_keys
 
 c = F.col
 
@@ -122,6 +122,7 @@ def cutoffs(sketches: DataFrame) -> DataFrame:
     return rows.select("lang", "source", *bounds)
 
 
+@tidied
 def judged(df: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
            source: str = "source") -> DataFrame:
     """The counts of every row's whole text, whether it fails the fixed base rules, and ``kept``.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import hashing
 from stratus.operators.graph import link_components
-from stratus.session import joined, stored
+from stratus.session import joined, stored, tidied
 
 c = F.col
 U = np.uint64
@@ -157,6 +157,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).distinct()
 
 
+@tidied
 def fingerprint_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = 3) -> DataFrame:
     """Groups of texts whose fingerprints differ in at most two bits, directly or through others.
 
