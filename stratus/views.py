@@ -3,7 +3,8 @@
 ``attach(spark, "ops", data_dir, project=..., start_time="-7d")`` registers
 ``ops_logs_entries``, ``ops_alerts_open``, ``ops_alerts_policies`` and
 ``ops_service_map_dependencies``. The filter, time window and order apply to the log view;
-the row cap applies to all four. Unknown options are rejected.
+the row cap applies to all four. Unknown options are rejected. Relative times count back from the
+time of each query, unless ``now`` is given.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import filters
 from stratus.operators import logs as L
-from stratus.plans import NOW, PROJECT
-from stratus.plans import alerts, topology
+from stratus.plans import PROJECT, alerts, topology
 from stratus.plans import logs as log_jobs
 
 OPTIONS = {"project", "resource_names", "filter", "start_time", "end_time", "now", "order_by", "max_rows"}
@@ -26,17 +26,23 @@ def attach(spark: SparkSession, name: str, data_dir: str, **options) -> list[str
         raise ValueError(f"unknown attach options: {sorted(unknown)}")
     project = options.get("project", PROJECT)
     names = options.get("resource_names") or [f"projects/{project}"]
-    now = options.get("now", NOW)
+    now = options.get("now")
     order_by = options.get("order_by", "timestamp desc")
     max_rows = int(options.get("max_rows", 0))
     filters.check_cap(order_by, max_rows)
     start, end = options.get("start_time"), options.get("end_time")
-    filters.window_bounds(start, end, now)
-    logs = filters.resource_scope(log_jobs.log_rows(spark, data_dir), names)
-    logs = filters.time_window(logs, start, end, now) if (start or end) else logs
+    filters.window_bounds(start, end, 0 if now is None else now)
+
+    def chosen(entries: DataFrame) -> DataFrame:
+        entries = filters.resource_scope(entries, names)
+        return filters.time_window(entries, start, end, now) if start or end else entries
+
+    logs = log_jobs.log_rows(spark, data_dir, within=chosen)
     if options.get("filter"):
         logs = filters.filter_predicate(logs, options["filter"])
-    logs = filters.top_rows(logs, order_by, max_rows).select(*L.LOG_COLUMNS)
+    if max_rows:
+        logs = filters.top_rows(logs, order_by, max_rows)
+    logs = logs.select(*L.LOG_COLUMNS)
     tables = {
         "logs_entries": logs,
         "alerts_open": alerts.read_open_alerts(spark, data_dir),

@@ -2,12 +2,13 @@
 
 import json
 import statistics
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratus import sql_readers
-from stratus.operators import text_filters
+from stratus import sql_readers, views
+from stratus.operators import filters, text_filters
 from stratus.plans import logs, metrics, topology
 
 NOW = "2026-03-30T00:00:00Z"
@@ -24,9 +25,9 @@ def test_sql_readers_equal_the_program_readers(spark, small_dir):
     from_sql = spark.sql(f"SELECT * FROM read_logs(filter => '{filter}', start_time => '-9d', now => TIMESTAMP '{NOW}')")
     program = logs.read_logs(spark, small_dir, start_time="-9d", max_rows=0, filter=filter)
     assert _rows(from_sql) == _rows(program) != []
-    from_sql = spark.sql(f"SELECT * FROM read_metrics(start_time => '2026-03-03T00:00:00.5Z', filter => '{LATENCY}', "
+    from_sql = spark.sql(f"SELECT * FROM read_metrics(start_time => '2026-03-01T00:00:00.5Z', filter => '{LATENCY}', "
                          f"now => TIMESTAMP '{NOW}')")
-    program = metrics.read_metrics(spark, small_dir, filter=LATENCY, start_time="2026-03-03T00:00:00.5Z", end_time="now")
+    program = metrics.read_metrics(spark, small_dir, filter=LATENCY, start_time="2026-03-01T00:00:00.5Z", end_time="now")
     assert _rows(from_sql) == _rows(program) != []
     from_sql = spark.sql("SELECT * FROM read_service_dependencies()")
     assert _rows(from_sql) == _rows(topology.read_service_dependencies(spark, small_dir))
@@ -80,3 +81,23 @@ def test_aggregated_reader_equals_plain_arithmetic(spark, small_dir):
 def test_bad_aggregations_are_refused(spark, arguments):
     with pytest.raises(ValueError):
         metrics.read_metrics(spark, "/nowhere", **arguments)
+
+
+def test_attached_views(spark, small_dir):
+    views.attach(spark, "old", small_dir, start_time="-9d", now=NOW, filter="severity_number >= 17")
+    program = logs.read_logs(spark, small_dir, start_time="-9d", max_rows=0, filter="severity >= ERROR")
+    assert _rows(spark.table("old_logs_entries")) == _rows(program) != []
+    views.attach(spark, "live", small_dir, start_time="-1h")
+    assert spark.table("live_logs_entries").isEmpty()
+    views.detach(spark, "live")
+    with pytest.raises(ValueError):
+        views.attach(spark, "bad", small_dir, start_time="yesterday")
+
+
+def test_windows_of_views_move_with_time(spark):
+    soon = (int(time.time()) + 8) * 10**9
+    df = spark.createDataFrame([(soon,)], "time_unix_nano long")
+    filters.time_window(df, "-1h", "now", None).createOrReplaceTempView("moving")
+    assert spark.table("moving").collect() == []
+    time.sleep(max(0, soon / 1e9 + 1 - time.time()))
+    assert len(spark.table("moving").collect()) == 1
