@@ -134,6 +134,16 @@ def shingles_of(words: Words, width: int) -> Shingles:
     return Shingles(mix(total + length * U(_BASE))[keep], text[keep], np.flatnonzero(keep))
 
 
+def run_hashes(words: Words, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of chosen runs of words, each ``lengths`` long; equal to those of shingles of the same words."""
+    total = lengths.astype(U) * U(_BASE)
+    for k in range(int(lengths.max(initial=0))):
+        factor = U(int(mix(np.array([k + 1], U))[0]) | 1)
+        longer = np.flatnonzero(lengths > k)
+        total[longer] += words.hashes[first[longer] + k] * factor
+    return mix(total)
+
+
 def distinct(shingles: Shingles, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, and each text's bounds."""
     order = np.lexsort((shingles.hashes, shingles.texts))

@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, found by MinHash of word windows and extended to their full length.
-
-Copied passages seldom begin or end at a line break, so texts are sampled by content: of every 17
-runs of eight words in a row, the one with the smallest hash is a piece. Documents that share 24
-words in a row therefore share a piece. Of short texts every run of eight words is a piece, and the
-smallest one is looked up in all texts. A shared piece only proposes two documents. Their texts are
-then compared word by word, and each passage that they have in common is reported whole, with the
-words changed inside it as long as the two copies keep the asked Jaccard similarity.
+"""Passages that repeat across documents, found by banded MinHash values and extended to their full length.
+
+Copied passages seldom begin or end at a line break, so texts are cut into paragraphs by content: the
+smallest hash (the MinHash) of every 16 runs of eight words in a row anchors one. Its two bands are the anchor
+with the eight words after it and with the eight before it. Documents that share 23 words in a row therefore
+share a band, and a shared band proves 16 common words. Colliding documents are then compared
+word by word, once, and each passage that they have in common is reported whole, with the words changed
+inside it as long as the two copies keep the asked Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -24,59 +24,113 @@ from stratus.session import joined, matching, stored, tidied
 
 c = F.col
 
-PIECE_WORDS = 8
-PIECE_WINDOW = 17
-#: Any run of so many words holds a piece; shorter passages are reported only if they are whole texts.
-PASSAGE_WORDS = PIECE_WORDS + PIECE_WINDOW - 1
-#: Texts with fewer words give all their pieces: one changed word may leave no longer run.
-SHORT_WORDS = 2 * PASSAGE_WORDS + 1
-#: Pieces of short texts are looked up in blocks of about so many; each block is one pass.
-BLOCK_PIECES = 4_000_000
+ANCHOR_WORDS = 8
+ANCHOR_WINDOW = 16
+#: A band is an anchor with as many words on one side. Common runs of so many words are passages.
+BAND_WORDS = 2 * ANCHOR_WORDS
+#: Any run of so many words holds an anchor and one of its bands.
+CERTAIN_WORDS = ANCHOR_WORDS + ANCHOR_WINDOW - 1
+#: Short texts are looked up in all others in blocks of about so many; each block is one pass.
+BLOCK_TEXTS = 2_000_000
 #: A text that is compared with many others is sent out in copies, each for about so many.
 PARTNERS = 256
 
 
-def piece_places(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest of every PIECE_WINDOW hashes in a row."""
-    if len(hashes) <= PIECE_WINDOW:
+def anchor_places(hashes: np.ndarray) -> np.ndarray:
+    """Places of the smallest of every ANCHOR_WINDOW hashes in a row."""
+    if len(hashes) <= ANCHOR_WINDOW:
         return np.unique(hashes.argmin(keepdims=True)) if len(hashes) else np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WINDOW)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, ANCHOR_WINDOW)
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
-def _pieces(docs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """(id, piece, least): the hashes of every text's pieces, each once, or of those runs that are
-    among the sorted ``wanted``. ``least`` marks the smallest one of a text that is too short to share
-    a piece with every text that holds it."""
+def band_places(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
+    """(text, first word) of the bands of all anchors, as far as they lie within their text."""
+    runs = hashing.shingles_of(words, ANCHOR_WORDS)
+    chosen = anchor_places(runs.hashes)
+    texts, first = runs.texts[chosen], runs.first_words[chosen]
+    texts, first = np.concatenate([texts, texts]), np.concatenate([first, first - ANCHOR_WORDS])
+    inside = (first >= words.bounds[texts]) & (first + BAND_WORDS <= words.bounds[texts + 1])
+    return texts[inside], first[inside]
+
+
+def trimmed_places(words: hashing.Words, width: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, length) of short texts with and without a few words at their ends. Two texts whose
+    longest common run is too short to be certain of a band are similar only if they differ by such words."""
+    lengths = np.diff(words.bounds)
+    spare = np.maximum(lengths - width + 1, 0) * (100 - percent) // 100
+    short = np.flatnonzero((lengths > 0) & (lengths - spare < CERTAIN_WORDS))
+    most = int(spare[short].max(initial=0))
+    parts = [(t := short[spare[short] >= a + b], words.bounds[t] + a, lengths[t] - a - b)
+             for a in range(most + 1) for b in range(most + 1 - a)]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted, non-empty ``known``."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _batch(ids: pa.Array, texts: np.ndarray, keys: np.ndarray, opening: pa.Array | None = None) -> pa.RecordBatch:
+    columns = {"id": ids.take(pa.array(texts)), "key": pa.array(keys.view(np.int64))}
+    return pa.RecordBatch.from_pydict(columns | ({} if opening is None else {"opening": opening}))
+
+
+def _bands(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, key, opening): hashes of every text's bands and, of short texts, of the trimmed ones. The whole of a
+    text that is too short to share a band with every text that holds it comes with its first words' hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
-            data, at = hashing.flat_bytes(batch.column("text"))
-            words = hashing.words_of(data, at)
-            runs, lengths = hashing.shingles_of(words, PIECE_WORDS), np.diff(words.bounds)
-            if wanted is None:
-                chosen = np.union1d(piece_places(runs.hashes), np.flatnonzero(lengths[runs.texts] < SHORT_WORDS))
-            else:
-                known = wanted.value
-                chosen = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs.hashes), len(known) - 1)] == runs.hashes)
-            pieces, bounds = hashing.distinct(hashing.Shingles(*(x[chosen] for x in runs)), batch.num_rows)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            least = np.zeros(len(pieces), bool)
-            least[bounds[:-1][(lengths >= PIECE_WORDS) & (lengths < PASSAGE_WORDS) & (np.diff(bounds) > 0)]] = True
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(pieces.view(np.int64)),
-                                              pa.array(least)], names=["id", "piece", "least"])
-
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, piece long, least boolean")
-
-
-def all_pieces(docs: DataFrame) -> DataFrame:
-    """(id, piece) of all texts, with the places where a longer text may hold a whole short one."""
-    pieces = stored(_pieces(docs))
-    short = stored(pieces.where("least").select("piece").distinct())
-    found, blocks = pieces.select("id", "piece"), -(-short.count() // BLOCK_PIECES)
+            words = hashing.words_of(*hashing.flat_bytes(batch.column("text")))
+            texts, first = band_places(words)
+            keys = hashing.run_hashes(words, first, np.full(len(first), BAND_WORDS))
+            order = np.lexsort((keys, texts))
+            texts, keys = texts[order], keys[order]
+            fresh = np.ones(len(keys), bool)
+            fresh[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])
+            texts, keys = texts[fresh], keys[fresh]
+            yield _batch(batch.column("id"), texts, keys, pa.nulls(len(keys), pa.int64()))
+            texts, first, lengths = trimmed_places(words, width, percent)
+            whole = lengths == np.diff(words.bounds)[texts]
+            held = whole & (lengths >= ANCHOR_WORDS) & (lengths < CERTAIN_WORDS)
+            opening = hashing.run_hashes(words, first, np.minimum(lengths, ANCHOR_WORDS))
+            yield _batch(batch.column("id"), texts, hashing.run_hashes(words, first, lengths),
+                         pa.array(opening.view(np.int64), mask=~held))
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, opening long")
+
+
+def _holders(docs: DataFrame, short: Broadcast) -> DataFrame:
+    """(id, key) of texts that hold a whole short one. ``short`` has the sorted hashes of their first words and
+    of all their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        openings, wholes = short.value
+        for batch in hashing.slices(batches):
+            words = hashing.words_of(*hashing.flat_bytes(batch.column("text")))
+            runs = hashing.shingles_of(words, ANCHOR_WORDS)
+            begun = _among(runs.hashes, openings)
+            texts, first = runs.texts[begun], runs.first_words[begun]
+            for length in range(ANCHOR_WORDS, CERTAIN_WORDS):
+                inside = first + length <= words.bounds[texts + 1]
+                texts, first = texts[inside], first[inside]
+                keys = hashing.run_hashes(words, first, np.full(len(first), length))
+                found = _among(keys, wholes)
+                if found.any():
+                    yield _batch(batch.column("id"), texts[found], keys[found])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long")
+
+
+def all_bands(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, key) of all texts, with the keys of the short texts that they hold."""
+    bands = stored(_bands(docs, width, percent))
+    short = stored(bands.where("opening IS NOT NULL").select("key", "opening").distinct())
+    found, blocks = bands.select("id", "key"), -(-short.count() // BLOCK_TEXTS)
     for block in range(blocks):
-        part = short.where(F.pmod("piece", F.lit(blocks)) == block).toArrow().column("piece").to_numpy()
-        wanted = docs.sparkSession.sparkContext.broadcast(np.sort(part.view(np.uint64)))
-        found = found.unionByName(stored(_pieces(docs, wanted).select("id", "piece")))
+        part = short.where(F.pmod("key", F.lit(blocks)) == block).toArrow()
+        if part.num_rows:
+            sides = tuple(np.unique(part.column(x).to_numpy().view(np.uint64)) for x in ("opening", "key"))
+            found = found.unionByName(stored(_holders(docs, docs.sparkSession.sparkContext.broadcast(sides))))
     return found
 
 
@@ -131,22 +185,23 @@ def linked_runs(runs: list[tuple[int, int, int]], percent: int) -> list[tuple[in
 
 def common_passages(x: np.ndarray, y: np.ndarray, width: int, percent: int) -> list[tuple[int, int, int, int]]:
     """(start, end) in ``x`` and in ``y``, counted in shingles, of the passages that both texts hold.
-    A passage has PASSAGE_WORDS words, or PIECE_WORDS if it is all of one text, or is all of both.
-    Two short texts are one paragraph each, similar as a whole or not."""
+    A passage has BAND_WORDS words, or ANCHOR_WORDS if it is all of one text. Between texts that are similar
+    as wholes, shorter ones count too."""
+    passages = [p[:4] for p in linked_runs(common_runs(x, y), percent)]
+
     def counts(a: int, b: int, p: int, q: int) -> bool:
-        whole = (b - a == len(x)) + (q - p == len(y))
-        return b - a + width > (PASSAGE_WORDS, PIECE_WORDS, 0)[whole]
+        whole = b - a == len(x) or q - p == len(y)
+        return b - a + width > (ANCHOR_WORDS if whole else BAND_WORDS)
 
-    runs = common_runs(x, y)
-    if max(len(x), len(y)) + width <= SHORT_WORDS:
-        if (100 + percent) * sum(n for *_, n in runs) >= percent * (len(x) + len(y)):
-            return [(0, len(x), 0, len(y))]
-    return [p[:4] for p in linked_runs(runs, percent) if counts(*p[:4])]
+    if all(counts(*p) for p in passages):
+        return passages
+    common = len(np.intersect1d(x, y))
+    similar = 100 * common >= percent * (len(np.unique(x)) + len(np.unique(y)) - common)
+    return passages if similar else [p for p in passages if counts(*p)]
 
 
 def _compared(pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The common passages of every pair of texts, in code points of each, with the hashes of the
-    words ``before`` and ``after`` it in the text of ``id`` (null at the text's ends)."""
+    """The common passages of every pair of texts, in code points of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(hashing.slices(batches), "other"):
             sides = []
@@ -157,9 +212,7 @@ def _compared(pairs: DataFrame, width: int, percent: int) -> DataFrame:
                 before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before a byte
                 sides.append((runs.hashes, np.searchsorted(runs.texts, np.arange(batch.num_rows + 1)), runs.first_words,
                               before[words.starts], before[words.ends], before[at], words.bounds))
-                if column == "text":
-                    own = words.hashes.view(np.int64)
-            rows, places, around = [], [], []
+            rows, places = [], []
             for row in range(batch.num_rows):
                 x, y = (hashes[bounds[row]:bounds[row + 1]] for hashes, bounds, *_ in sides)
                 for passage in common_passages(x, y, width, percent):
@@ -167,21 +220,15 @@ def _compared(pairs: DataFrame, width: int, percent: int) -> DataFrame:
                     for (_, bounds, first, starts, ends, base, words), a, b in zip(sides, passage[::2], passage[1::2],
                                                                                    strict=True):
                         last = min(first[bounds[row] + b - 1] + width, words[row + 1]) - 1
-                        begin = first[bounds[row] + a]
-                        places += [starts[begin] - base[row], ends[last] - base[row]]
-                        if len(places) % 4 == 2:
-                            around.append((int(own[begin - 1]) if begin > words[row] else None,
-                                           int(own[last + 1]) if last + 1 < words[row + 1] else None))
+                        places += [starts[first[bounds[row] + a]] - base[row], ends[last] - base[row]]
             places = np.array(places, np.int64).reshape(-1, 4)
             rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("first").take(rows), *(pa.array(x) for x in places.T.copy()),
-                 *(pa.array([x[k] for x in around], pa.int64()) for k in (0, 1))],
-                names=["id", "first", "start", "end", "first_start", "first_end", "before", "after"])
+                [batch.column("id").take(rows), batch.column("first").take(rows), *(pa.array(x) for x in places.T.copy())],
+                names=["id", "first", "start", "end", "first_start", "first_end"])
 
     kind = pairs.schema["id"].dataType.simpleString()
-    return pairs.mapInArrow(run, f"id {kind}, first {kind}, start long, end long, first_start long, first_end long, "
-                                 "before long, after long")
+    return pairs.mapInArrow(run, f"id {kind}, first {kind}, start long, end long, first_start long, first_end long")
 
 
 def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -194,17 +241,6 @@ def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .join(sent.join(dealt, ["first", "copy"]).drop("copy"), "id"))
 
 
-def going_on(found: DataFrame) -> DataFrame:
-    """(id, first) of documents whose passages end at the same place of a third document and go on
-    with the same word there, so that they share more with each other than with the third."""
-    ends = [found.where(c(word).isNotNull()).select("id", F.xxhash64(F.lit(word), "first", place, word).alias("end"))
-            for word, place in (("before", "first_start"), ("after", "first_end"))]
-    ends = stored(ends[0].unionByName(ends[1]).distinct())
-    firsts = stored(ends.groupBy("end").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                    .where("first < last").drop("last"))
-    return joined(ends, firsts, "end").where("id != first").select("id", "first").distinct()
-
-
 def numbered_runs(places: DataFrame, *keys: str) -> DataFrame:
     """Add ``run``, equal for places (start, end) of the same ``keys`` that overlap."""
     order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -220,19 +256,16 @@ def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", wid
 
     Returns (id, start, end, cluster, removed): the passage's place in code points, a number that
     linked passages share, and whether it is a further copy to be removed. Every document is
-    compared with the smallest id that holds one of its pieces, and the passage stays there.
-    Overlapping passages are one. Null ids and texts and texts without words have none. Rows that
+    compared with the smallest id that holds each of its bands, and the passage stays there. Up to seven
+    words at the end of a passage may be left if only later copies share them. Overlapping passages are one. Null ids and texts and texts without words have none. Rows that
     share an id count as one document.
     """
     docs = df.where(c(id).isNotNull()).select(c(id).alias("id"), c(text).alias("text"))
-    pieces = all_pieces(docs)
-    firsts = stored(pieces.groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    bands = all_bands(docs, width, percent)
+    firsts = stored(bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first < last").drop("last"))
-    pairs = stored(joined(pieces, firsts, "piece").where("id != first").select("id", "first").distinct())
-    found, done = stored(_compared(with_texts(pairs, docs), width, percent)), pairs
-    while not (pairs := stored(going_on(found).subtract(done))).isEmpty():
-        found = found.unionByName(stored(_compared(with_texts(pairs, docs), width, percent)))
-        done = done.unionByName(pairs)
+    pairs = stored(joined(bands, firsts, "key").where("id != first").select("id", "first").distinct())
+    found = stored(_compared(with_texts(pairs, docs), width, percent))
 
     def node(owner: str, start: str):
         return F.xxhash64(owner, start)

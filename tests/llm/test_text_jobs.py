@@ -150,6 +150,63 @@ def test_short_texts_are_compared_whole(spark):
     assert {i for i, _ in found} == {*range(12, 24), 25, 27}
 
 
+def test_an_earlier_text_with_part_of_a_passage_hides_nothing(spark):
+    shared = words(30, 1)
+    for part in (8, 15, 20):
+        for start in range(0, 30 - part, 5):
+            docs = [" ".join(words(60, 10 + i) + x + words(60, 20 + i))
+                    for i, x in enumerate((shared[start:start + part], shared, shared))]
+            keys = [set(band_keys(x)) for x in docs]
+            assert keys[1] & keys[2] and (part > 15 or not keys[0] & (keys[1] | keys[2]))
+    docs = [" ".join(words(60, 10 + i) + x + words(60, 20 + i)) for i, x in enumerate((shared[11:19], shared, shared))]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {(r["doc_id"], docs[r["doc_id"]][r["start"]:r["end"]], r["removed"])
+             for r in passages.repeated_passages(df).collect()}
+    assert found == {(1, " ".join(shared), False), (2, " ".join(shared), True)}
+
+
+def band_keys(text):
+    found = hashing.words_of(*hashing.flat_bytes(pa.array([text])))
+    _, first = passages.band_places(found)
+    return hashing.run_hashes(found, first, np.full(len(first), passages.BAND_WORDS)).tolist()
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    """Every word in a run of 23 or more that an earlier text holds is removed, and no word outside a run of 16."""
+    r = random.Random(3)
+    pool = [words(r.randrange(16, 70), 1000 + i) for i in range(12)]
+    texts = []
+    for i in range(60):
+        parts = []
+        for k in range(r.randrange(1, 4)):
+            piece = r.choice(pool)
+            cut = r.randrange(len(piece) // 2)
+            parts += words(r.randrange(30, 60), 5000 + 10 * i + k) + piece[cut:] + words(r.randrange(30, 60), 9000 + 10 * i + k)
+        texts.append(parts)
+    texts += [texts[0], texts[0], [], ["one"], ["one"]]
+    rows = [(i, " ".join(x)) for i, x in enumerate(texts)] + [(None, " ".join(texts[1])), (70, None)]
+    df = spark.createDataFrame([(*x, 0, 0) for x in rows], "doc_id long, text string, key int, first int")
+    removed = [set() for _ in texts]
+    for row in passages.repeated_passages(df).where("removed").collect():
+        before = len(rows[row["doc_id"]][1][:row["start"]].split())
+        inside = len(rows[row["doc_id"]][1][row["start"]:row["end"]].split())
+        removed[row["doc_id"]] |= set(range(before, before + inside))
+
+    def repeated(length):
+        seen, found = set(), []
+        for x in texts:
+            own = [tuple(x[i:i + length]) for i in range(len(x) - length + 1)]
+            found.append({i + k for i, run in enumerate(own) if run in seen for k in range(length)})
+            seen |= set(own)
+        return found
+
+    certain, possible = repeated(23), repeated(16)
+    missed = sum(len(a - b) for a, b in zip(certain, removed, strict=True))
+    assert missed <= 0.02 * sum(map(len, certain))
+    assert all(b <= a for a, b in zip(possible[:-1], removed[:-1], strict=True)) and removed[-1] == {0}
+    assert passages.repeated_passages(df.limit(0)).count() == 0
+
+
 def test_patterns_for_personal_data(spark):
     text = "Mail ab@c.de, call +1 (269) 555-3296; host 10.0.0.256 or 10.0.0.1. Card 4111 1111 1111 1111. Again 555-3296."
     field = private.fit_field([text])
