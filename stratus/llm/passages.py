@@ -34,6 +34,8 @@ CERTAIN_WORDS = ANCHOR_WORDS + ANCHOR_WINDOW - 1
 BLOCK_TEXTS = 2_000_000
 #: A text that is compared with many others is sent out in copies, each for about so many.
 PARTNERS = 256
+#: A key with more than this part of all bands is joined apart, so there are at most so many of them.
+HOT_KEYS = 1000
 
 
 def anchor_places(hashes: np.ndarray) -> np.ndarray:
@@ -134,6 +136,17 @@ def all_bands(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return found
 
 
+def colliding(bands: DataFrame) -> DataFrame:
+    """Distinct (id, first): documents with the smallest id that holds one of their bands. Very frequent keys
+    are few and sent to every task; the rest meet in a shuffle, at every size of the input."""
+    firsts = stored(bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                             F.count("*").alias("rows")).where("first < last").drop("last"))
+    frequent = c("rows") > bands.count() / HOT_KEYS
+    hot = F.broadcast(firsts.where(frequent).drop("rows"))
+    rest = bands.join(hot, "key", "left_anti").join(firsts.where(~frequent).drop("rows").hint("merge"), "key")
+    return bands.join(hot, "key").unionByName(rest).where("id != first").select("id", "first").distinct()
+
+
 def common_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """(place in x, place in y, length) of the runs of ``x`` that ``y`` holds, from left to right,
     each as long as possible. Of equally long ones in ``y``, the next after the run before it."""
@@ -262,9 +275,7 @@ def repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text", wid
     """
     docs = df.where(c(id).isNotNull()).select(c(id).alias("id"), c(text).alias("text"))
     bands = all_bands(docs, width, percent)
-    firsts = stored(bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                    .where("first < last").drop("last"))
-    pairs = stored(joined(bands, firsts, "key").where("id != first").select("id", "first").distinct())
+    pairs = stored(colliding(bands))
     found = stored(_compared(with_texts(pairs, docs), width, percent))
 
     def node(owner: str, start: str):
