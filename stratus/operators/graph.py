@@ -3,9 +3,11 @@
 Reachability is computed breadth-first and semi-naively: each round joins only the pairs
 found in the previous round with the edge list, and keeps pairs not seen before, so a pair's
 round number is its shortest hop count. Connected components use alternating star rounds.
-Every round's result is checkpointed to the shared checkpoint folder, which cuts lineage and
-lets a lost executor recompute only the current round. The driver loops over rounds, never
-over data.
+Every round's result is stored in the shared checkpoint folder, which cuts lineage and lets a
+lost executor recompute only the current round. It is read back as a table of known size: a
+checkpointed frame would keep the size that was estimated for its joins, the product of their
+inputs, and over the rounds that number grows until it fills the driver's memory. The driver
+loops over rounds, never over data.
 """
 
 from __future__ import annotations
@@ -36,13 +38,13 @@ def reachable_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     hops, and everything it reaches with the fewest edges."""
     checkpoint_dir(edges.sparkSession)
     keys = ["snapshot_id", "src", "dst"]
-    steps = edges.select("snapshot_id", c("src").alias("via"), "dst").distinct().checkpoint()
-    frontier = seeds.select("snapshot_id", "src", c("src").alias("dst")).distinct().withColumn("hops", F.lit(0)).checkpoint()
+    steps = stored(edges.select("snapshot_id", c("src").alias("via"), "dst").distinct())
+    frontier = stored(seeds.select("snapshot_id", "src", c("src").alias("dst")).distinct().withColumn("hops", F.lit(0)))
     found = frontier
     while not frontier.isEmpty():
         further = frontier.select("snapshot_id", "src", c("dst").alias("via"), "hops").join(steps, ["snapshot_id", "via"])
-        frontier = (further.select(*keys, (c("hops") + 1).alias("hops")).distinct()
-                    .join(found.select(*keys), keys, "left_anti").checkpoint())
+        frontier = stored(further.select(*keys, (c("hops") + 1).alias("hops")).distinct()
+                          .join(found.select(*keys), keys, "left_anti"))
         found = found.unionByName(frontier)
     return found
 
@@ -51,19 +53,19 @@ def reachability(edges: DataFrame) -> DataFrame:
     """(snapshot_id, src, dst, hops): every pair connected by a path of one or more edges,
     with the shortest hop count (src may equal dst when it lies on a cycle)."""
     checkpoint_dir(edges.sparkSession)
-    e = edges.select("snapshot_id", "src", "dst").checkpoint()
-    reach = e.withColumn("hops", F.lit(1)).checkpoint()
+    e = stored(edges.select("snapshot_id", "src", "dst"))
+    reach = stored(e.withColumn("hops", F.lit(1)))
     frontier = reach
     rounds = 1
     while True:
         f = frontier.select("snapshot_id", "src", c("dst").alias("mid"))
         nxt = e.select("snapshot_id", c("src").alias("mid"), c("dst").alias("dst"))
         step = f.join(nxt, ["snapshot_id", "mid"]).select("snapshot_id", "src", "dst").distinct()
-        new = step.join(reach.select("snapshot_id", "src", "dst"), ["snapshot_id", "src", "dst"],
-                        "left_anti").withColumn("hops", F.lit(rounds + 1)).checkpoint()
+        new = stored(step.join(reach.select("snapshot_id", "src", "dst"), ["snapshot_id", "src", "dst"],
+                               "left_anti").withColumn("hops", F.lit(rounds + 1)))
         if new.isEmpty():
             break
-        reach = reach.unionByName(new).checkpoint()
+        reach = reach.unionByName(new)
         frontier = new
         rounds += 1
     return reach
@@ -80,40 +82,40 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(edges.sparkSession)
     node = ["snapshot_id", "node"]
-    rest, found, size = edges.where(c("src") != c("dst")).select("snapshot_id", "src", "dst").distinct().checkpoint(), None, -1
+    rest, found, size = stored(edges.where(c("src") != c("dst")).select("snapshot_id", "src", "dst").distinct()), None, -1
     while True:
         while (now := rest.count()) != size:  # trim
             size = now
             ends = {end: rest.select("snapshot_id", c(end).alias("node")).distinct() for end in ("src", "dst")}
-            rest = (rest.join(ends["dst"].withColumnRenamed("node", "src"), ["snapshot_id", "src"], "left_semi")
-                    .join(ends["src"].withColumnRenamed("node", "dst"), ["snapshot_id", "dst"], "left_semi").checkpoint())
+            rest = stored(rest.join(ends["dst"].withColumnRenamed("node", "src"), ["snapshot_id", "src"], "left_semi")
+                          .join(ends["src"].withColumnRenamed("node", "dst"), ["snapshot_id", "dst"], "left_semi"))
         if not size:
             return found if found is not None else ends["src"].limit(0).withColumn("component", c("node"))
-        names = rest.select("snapshot_id", c("src").alias("node")).distinct().withColumn("name", c("node")).checkpoint()
+        names = stored(rest.select("snapshot_id", c("src").alias("node")).distinct().withColumn("name", c("node")))
         changed = names
         while not changed.isEmpty():
             told = (changed.withColumnRenamed("node", "src").join(rest, ["snapshot_id", "src"])
                     .groupBy("snapshot_id", c("dst").alias("node")).agg(F.min("name").alias("told")))
-            changed = names.join(told, node).where(c("told") < c("name")).select(*node, c("told").alias("name")).checkpoint()
-            names = (names.join(changed.withColumnRenamed("name", "new"), node, "left")
-                     .select(*node, F.coalesce("new", "name").alias("name")).checkpoint())
-        rest = (rest.join(names.toDF("snapshot_id", "src", "name"), ["snapshot_id", "src"])
-                .join(names.toDF("snapshot_id", "dst", "other"), ["snapshot_id", "dst"])
-                .where(c("name") == c("other")).select("snapshot_id", "src", "dst", "name").checkpoint())
-        frontier = names.where(c("node") == c("name")).select(*node, c("name").alias("component")).checkpoint()
+            changed = stored(names.join(told, node).where(c("told") < c("name")).select(*node, c("told").alias("name")))
+            names = stored(names.join(changed.withColumnRenamed("name", "new"), node, "left")
+                           .select(*node, F.coalesce("new", "name").alias("name")))
+        rest = stored(rest.join(names.toDF("snapshot_id", "src", "name"), ["snapshot_id", "src"])
+                      .join(names.toDF("snapshot_id", "dst", "other"), ["snapshot_id", "dst"])
+                      .where(c("name") == c("other")).select("snapshot_id", "src", "dst", "name"))
+        frontier = stored(names.where(c("node") == c("name")).select(*node, c("name").alias("component")))
         group = frontier
         while not frontier.isEmpty():  # backwards from each smallest node
-            frontier = (frontier.withColumnRenamed("node", "dst").join(rest, ["snapshot_id", "dst"])
-                        .select("snapshot_id", c("src").alias("node"), "component").distinct()
-                        .join(group, node, "left_anti").checkpoint())
+            frontier = stored(frontier.withColumnRenamed("node", "dst").join(rest, ["snapshot_id", "dst"])
+                              .select("snapshot_id", c("src").alias("node"), "component").distinct()
+                              .join(group, node, "left_anti"))
             group = group.unionByName(frontier)
         # a smallest node that nothing leads back to is no component
         many = group.groupBy("snapshot_id", "component").count().where("count > 1").drop("count")
-        cycles = group.join(many, ["snapshot_id", "component"]).select(*node, "component").checkpoint()
+        cycles = stored(group.join(many, ["snapshot_id", "component"]).select(*node, "component"))
         found = cycles if found is None else found.unionByName(cycles)
         for end in ("src", "dst"):
             rest = rest.join(group.select("snapshot_id", c("node").alias(end)), ["snapshot_id", end], "left_anti")
-        rest, size = rest.select("snapshot_id", "src", "dst").checkpoint(), -1
+        rest, size = stored(rest.select("snapshot_id", "src", "dst")), -1
 
 
 def link_components(links: DataFrame) -> DataFrame:

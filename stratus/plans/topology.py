@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import graph as G
 from stratus.operators import topology as TP
-from stratus.session import table_path
+from stratus.session import table_path, tidied
 from stratus.sources import topology as S
 from stratus.sources.landed import read_landed
 
@@ -112,6 +112,7 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return G.edge_list(deps), G.vertices(deps)
 
 
+@tidied
 def downstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, verts = _graph(spark, data_dir)
     reach = G.reachability(edges).where(c("src") != c("dst"))
@@ -122,6 +123,7 @@ def downstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(c("depth"), F.lit(0)).cast("int").alias("depth"))
 
 
+@tidied
 def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, verts = _graph(spark, data_dir)
     reach = G.reachability(edges).where(c("src") != c("dst"))
@@ -134,6 +136,7 @@ def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(c("direct_dependents"), F.lit(0)).cast("long").alias("direct_dependents"))
 
 
+@tidied
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services in call cycles: groups that all reach each other, and services that call themselves."""
     edges, _ = _graph(spark, data_dir)

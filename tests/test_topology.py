@@ -129,3 +129,13 @@ def test_cycles_equal_mutual_reachability(spark):
         expected.add((s, a, min(group), len(group)))
     got = topology.cycles(spark.createDataFrame(sorted(edges), "snapshot_id string, src string, dst string")).collect()
     assert {tuple(x) for x in got} == expected and len(got) == len(expected) > 8
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    nodes = [f"n{i}" for i in range(8)]
+    ring = [("s", a, b) for a, b in zip(nodes, nodes[1:] + nodes[:1], strict=True)]
+    found = G.strong_components(spark.createDataFrame(ring, "snapshot_id string, src string, dst string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("s", n, "n0") for n in nodes]
+    found.explain("cost")
+    shown = capsys.readouterr().out
+    assert "sizeInBytes=" in shown and "E+" not in shown  # an exponent stands for over 2,000 EiB
