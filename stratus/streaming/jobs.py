@@ -25,12 +25,20 @@ from stratus.sources.landed import SCHEMAS
 c = F.col
 
 
+#: Landed files of up to this size together make one micro-batch, unless their number is limited.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A landed table as a file stream. ``path`` is a folder that receives files, or a single
-    file, which is then watched in its folder by name."""
+    file, which is then watched in its folder by name. Every micro-batch has its price, as it looks
+    at what earlier ones stored. Without ``max_files_per_trigger`` their number follows the amount
+    of data that waits, not into how many files it was cut."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,7 +103,9 @@ def stream_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
             seen_ids = earlier.where(~keyed).select("_ingest_id")
             rows = (new.join(old, same, "left_anti")
                     .unionByName(rows.where(~keyed).join(seen_ids, "_ingest_id", "left_anti")))
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{output}/batch_id={batch_id}")
+        # dealt by date first, so that a task does not write a file for every date
+        (rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+         .parquet(f"{output}/batch_id={batch_id}"))
 
     try:
         run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

@@ -11,6 +11,7 @@ from stratus.operators import logs as L
 from stratus.operators import metrics as M
 from stratus.plans import logs as PL
 from stratus.plans import metrics as PM
+from stratus.plans import streams
 from stratus.sources.landed import SCHEMAS
 from stratus.streaming import jobs
 
@@ -104,3 +105,14 @@ def test_stream_metric_alignment_equals_batch(spark, small_dir, tmp_path):
     assert _rows(got.select(*keys)) == _rows(expected.select(*keys))
     sums = [df.agg(F.sum("mean_value"), F.sum("stddev_value")).first() for df in (got, expected)]
     assert all(abs(a - b) <= 1e-9 * abs(b) for a, b in zip(*sums, strict=True))
+
+
+def test_waiting_files_are_taken_together(spark, tmp_path):
+    for i, documents in enumerate(FILES):
+        _land(spark, str(tmp_path / "log_entries.parquet"), "log_entries", documents, 10 * i)
+        _land(spark, str(tmp_path / "time_series.parquet"), "time_series", [_series(1.0, 20 * i)], 10 * i)
+    for job, name, table in ((streams.stream_logs, "logs", "log_entries"),
+                             (streams.stream_metric_alignment, "metric_points", "time_series")):
+        assert job(spark, str(tmp_path)).count() > 0
+        stored, _ = streams._folders(spark, name, str(tmp_path / f"{table}.parquet"))
+        assert {r[0] for r in spark.read.parquet(stored).select("batch_id").distinct().collect()} == {0}
