@@ -2,7 +2,9 @@
 
 import json
 import os
+import resource
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,19 @@ def test_failed_sends_leave_no_requests(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         write_requests(rows, str(tmp_path / "out"), F.col("id") % 3, F.col("id"))
     assert not [n for _, _, files in os.walk(tmp_path) for n in files if not n.endswith(".crc")]
+
+
+def test_large_requests_are_written_a_few_at_a_time(spark, tmp_path):
+    def of_worker(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"kb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss]})
+
+    def peak():
+        return spark.range(0, 64, 1, 16).mapInArrow(of_worker, "kb long").agg(F.max("kb")).first()[0]
+
+    bodies = spark.range(0, 400, 1, 8).select(F.col("id").cast("string").alias("request_id"), F.lit(0).alias("shard"), "id",
+                                     F.repeat(F.lit("made up "), 1 << 17).alias("body"))  # 1 MB each
+    before = peak()
+    write_requests(bodies, str(tmp_path / "large"), F.col("shard"), F.col("id"))
+    assert len(list((tmp_path / "large").glob("*.json"))) == 400
+    assert peak() - before < 200_000
