@@ -231,3 +231,18 @@ def test_selection_comes_before_repeats_are_dropped(spark):
     assert [r.ingest_id for r in rows.collect()] == [r.ingest_id for r in late.collect()] == [1]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("StartsWith(")
+
+
+def test_merged_entries_of_a_date_are_written_together(spark, tmp_path):
+    # made-up entries; the second of each pair has no insert id
+    def day(first_id):
+        entries = [{"timestamp": "2026-03-02T10:00:00Z", "logName": "projects/p/logs/a", "textPayload": "x", **more}
+                   for more in ({"insertId": f"i{first_id}"}, {})]
+        return spark.createDataFrame([(first_id + i, json.dumps(e)) for i, e in enumerate(entries)], "ingest_id long, value string")
+
+    table = tmp_path / "table"
+    P._with_meta(L.normalize(day(0))[0]).coalesce(1).write.partitionBy("event_date").parquet(str(table))
+    for _ in range(2):  # the second merge adds nothing
+        P.merge_day(spark, day(10), str(table))
+        assert spark.read.parquet(str(table)).count() == 4
+        assert len(list(table.glob("event_date=2026-03-02/*.parquet"))) == 2
