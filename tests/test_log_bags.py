@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import logs as L
 
@@ -55,3 +56,20 @@ def test_one_object_and_nothing_else(spark):
     table = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in table.select(J.parse_object(table["t"]).isNotNull()).collect()]
     assert got == [True, True, False, False, False, False, False, False]
+
+
+def test_a_bag_computes_its_parts_once(spark):
+    from stratus.functions import json as J
+    table = spark.createDataFrame([("x",), ("",)], "t string")
+    made = table.select(J.bag(J.clean(J.entries(("a", F.reverse("t"))))).alias("bag"))
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
+    assert [r["bag"] for r in made.collect()] == ['{"a":"x"}', None]
+
+
+def test_log_name_parts(spark):
+    names = {"projects/a/logs/b/logs/c": ("projects", "a", "b/logs/c"), "folders/1\n2/logs/x\n": ("folders", "1\n2", "x\n"),
+             "projects//logs/x": None, "projects/logs/x": None, "projects/a/logs/": None, "teams/a/logs/b": None,
+             "projects": None, "": None, None: None}
+    table = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [tuple(r) for r in table.select(*L.log_name_parts(F.col("name"))).collect()]
+    assert got == [want or (None, None, None) for want in names.values()]
