@@ -160,3 +160,19 @@ def test_large_requests_are_written_a_few_at_a_time(spark, tmp_path):
     write_requests(bodies, str(tmp_path / "large"), F.col("shard"), F.col("id"))
     assert len(list((tmp_path / "large").glob("*.json"))) == 400
     assert peak() - before < 200_000
+
+
+def test_a_worker_holds_one_very_large_request(spark, tmp_path):
+    def of_worker(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"kb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss]})
+
+    def peak():
+        return spark.range(0, 64, 1, 16).mapInArrow(of_worker, "kb long").agg(F.max("kb")).first()[0]
+
+    bodies = spark.range(0, 32, 1, 8).select(F.col("id").cast("string").alias("request_id"), F.lit(0).alias("shard"), "id",
+                                    F.repeat(F.lit("made up "), 1 << 20).alias("body"))  # 8 MB each
+    before = peak()
+    write_requests(bodies, str(tmp_path / "large"), F.col("shard"), F.col("id"))
+    assert {f.stat().st_size for f in (tmp_path / "large").glob("*.json")} == {8 << 20}
+    assert peak() - before < 100_000
