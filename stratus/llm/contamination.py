@@ -88,7 +88,7 @@ def _search(source: DataFrame, shared, schema: T.StructType, width: int, percent
         items = shared.value.combine_chunks()
         index = ItemIndex(_one(items.column("text")), width, percent)
         sizes = np.diff(index.bounds)
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=hashing.SHINGLED_BYTES):
             data, at = hashing.flat_bytes(batch.column("text"))
             hits = list(index.search(hashing.shingles_of(hashing.words_of(data, at), width)))
             texts, which, counts = (np.array(x, np.int64) for x in (zip(*hits, strict=True) if hits else ([], [], [])))

@@ -17,6 +17,9 @@ import xxhash
 #: Texts are processed in slices of at most this many bytes (one longer text is its own slice).
 SLICE_BYTES = 2 << 20
 
+#: The same where all shingles of a slice are hashed, which takes some fifty times its size in memory.
+SHINGLED_BYTES = 256 << 10
+
 #: Spans of so many bytes have a hash of another kind: sums of powers modulo 2^64 cannot tell apart
 #: some pairs of texts with 1,024 letters or more.
 LONG = 512

@@ -85,7 +85,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     how many of these a similar text shares at least, and how many frequent ones among them
     mean that a similar text may share no other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=hashing.SHINGLED_BYTES):
             data, at = hashing.flat_bytes(batch.column("text"))
             hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
             sizes = np.diff(bounds)
@@ -107,7 +107,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """(node, size, shingles) of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=hashing.SHINGLED_BYTES):
             data, at = hashing.flat_bytes(batch.column("text"))
             hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
             yield pa.RecordBatch.from_arrays(
@@ -120,7 +120,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 def _combined(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(entry, node, size) of the combination index of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
+        for batch in hashing.slices(batches, limit=hashing.SHINGLED_BYTES):
             data, at = hashing.flat_bytes(batch.column("text"))
             hashes, bounds = hashing.distinct(hashing.shingles_of(hashing.words_of(data, at), width), batch.num_rows)
             entries = [combinations(hashes[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -294,3 +296,27 @@ def test_pages_without_a_known_language(spark):
     pages = spark.createDataFrame([(1, "http://x.de", "<html lang='de'>")], "page_id long, url string, html string")
     (row,) = language.page_languages(pages, language.fit_trigrams(docs)).collect()
     assert tuple(row) == (1, None, None, None, "de")
+
+
+@pytest.mark.parametrize("job", [lambda docs: jaccard._prefixes(docs, 4, 85), lambda docs: jaccard._sets(docs, 4)])
+def test_hashing_shingles_takes_little_memory(job):
+    class Docs:
+        """Hands out the function that would run on the rows."""
+        schema = T.StructType([T.StructField("id", T.LongType())])
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, run, _):
+            return run
+
+    texts = [" ".join(f"w{i * 7 + j}" for j in range(300)) for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2000)), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in job(Docs())(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000
+    assert peak < 40 << 20
