@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 
 from stratus.llm import hashing
 from stratus.llm.vocabulary import Vocabulary, gather, pieces_of, share
+from stratus.session import small_batches
+
+#: Texts are encoded in slices of at most this many bytes (one longer text is its own slice), which take some
+#: fifty times their size in memory.
+ENCODED_BYTES = 512 << 10
 
 _NONE = np.iinfo(np.int64).max
 
@@ -107,10 +112,11 @@ def encode_texts(df: DataFrame, text: str = "text", ids: str = "ids", vocabulary
     existing column named like the new one is an error.
     """
     _free_name(df, ids)
+    small_batches(df.sparkSession)
     shared = share(df.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches, text):
+        for batch in hashing.slices(batches, text, ENCODED_BYTES):
             values = encode_slice(shared.value, batch.column(text))
             yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, ids])
 

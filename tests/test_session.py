@@ -1,6 +1,8 @@
 import os
 
-from stratus.session import stored, tidied
+import pyarrow as pa
+
+from stratus.session import BATCH_BYTES, stored, tidied
 
 
 def test_intermediate_tables_go_when_the_job_is_done(spark, tmp_path):
@@ -23,3 +25,13 @@ def test_intermediate_tables_go_when_the_job_is_done(spark, tmp_path):
     except ZeroDivisionError:
         assert not os.path.exists(kept["inner"])
     assert "/job-" not in stored(spark.range(1)).inputFiles()[0]
+
+
+def test_long_texts_reach_python_workers_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = stored(spark.range(600).selectExpr("repeat('word ', 10000) AS text")).coalesce(1)
+    largest, total = texts.mapInArrow(sizes, "bytes long").selectExpr("max(bytes)", "sum(bytes)").first()
+    assert total > 600 * 50_000 and largest < 2 * BATCH_BYTES
