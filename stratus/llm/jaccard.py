@@ -20,18 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
 from stratus.operators.graph import link_components
-from stratus.session import joined, matching, stored, tidied
+from stratus.session import joined, matching, packed, stored, tidied
 
 c = F.col
 
 #: Shingles that more texts hold than this count as frequent; these are indexed in combinations.
 RARE = 16
 
+#: One text in so many is looked at first for shingles that are frequent among these alone.
+FIRST_LOOK = 64
+
 
 def text_mark(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One 64-bit number per set of shingle hashes; equal sets have equal numbers."""
@@ -132,13 +135,12 @@ def _combined(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "entry long, node long, size long")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The (a, b) among ``pairs`` whose sets reach the similarity, computed exactly. Only the sets
-    of pairs with sizes that allow it are moved: one to where the other is, once per pair."""
+    of pairs with ``sizes`` that allow it are moved: one to where the other is, once per pair."""
     m, n = c("m"), c("n")
-    sizes = sets.select("node", "size")
-    near = stored(pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
-                  .where(100 * F.least(m, n) >= percent * F.greatest(m, n)))
+    near = packed(stored(pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
+                         .where(100 * F.least(m, n) >= percent * F.greatest(m, n))))
     shared = F.size(F.array_intersect("left", "right"))
     left = joined(sets.select(c("node").alias("a"), c("shingles").alias("left")), near, "a")
     right = matching(sets.select(c("node").alias("b"), c("shingles").alias("right")),
@@ -163,7 +165,7 @@ def rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """(shingle, node) of the stored ``nodes``, for shingles that at most RARE of them have."""
     postings = matching(sets, nodes, "node").select(F.explode("shingles").alias("shingle"), "node")
     frequent = stored(postings.groupBy("shingle").agg(F.count("*").alias("n")).where(c("n") > RARE).select("shingle"))
-    return stored(matching(postings, frequent, "shingle", "left_anti").distinct())
+    return packed(stored(matching(postings, frequent, "shingle", "left_anti").distinct()))
 
 
 def can_reach(shared: Column, sizes: Column, percent: int) -> Column:
@@ -190,7 +192,7 @@ def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFr
     common = F.least("x.common", "y.common")
     apart = (c("x.node") > c("y.node")) & (c("x.group") != c("y.group"))
 
-    nodes = stored(members.select("node", "size", "common", "group").distinct())
+    nodes = packed(stored(members.select("node", "size", "common", "group").distinct()))
     held = rare.join(nodes, "node")
     met = (held.alias("x").join(held.alias("y"), (c("x.shingle") == c("y.shingle")) & apart)
            .groupBy(c("x.node").alias("a"), c("y.node").alias("b"))
@@ -201,7 +203,7 @@ def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFr
     smallest = members.groupBy("entry").agg(F.min("size").alias("smallest"))
     able = of_several(members.join(smallest, "entry")
                       .where(can_reach(c("common"), c("size") + c("smallest"), percent)).drop("smallest"))
-    able = stored(able)
+    able = packed(stored(able))
     alike = (able.alias("x").join(able.alias("y"), (c("x.entry") == c("y.entry")) & apart
                                   & can_reach(common, x + y, percent))
              .select(c("x.node").alias("a"), c("y.node").alias("b")))
@@ -224,25 +226,28 @@ def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
     similar at all. So every similar pair of an entry ends in one component.
     """
     def linked(more: DataFrame) -> DataFrame:
-        links = stored(similar_pairs(more, sets, percent))
+        links = stored(similar_pairs(more, sets, sizes, percent))
         if links.isEmpty():
             return groups
-        return stored(link_components(links.unionByName(groups.select(c("node").alias("a"), c("component").alias("b")))))
-
-    leading = stored(pairs.groupBy("a").agg(F.min("b").alias("b")))
-    groups = stored(link_components(stored(similar_pairs(leading, sets, percent))))
-    groups = linked(stored(apart(pairs.subtract(leading), groups)))
-    mixed = stored(placed(index, groups))
+        known = groups.select(c("node").alias("a"), c("component").alias("b"))
+        return packed(stored(link_components(packed(links.unionByName(known)))))
+
+    index, pairs = packed(index), packed(pairs)
+    sizes = packed(stored(sets.select("node", "size")))
+    leading = packed(stored(pairs.groupBy("a").agg(F.min("b").alias("b"))))
+    groups = packed(stored(link_components(packed(stored(similar_pairs(leading, sets, sizes, percent))))))
+    groups = linked(packed(stored(apart(pairs.subtract(leading), groups))))
+    mixed = packed(stored(placed(index, groups)))
     if mixed.isEmpty():
         return groups
-    rare = rare_shingles(stored(mixed.select("node").distinct()), sets)
-    counts = stored(rare.groupBy("node").agg(F.count("*").alias("own")))
-    mixed = stored(joined(mixed, counts, "node", "left")
-                   .withColumn("common", c("size") - F.coalesce("own", F.lit(0))).drop("own"))
-    central = stored(with_central(mixed).subtract(pairs))
+    rare = rare_shingles(packed(stored(mixed.select("node").distinct())), sets)
+    counts = packed(stored(rare.groupBy("node").agg(F.count("*").alias("own"))))
+    mixed = packed(stored(joined(mixed, counts, "node", "left")
+                          .withColumn("common", c("size") - F.coalesce("own", F.lit(0))).drop("own")))
+    central = packed(stored(with_central(mixed).subtract(pairs)))
     groups = linked(central)
-    mixed = stored(placed(mixed.drop("group"), groups))
-    return linked(stored(remaining_pairs(mixed, rare, percent).subtract(pairs.unionByName(central))))
+    mixed = packed(stored(placed(mixed.drop("group"), groups)))
+    return linked(packed(stored(remaining_pairs(mixed, rare, percent).subtract(pairs).subtract(central))))
 
 
 def with_first(index: DataFrame) -> DataFrame:
@@ -270,10 +275,15 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     nodes = stored(heads.where((c("size") > 0) & c("id").isNotNull()).groupBy("node").agg(F.min("id").alias("id")))
     postings = (matching(heads.where(c("size") > 0), nodes.select("id"), "id")
                 .select(F.explode("prefix").alias("entry"), "node", "shared", "crowded"))
-    counts = stored(postings.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-                    .select("entry", (c("n") > RARE).alias("frequent")))
-    met = stored(joined(postings, counts, "entry"))
-    crowd = stored(met.where("frequent").groupBy("node", "crowded").agg(F.count("*").alias("common")))
+    # Each posting moves once, to where its shingle is counted. Shingles that are frequent in a small part of
+    # the texts are so in all; they stay where they are, so that no task gets one that half of the texts hold.
+    hot = stored(postings.where(F.pmod("node", F.lit(FIRST_LOOK)) == 0).groupBy("entry").agg(F.count("*").alias("n"))
+                 .where(c("n") > RARE).select("entry"))
+    others = (matching(postings, hot, "entry", "left_anti")
+              .withColumn("n", F.count("*").over(Window.partitionBy("entry"))).where("n > 1")
+              .withColumn("frequent", c("n") > RARE).drop("n"))
+    met = stored(others.unionByName(matching(postings, hot, "entry").withColumn("frequent", F.lit(True))))
+    crowd = packed(stored(met.where("frequent").groupBy("node", "crowded").agg(F.count("*").alias("common"))))
 
     # Candidates from single shingles: at most RARE texts meet in an entry.
     single = (met.where(~c("frequent")).join(crowd.select("node", "common"), "node", "left")
@@ -288,11 +298,11 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     # Candidates from combinations: every text with one text per entry.
     crowded = stored(crowd.where(c("common") >= c("crowded")).select("node"))
     ids = stored(matching(nodes, crowded, "node").select("id"))
-    index = stored(_combined(matching(docs, ids, "id"), width, percent).distinct())
+    index = packed(stored(_combined(matching(docs, ids, "id"), width, percent).distinct()))
     pairs = stored(pairs.unionByName(with_first(index)).distinct())
 
     # Only texts that met a candidate are read again for their whole sets.
-    chosen = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    chosen = stored(packed(pairs).select(F.explode(F.array("a", "b")).alias("node")).distinct())
     ids = stored(matching(nodes, chosen, "node").select("id"))
     sets = stored(_sets(matching(docs, ids, "id"), width))
     groups = grouped(index, pairs, sets, percent)

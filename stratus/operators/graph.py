@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import checkpoint_dir, stored
+from stratus.session import PACKED_ROWS, checkpoint_dir, stored
 
 c = F.col
 
@@ -134,15 +134,18 @@ def link_components(links: DataFrame) -> DataFrame:
     edges = stored(edges)
     before, now = None, mark(edges)
     while now != before:
-        both = edges.unionByName(edges.select(c("b").alias("a"), c("a").alias("b")))
+        # partitions in proportion to the links: a small graph needs no shuffles
+        parts = 1 + now[0] // PACKED_ROWS
+        both = edges.unionByName(edges.select(c("b").alias("a"), c("a").alias("b"))).coalesce(parts)
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = (both.join(least, "a").where(c("b") > c("a"))
                  .select(c("b").alias("a"), c("m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(c("b").alias("a"), c("m").alias("b")).where(c("a") != c("b"))
-                 .unionByName(least.select("a", c("m").alias("b"))).distinct())
-        edges = stored(small)
+                 .unionByName(least.select("a", c("m").alias("b"))))
+        edges = stored((small.coalesce(1) if parts == 1 else small).distinct())
         before, now = now, mark(edges)
+    edges = edges.coalesce(1 + now[0] // PACKED_ROWS)
     roots = edges.select(c("b").alias("node"), c("b").alias("component")).distinct()
     return edges.select(c("a").alias("node"), c("b").alias("component")).unionByName(roots)
 

@@ -2,7 +2,7 @@ import os
 
 import pyarrow as pa
 
-from stratus.session import BATCH_BYTES, stored, tidied
+from stratus.session import BATCH_BYTES, packed, stored, tidied
 
 
 def test_intermediate_tables_go_when_the_job_is_done(spark, tmp_path):
@@ -35,3 +35,11 @@ def test_long_texts_reach_python_workers_a_few_at_a_time(spark):
     texts = stored(spark.range(600).selectExpr("repeat('word ', 10000) AS text")).coalesce(1)
     largest, total = texts.mapInArrow(sizes, "bytes long").selectExpr("max(bytes)", "sum(bytes)").first()
     assert total > 600 * 50_000 and largest < 2 * BATCH_BYTES
+
+
+def test_small_packed_tables_are_grouped_without_a_shuffle(spark, monkeypatch):
+    rows = stored(spark.range(1000).selectExpr("id % 10 AS k", "id").repartition(7, "id"))
+    plan = lambda df: df.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan(rows) and "Exchange" not in plan(packed(rows))
+    monkeypatch.setattr("stratus.session.PACKED_ROWS", 400)
+    assert packed(rows).rdd.getNumPartitions() == min(3, rows.rdd.getNumPartitions())
