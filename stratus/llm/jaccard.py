@@ -12,6 +12,9 @@ In the combination index every text is first compared with one text per entry. W
 entry are still in different groups after that, those are compared with each other whose frequent
 and shared rare shingles are enough for the similarity. So large groups of copies cost a few
 comparisons per text while no link between groups is lost.
+
+Every set also has a sketch of PARITY_BITS bits. Two sets differ in at least as many shingles as
+their sketches do in bits, so most candidates are ruled out without moving a whole set.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ RARE = 16
 #: One text in so many is looked at first for shingles that are frequent among these alone.
 FIRST_LOOK = 64
 
+#: Length of a set's sketch; a multiple of 64.
+PARITY_BITS = 1024
+
 
 def text_mark(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One 64-bit number per set of shingle hashes; equal sets have equal numbers."""
@@ -48,6 +54,21 @@ def set_column(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
 
 
+def parity_column(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One sketch per text: every shingle flips one of PARITY_BITS bits, chosen by its hash."""
+    numbers = PARITY_BITS // 64
+    place = hashes >> np.uint64(32)  # rises within a text, so that shingles of one number are neighbours
+    bit = place * np.uint64(PARITY_BITS) >> np.uint64(32)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    number = text * numbers + (bit >> np.uint64(6)).astype(np.int64)
+    sketches = np.zeros((len(bounds) - 1) * numbers, np.uint64)
+    if len(hashes):
+        first = np.flatnonzero(np.diff(number, prepend=-1))
+        sketches[number[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (bit & np.uint64(63)), first)
+    ends = np.arange(len(bounds), dtype=np.int32) * np.int32(numbers)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(sketches.view(np.int64)))
+
+
 def size_levels(percent: int, largest: int) -> list[int]:
     """Upper bounds of size ranges such that similar sets lie in the same range or in neighbours."""
     levels = [1]
@@ -85,8 +106,8 @@ def prefix_sizes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per text its number of distinct shingles, its mark, the shingles of its extended prefix,
-    how many of these a similar text shares at least, and how many frequent ones among them
-    mean that a similar text may share no other."""
+    how many of these a similar text shares at least, how many frequent ones among them mean
+    that a similar text may share no other, and its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches, limit=hashing.SHINGLED_BYTES):
             data, at = hashing.flat_bytes(batch.column("text"))
@@ -100,11 +121,13 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(text_mark(hashes, bounds)),
                  pa.array(extension + 1), pa.array(least),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(heads))],
-                names=["id", "size", "node", "shared", "crowded", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(heads)),
+                 parity_column(hashes, bounds)],
+                names=["id", "size", "node", "shared", "crowded", "prefix", "parity"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, size long, node long, shared long, crowded long, prefix array<long>")
+    return docs.mapInArrow(run, f"id {kind}, size long, node long, shared long, crowded long, prefix array<long>, "
+                                "parity array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -135,17 +158,38 @@ def _combined(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "entry long, node long, size long")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) among ``pairs`` whose sets reach the similarity, computed exactly. Only the sets
-    of pairs with ``sizes`` that allow it are moved: one to where the other is, once per pair."""
-    m, n = c("m"), c("n")
-    near = packed(stored(pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
-                         .where(100 * F.least(m, n) >= percent * F.greatest(m, n))))
+def can_reach(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared``."""
+    return (100 + percent) * shared >= percent * sizes
+
+
+def can_be_similar(m: Column, n: Column, x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of the sizes ``m`` and ``n`` with the sketches ``x`` and ``y`` may be similar. What
+    two sets do not share makes up at least the bits in which the sketches differ."""
+    differ = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return ((100 * F.least(m, n) >= percent * F.greatest(m, n))
+            & can_reach(m + n - differ, 2 * (m + n), percent))
+
+
+def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) among ``pairs`` that may be similar by their ``sketches`` (node, size, parity)."""
+    return (pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
+            .where(can_be_similar(c("m"), c("n"), c("x"), c("y"), percent)).select("a", "b"))
+
+
+def ends(pairs: DataFrame) -> DataFrame:
+    """The nodes of ``pairs``, once for each pair."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) among the stored ``pairs`` whose sets reach the similarity, computed exactly. One
+    set is moved to where the other is, once per pair."""
     shared = F.size(F.array_intersect("left", "right"))
-    left = joined(sets.select(c("node").alias("a"), c("shingles").alias("left")), near, "a")
-    right = matching(sets.select(c("node").alias("b"), c("shingles").alias("right")),
-                     stored(near.select("b").distinct()), "b")
-    return left.join(right, "b").where(100 * shared >= percent * (m + n - shared)).select("a", "b")
+    left = joined(sets.select(c("node").alias("a"), c("size").alias("m"), c("shingles").alias("left")), pairs, "a")
+    right = matching(sets.select(c("node").alias("b"), c("size").alias("n"), c("shingles").alias("right")),
+                     stored(pairs.select("b").distinct()), "b")
+    return left.join(right, "b").where(can_reach(shared, c("m") + c("n"), percent)).select("a", "b")
 
 
 def of_several(members: DataFrame) -> DataFrame:
@@ -168,11 +212,6 @@ def rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return packed(stored(matching(postings, frequent, "shingle", "left_anti").distinct()))
 
 
-def can_reach(shared: Column, sizes: Column, percent: int) -> Column:
-    """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared``."""
-    return (100 + percent) * shared >= percent * sizes
-
-
 def with_central(members: DataFrame) -> DataFrame:
     """(a, b): every member of an entry with the one that has the largest share of frequent
     shingles, unless both are in one group already."""
@@ -181,12 +220,13 @@ def with_central(members: DataFrame) -> DataFrame:
             .select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct())
 
 
-def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(members: DataFrame, rare: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(a, b) in different groups that may be similar, given how many frequent shingles each has.
 
     Two sets share at most the smaller number of frequent shingles and the rare ones that they
     have in common. Pairs with rare ones in common are found by these; for all others, the
-    frequent ones must suffice. Copies that were each edited elsewhere seldom pass.
+    frequent ones must suffice. Copies that were each edited elsewhere seldom pass, and their
+    sketches tell most of the others apart.
     """
     x, y = c("x.size"), c("y.size")
     common = F.least("x.common", "y.common")
@@ -203,11 +243,12 @@ def remaining_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFr
     smallest = members.groupBy("entry").agg(F.min("size").alias("smallest"))
     able = of_several(members.join(smallest, "entry")
                       .where(can_reach(c("common"), c("size") + c("smallest"), percent)).drop("smallest"))
-    able = packed(stored(able))
+    able = packed(stored(able.join(sketches.select("node", "parity"), "node")))
     alike = (able.alias("x").join(able.alias("y"), (c("x.entry") == c("y.entry")) & apart
-                                  & can_reach(common, x + y, percent))
+                                  & can_reach(common, x + y, percent)
+                                  & can_be_similar(x, y, c("x.parity"), c("y.parity"), percent))
              .select(c("x.node").alias("a"), c("y.node").alias("b")))
-    return alike.unionByName(met).distinct()
+    return alike.unionByName(possible_pairs(met, sketches, percent)).distinct()
 
 
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -217,7 +258,7 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
             .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
 
 
-def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the stored sets that similar pairs link.
 
     Of the stored ``pairs`` one per node is compared first, then those that are still apart. Where
@@ -226,16 +267,15 @@ def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
     similar at all. So every similar pair of an entry ends in one component.
     """
     def linked(more: DataFrame) -> DataFrame:
-        links = stored(similar_pairs(more, sets, sizes, percent))
+        links = stored(similar_pairs(more, sets, percent))
         if links.isEmpty():
             return groups
         known = groups.select(c("node").alias("a"), c("component").alias("b"))
         return packed(stored(link_components(packed(links.unionByName(known)))))
 
     index, pairs = packed(index), packed(pairs)
-    sizes = packed(stored(sets.select("node", "size")))
     leading = packed(stored(pairs.groupBy("a").agg(F.min("b").alias("b"))))
-    groups = packed(stored(link_components(packed(stored(similar_pairs(leading, sets, sizes, percent))))))
+    groups = packed(stored(link_components(packed(stored(similar_pairs(leading, sets, percent))))))
     groups = linked(packed(stored(apart(pairs.subtract(leading), groups))))
     mixed = packed(stored(placed(index, groups)))
     if mixed.isEmpty():
@@ -244,10 +284,10 @@ def grouped(index: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
     counts = packed(stored(rare.groupBy("node").agg(F.count("*").alias("own"))))
     mixed = packed(stored(joined(mixed, counts, "node", "left")
                           .withColumn("common", c("size") - F.coalesce("own", F.lit(0))).drop("own")))
-    central = packed(stored(with_central(mixed).subtract(pairs)))
+    central = packed(stored(possible_pairs(with_central(mixed).subtract(pairs), sketches, percent)))
     groups = linked(central)
     mixed = packed(stored(placed(mixed.drop("group"), groups)))
-    return linked(packed(stored(remaining_pairs(mixed, rare, percent).subtract(pairs).subtract(central))))
+    return linked(packed(stored(remaining_pairs(mixed, rare, sketches, percent).subtract(pairs).subtract(central))))
 
 
 def with_first(index: DataFrame) -> DataFrame:
@@ -271,41 +311,48 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     chance that any two are confused is about three in a hundred.
     """
     docs = df.select(c(id).alias("id"), c(text).alias("text"))
-    heads = stored(_prefixes(docs, width, percent))
+    heads = stored(_prefixes(docs, width, percent).withColumn("row", F.monotonically_increasing_id()))
     nodes = stored(heads.where((c("size") > 0) & c("id").isNotNull()).groupBy("node").agg(F.min("id").alias("id")))
     postings = (matching(heads.where(c("size") > 0), nodes.select("id"), "id")
-                .select(F.explode("prefix").alias("entry"), "node", "shared", "crowded"))
-    # Each posting moves once, to where its shingle is counted. Shingles that are frequent in a small part of
+                .select(F.explode("prefix").alias("entry"), "row", "shared", "crowded"))
+    # Postings name a text by its row, since rising numbers take much less room in a shuffle than marks do. Each posting moves once, to where its shingle is counted. Shingles that are frequent in a small part of
     # the texts are so in all; they stay where they are, so that no task gets one that half of the texts hold.
-    hot = stored(postings.where(F.pmod("node", F.lit(FIRST_LOOK)) == 0).groupBy("entry").agg(F.count("*").alias("n"))
+    hot = stored(postings.where(F.pmod(F.xxhash64("row"), F.lit(FIRST_LOOK)) == 0).groupBy("entry").agg(F.count("*").alias("n"))
                  .where(c("n") > RARE).select("entry"))
     others = (matching(postings, hot, "entry", "left_anti")
               .withColumn("n", F.count("*").over(Window.partitionBy("entry"))).where("n > 1")
               .withColumn("frequent", c("n") > RARE).drop("n"))
     met = stored(others.unionByName(matching(postings, hot, "entry").withColumn("frequent", F.lit(True))))
-    crowd = packed(stored(met.where("frequent").groupBy("node", "crowded").agg(F.count("*").alias("common"))))
+    crowd = packed(stored(met.where("frequent").groupBy("row", "crowded").agg(F.count("*").alias("common"))))
 
     # Candidates from single shingles: at most RARE texts meet in an entry.
-    single = (met.where(~c("frequent")).join(crowd.select("node", "common"), "node", "left")
-              .select("entry", "node", "shared", F.coalesce("common", F.lit(0)).alias("common")))
+    single = (met.where(~c("frequent")).join(crowd.select("row", "common"), "row", "left")
+              .select("entry", "row", "shared", F.coalesce("common", F.lit(0)).alias("common")))
     x, y = single.alias("x"), single.alias("y")
-    pairs = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.node") > c("y.node")))
-             .groupBy(c("x.node").alias("a"), c("y.node").alias("b"))
+    pairs = (x.join(y, (c("x.entry") == c("y.entry")) & (c("x.row") > c("y.row")))
+             .groupBy(c("x.row").alias("a"), c("y.row").alias("b"))
              .agg((F.count("*") + F.min(F.least("x.common", "y.common"))).alias("most"),
                   F.min(F.least("x.shared", "y.shared")).alias("asked"))
              .where(c("most") >= c("asked")).select("a", "b"))
+    marks = packed(heads.select("row", "node"))
+    pairs = (packed(stored(pairs)).join(marks.toDF("a", "m"), "a").join(marks.toDF("b", "n"), "b").where("m != n")
+             .select(F.greatest("m", "n").alias("a"), F.least("m", "n").alias("b")))
 
     # Candidates from combinations: every text with one text per entry.
-    crowded = stored(crowd.where(c("common") >= c("crowded")).select("node"))
+    crowded = stored(marks.join(crowd.where(c("common") >= c("crowded")), "row").select("node").distinct())
     ids = stored(matching(nodes, crowded, "node").select("id"))
     index = packed(stored(_combined(matching(docs, ids, "id"), width, percent).distinct()))
     pairs = stored(pairs.unionByName(with_first(index)).distinct())
 
-    # Only texts that met a candidate are read again for their whole sets.
-    chosen = stored(packed(pairs).select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    # Only texts with a candidate that their sketches allow, and those of the combination index, are read
+    # again for their whole sets.
+    paired = stored(ends(packed(pairs)).distinct())
+    sketches = packed(stored(matching(heads.select("node", "size", "parity"), paired, "node").dropDuplicates(["node"])))
+    pairs = stored(possible_pairs(packed(pairs), sketches, percent))
+    chosen = stored(ends(packed(pairs)).unionByName(matching(paired, crowded, "node")).distinct())
     ids = stored(matching(nodes, chosen, "node").select("id"))
     sets = stored(_sets(matching(docs, ids, "id"), width))
-    groups = grouped(index, pairs, sets, percent)
+    groups = grouped(index, pairs, sets, sketches, percent)
 
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))

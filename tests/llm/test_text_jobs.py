@@ -90,6 +90,25 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, rare):
     assert jaccard.similar_groups(df.limit(0)).count() == 0
 
 
+def test_sketches_rule_out_candidates_but_no_similar_pair(spark):
+    r, base = random.Random(3), np.array([random.Random(4).getrandbits(64) for _ in range(300)], np.uint64)
+    sets = [np.zeros(0, np.uint64), np.array([2**64 - 1, 0], np.uint64)]
+    for _ in range(60):
+        kept = base[np.array([r.random() > 0.12 for _ in base])]
+        sets.append(np.concatenate([kept, np.array([r.getrandbits(64) for _ in range(r.randrange(40))], np.uint64)]))
+    sets = [np.unique(x) for x in sets]
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+    parity = jaccard.parity_column(np.concatenate(sets), bounds).to_pylist()
+    sketches = spark.createDataFrame([(i, len(x), p) for i, (x, p) in enumerate(zip(sets, parity, strict=True))],
+                                     "node long, size long, parity array<long>")
+    pairs = [(a, b) for a in range(1, len(sets)) for b in range(1, a)]
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+    similar = {(a, b) for a, b in pairs if 185 * shared[a, b] >= 85 * (len(sets[a]) + len(sets[b]))}
+    found = {tuple(x) for x in jaccard.possible_pairs(
+        spark.createDataFrame(pairs, "a long, b long"), sketches, 85).collect()}
+    assert similar <= found and len(found) < len(similar) + len(pairs) // 10
+
+
 def test_items_inside_documents(spark):
     item, short = words(40, 1), "tiny item"
     part = words(200, 2) + item[:36] + words(200, 3)
