@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, contamination, jaccard, private, quality
-from stratus.session import ROW_KEY, joined, matching, stored, with_row_keys
+from stratus.session import ROW_KEY, content_key, joined, matching, stored
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,14 +21,20 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates (shingles of five words, similarity of 0.8):
     the one with the smallest id, or any one of those that share it. A null id comes last."""
-    rows = with_row_keys(docs)
-    groups = jaccard.similar_groups(rows, id=ROW_KEY, width=5, percent=80).select(ROW_KEY, "component_id")
-    members = stored(rows.select(ROW_KEY, "doc_id").join(groups, ROW_KEY))
+    rows = docs.withColumn(ROW_KEY, content_key("doc_id", "text"))
+    groups = (jaccard.similar_groups(rows, id=ROW_KEY, width=5, percent=80).where("n_shingles > 0")
+              .groupBy(ROW_KEY, "component_id").agg(F.count("*").alias("times")))
+    members = stored(rows.select(ROW_KEY, "doc_id").distinct().join(groups, ROW_KEY))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
     firsts = stored(members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(order)[ROW_KEY].alias("first"))
                     .where("n > 1").drop("n"))
     further = stored(joined(members, firsts, "component_id").where(F.col(ROW_KEY) != F.col("first")).select(ROW_KEY))
-    return matching(rows, further, ROW_KEY, "left_anti").drop(ROW_KEY)
+    kept = matching(rows, further, ROW_KEY, "left_anti")
+    repeated = stored(members.where("times > 1").select(ROW_KEY))
+    if not repeated.isEmpty():  # rows with the same id and text: only these are moved
+        kept = matching(kept, repeated, ROW_KEY, "left_anti").unionByName(
+            matching(kept, repeated, ROW_KEY).dropDuplicates([ROW_KEY]))
+    return kept.drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.llm import hashing
-from stratus.session import ROW_KEY, matching, stored, with_row_keys
+from stratus.session import ROW_KEY, content_key, matching, stored
 
 #: Items are held in memory in blocks of about this many bytes of text; each block is one pass.
 BLOCK_BYTES = 8 << 20
@@ -106,7 +106,7 @@ def _one(column: pa.ChunkedArray) -> pa.Array:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain none of the items, with all their columns."""
-    rows = with_row_keys(docs)
+    rows = docs.withColumn(ROW_KEY, content_key("text"))
     leaks = stored(contained_items(rows, items, ROW_KEY).select(F.col("doc").alias(ROW_KEY)).distinct())
     return matching(rows, leaks, ROW_KEY, "left_anti").drop(ROW_KEY)
 

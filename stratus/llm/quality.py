@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.session import ROW_KEY, matching, stored, tidied, with_row_keys
+from stratus.session import ROW_KEY, content_key, matching, stored, tidied
 
 c = F.col
 
@@ -154,9 +154,9 @@ def judged(df: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "l
 
 
 def passing(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` that the rules keep, with all their columns. Every row is judged by itself."""
-    rows = with_row_keys(df)
-    failed = stored(judged(rows, ROW_KEY).where(~c("kept")).select(ROW_KEY))
+    """The rows of ``df`` that the rules keep, with all their columns. Every row is judged by its content."""
+    rows = df.withColumn(ROW_KEY, content_key("text", "lang", "source"))
+    failed = stored(judged(rows, ROW_KEY).where(~c("kept")).select(ROW_KEY).distinct())
     return matching(rows, failed, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 

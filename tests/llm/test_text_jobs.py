@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stratus.llm import (bpe, contamination, hashing, jaccard, language, passages, private, quality, sharding, toxicity,
                          transducer, vocabulary)
+from stratus.session import stored
 
 #: Two texts of 2,048 letters that sums of powers modulo 2^64 cannot tell apart.
 TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(2048)) for k in (0, 1)]
@@ -267,6 +268,19 @@ def test_filters_decide_by_row(spark):
         [(1, good[0]), (None, good[2])], key=str)
 
 
+def test_filters_store_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    schema = "doc_id long, text string, lang string, source string"
+    spark.createDataFrame([(i, " ".join(words(80, i % 40)), "en", "a") for i in range(60)], schema).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    items = spark.createDataFrame([(7, " ".join(words(20, 99)))], "item_id long, text string")
+    columns = []
+    for module in (quality, contamination, corpus_pipeline):
+        monkeypatch.setattr(module, "stored", lambda df: columns.extend(df.columns) or stored(df))
+    assert quality.passing(docs).count() == contamination.without_items(docs, items).count() == 60
+    assert corpus_pipeline.keep_one_per_group(spark, docs, "").count() == 40
+    assert columns and "text" not in columns
+
+
 def test_shards_are_equal_and_gapless(spark):
     rows = [(i, 1 + i % 97, "en" if i % 3 else None, "same") for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, size long, lang string, source string")
